@@ -42,7 +42,7 @@ def sample_aggregates(rules: Sequence[Rule] = concepts.BLOOD_GAS) -> list[Column
     aggregates = []
     for rule in rules:
         if rule.measure not in concepts.BLOOD_GAS_TEXTS:
-            aggregates.append(F.avg(reading([rule], F.col("valuenum"))).alias(rule.measure))
+            aggregates.append(F.avg(reading([rule])).alias(rule.measure))
             continue
         text = F.when(has_code(rule.codes), F.col("value"))
         aggregates.append(F.max(text).alias(rule.measure))
@@ -59,12 +59,11 @@ def gas_samples(labevents: DataFrame, rules: Sequence[Rule] = concepts.BLOOD_GAS
 
 def oxygen_readings(chartevents: DataFrame) -> DataFrame:
     """Chart rows with a plausible saturation or oxygen setting, in percent."""
-    value = F.col("valuenum")
     rows = usable_chart_rows(chartevents, [concepts.SATURATION, *concepts.OXYGEN_GIVEN], "hadm_id")
     return rows.select(
         *SAMPLE_KEYS,
-        reading([concepts.SATURATION], value).alias("spo2"),
-        reading(concepts.OXYGEN_GIVEN, value).alias("fio2_chartevents"),
+        reading([concepts.SATURATION]).alias("spo2"),
+        reading(concepts.OXYGEN_GIVEN).alias("fio2_chartevents"),
     ).where(F.coalesce("spo2", "fio2_chartevents").isNotNull())
 
 

@@ -26,7 +26,7 @@ def charted_components(chartevents: DataFrame) -> DataFrame:
         usable_chart_rows(chartevents, GCS_COMPONENTS)
         .withColumn("score", score)
         .groupBy("icustay_id", "charttime")
-        .agg(*aggregated(F.max, readings_by_measure(GCS_COMPONENTS, F.col("score"))))
+        .agg(*aggregated(F.max, readings_by_measure(GCS_COMPONENTS, "score")))
     )
 
 

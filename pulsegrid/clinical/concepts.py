@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pulsegrid.functions.readings import Range, Rule, celsius, percent
+from pulsegrid.functions.readings import FAHRENHEIT_TO_CELSIUS, FRACTION_TO_PERCENT, Range, Rule
 from pulsegrid.functions.scores import Term
 
 POSITIVE = Range(low=0)
@@ -33,7 +33,7 @@ VITALS = (
     SATURATION,
     Rule("glucose", (807, 811, 1529, 3744, 3745, 220621, 225664, 226537), POSITIVE),
     Rule("tempc", (676, 223762), Range(10, 50)),
-    Rule("tempc", (678, 223761), Range(70, 120), celsius),
+    Rule("tempc", (678, 223761), Range(70, 120), FAHRENHEIT_TO_CELSIUS),
 )
 
 # Chart codes of the coma scale's components, and the verbal entries that mean a breathing tube.
@@ -47,9 +47,9 @@ GCS_LOOKBACK = timedelta(hours=6)
 
 # Chart codes of oxygen given, recorded as a fraction or in percent.
 OXYGEN_GIVEN = (
-    Rule("fio2_chartevents", (190,), Range(0.20, 1, closed="high"), percent),
+    Rule("fio2_chartevents", (190,), Range(0.20, 1, closed="high"), FRACTION_TO_PERCENT),
     Rule("fio2_chartevents", (3420, 3422), Range(0, 100)),
-    Rule("fio2_chartevents", (223835,), Range(0.21, 1, closed="both"), percent),
+    Rule("fio2_chartevents", (223835,), Range(0.21, 1, closed="both"), FRACTION_TO_PERCENT),
     Rule("fio2_chartevents", (223835,), Range(21, 100, closed="low")),
 )
 # How long a bedside reading still describes a blood-gas sample.

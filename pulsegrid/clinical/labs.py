@@ -17,7 +17,7 @@ def _results_per_hour(labevents: DataFrame, rules: Sequence[Rule]) -> GroupedDat
     usable = labevents.where(
         has_code(codes_of(rules))
         & all_present("hadm_id", "charttime")
-        & POSITIVE.holds(F.col("valuenum"))
+        & F.expr(POSITIVE.condition("valuenum"))
     )
     return usable.groupBy("hadm_id", clock_hour())
 
@@ -26,7 +26,7 @@ def hourly_labs_by_stay(
     labevents: DataFrame, stays: DataFrame, rules: Sequence[Rule] = LABS
 ) -> DataFrame:
     """Mean of each analyte per stay and hour, from results drawn within that very hour."""
-    results = readings_by_measure(rules, F.col("valuenum"))
+    results = readings_by_measure(rules)
     means = _results_per_hour(labevents, rules).agg(*aggregated(F.avg, results))
     return to_stay_hours(means, stays, "hadm_id")
 
@@ -37,7 +37,7 @@ def hourly_labs(labevents: DataFrame, stays: DataFrame, rules: Sequence[Rule] =
     A result counts once for each of the admission's stays, and equal hours of different stays are
     pooled. Sums and counts travel separately, so that every result keeps the same weight.
     """
-    results = readings_by_measure(rules, F.col("valuenum"))
+    results = readings_by_measure(rules)
     totals = _results_per_hour(labevents, rules).agg(
         *aggregated(F.sum, results),
         *aggregated(F.count, {f"n_{name}": value for name, value in results.items()}),

@@ -38,13 +38,13 @@ def clean_readings(chartevents: DataFrame, rules: Sequence[Rule] = VITALS) -> Da
         "icustay_id",
         "charttime",
         measure_name(rules).alias("vital"),
-        reading(rules, F.col("valuenum")).alias("reading"),
+        reading(rules).alias("reading"),
     )
 
 
 def vital_means(rules: Sequence[Rule] = VITALS) -> list[Column]:
     """One aggregate per vital: the mean of a group's plausible readings."""
-    return aggregated(F.avg, readings_by_measure(rules, F.col("valuenum")))
+    return aggregated(F.avg, readings_by_measure(rules))
 
 
 def hourly_vitals(

@@ -1,9 +1,13 @@
-"""Rules that turn coded event rows into named, plausible readings."""
+"""Rules that turn coded event rows into named, plausible readings.
+
+A table of rules becomes one SQL expression per measure. Spark parses that in a single call, where
+composing it from Column objects would take seconds of round trips for the whole vocabulary.
+"""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -11,24 +15,26 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unit conversions, as SQL with a gap for the value.
+UNCHANGED = "{}"
+FAHRENHEIT_TO_CELSIUS = "({} - 32) / 1.8D"
+FRACTION_TO_PERCENT = "{} * 100"
+
 
 @dataclass(frozen=True)
 class Range:
-    """The plausible values of a reading. ``closed`` names the bounds that are allowed themselves."""
+    """The plausible values of a reading. ``closed`` names the bounds that are allowed too."""
 
     low: float | None = None
     high: float | None = None
     closed: Literal["neither", "low", "high", "both"] = "neither"
 
-    def holds(self, value: Column) -> Column:
-        """Never true of null or NaN, although Spark sorts NaN above every number."""
-        if self.high is None:
-            below = ~F.isnan(value)
-        else:
-            below = value <= self.high if self.closed in ("high", "both") else value < self.high
-        if self.low is None:
-            return below
-        return below & (value >= self.low if self.closed in ("low", "both") else value > self.low)
+    def condition(self, column: str) -> str:
+        """SQL that is never true of null or NaN, although Spark sorts NaN above every number."""
+        above = ">=" if self.closed in ("low", "both") else ">"
+        below = "<=" if self.closed in ("high", "both") else "<"
+        upper = f"NOT isnan({column})" if self.high is None else f"{column} {below} {self.high}D"
+        return upper if self.low is None else f"{column} {above} {self.low}D AND {upper}"
 
 
 @dataclass(frozen=True)
@@ -38,26 +44,16 @@ class Rule:
     measure: str
     codes: tuple[int, ...]
     valid: Range = Range()
-    convert: Callable[[Column], Column] | None = None
-
-
-def celsius(fahrenheit: Column) -> Column:
-    return (fahrenheit - 32) / 1.8
+    convert: str = UNCHANGED
 
 
-def percent(fraction: Column) -> Column:
-    return fraction * 100
-
-
-def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
-    """The value paired with the first condition that holds, else null."""
-    first, *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
+def _code_condition(codes: Iterable[int]) -> str:
+    return f"itemid IN ({', '.join(f'{code:d}' for code in codes)})"
 
 
 def has_code(codes: Iterable[int]) -> Column:
     """Whether ``itemid`` is one of ``codes``. As a filter it reaches the Parquet scan."""
-    return F.expr(f"itemid IN ({', '.join(f'{code:d}' for code in codes)})")
+    return F.expr(_code_condition(codes))
 
 
 def codes_of(rules: Iterable[Rule]) -> list[int]:
@@ -66,32 +62,38 @@ def codes_of(rules: Iterable[Rule]) -> list[int]:
 
 def measure_name(rules: Iterable[Rule]) -> Column:
     """The measure that a row's ``itemid`` records."""
-    return first_match((has_code(rule.codes), rule.measure) for rule in rules)
+    cases = (f"WHEN {_code_condition(rule.codes)} THEN '{rule.measure}'" for rule in rules)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def reading(rules: Iterable[Rule], value: Column) -> Column:
-    """``value`` in its measure's unit, or null if it is implausible for the row's ``itemid``."""
-    return first_match(
-        (
-            has_code(rule.codes) & rule.valid.holds(value),
-            rule.convert(value) if rule.convert else value,
-        )
+def reading(rules: Iterable[Rule], column: str = "valuenum") -> Column:
+    """A row's value in its measure's unit, or null if it is implausible for the row's code."""
+    cases = (
+        f"WHEN {_code_condition(rule.codes)} AND {rule.valid.condition(column)}"
+        f" THEN {rule.convert.format(column)}"
         for rule in rules
     )
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def readings_by_measure(rules: Sequence[Rule], value: Column) -> dict[str, Column]:
+def readings_by_measure(rules: Sequence[Rule], column: str = "valuenum") -> dict[str, Column]:
     """One expression per measure, null on the rows of other measures. Aggregate them to pivot."""
     measures = dict.fromkeys(rule.measure for rule in rules)
     return {
-        measure: reading([rule for rule in rules if rule.measure == measure], value)
+        measure: reading([rule for rule in rules if rule.measure == measure], column)
         for measure in measures
     }
 
 
+def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value paired with the first condition that holds, else null."""
+    first, *others = cases
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
+
+
 def not_struck_out(error_flag: str) -> Column:
     """True unless the flag is 1; systems that keep no such flag leave it null."""
-    return ~F.col(error_flag).eqNullSafe(1)
+    return F.expr(f"{error_flag} IS DISTINCT FROM 1")
 
 
 def nan_to_null(value: Column) -> Column:
@@ -117,7 +119,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null, in a form that reaches the Parquet scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:

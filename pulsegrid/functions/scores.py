@@ -54,11 +54,11 @@ def sigmoid(logit: Column) -> Column:
 
 def logistic_score(intercept: float, terms: Mapping[str, Term]) -> Column:
     """Probability under a fixed logistic model; null if an input without a mean is missing."""
-    logit = F.lit(intercept)
+    summands = [f"{intercept}D"]
     for name, term in terms.items():
-        fallback = None if term.mean is None else term.weight * term.mean + term.offset
-        logit += F.coalesce(F.col(name) * term.weight, F.lit(fallback))
-    return sigmoid(logit)
+        fallback = "NULL" if term.mean is None else f"{term.weight * term.mean + term.offset}D"
+        summands.append(f"coalesce({name} * {term.weight}D, {fallback})")
+    return sigmoid(F.expr(" + ".join(summands)))
 
 
 def aa_gradient(po2: Column, pco2: Column, fio2: Column) -> Column:

@@ -50,12 +50,11 @@ def lab_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vital_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vital-sign code, how many chart rows each cleaning rule loses and how many are valid."""
     records = Records(spark, data_dir)
-    value = F.col("valuenum")
     fates = {
         "n_error": ~not_struck_out("error"),
         "n_unplaced": ~all_present("icustay_id", "charttime"),
-        "n_missing": nan_to_null(value).isNull(),
-        "n_implausible": reading(VITALS, value).isNull(),
+        "n_missing": nan_to_null(F.col("valuenum")).isNull(),
+        "n_implausible": reading(VITALS).isNull(),
         "n_valid": F.lit(True),
     }
     counts = (
