@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical import concepts
-from pulsegrid.clinical.hours import CLOCK_HOUR, clock_hour, to_stay_hours, within_hours
+from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours, within_hours
 from pulsegrid.clinical.vitals import usable_chart_rows
-from pulsegrid.functions.clock import HOUR, closing_hour, period_no
-from pulsegrid.functions.readings import Rule, all_present, codes_of, has_code, reading
+from pulsegrid.functions.clock import hour_no
+from pulsegrid.functions.readings import Rule, all_present, codes_of, has_code, pivot, reading
 from pulsegrid.functions.scores import aa_gradient, logistic_score, pf_ratio
 from pulsegrid.operators.ordering import first_per_group
 from pulsegrid.operators.temporal import asof_join
@@ -42,7 +42,7 @@ def sample_aggregates(rules: Sequence[Rule] = concepts.BLOOD_GAS) -> list[Column
     aggregates = []
     for rule in rules:
         if rule.measure not in concepts.BLOOD_GAS_TEXTS:
-            aggregates.append(F.avg(reading([rule])).alias(rule.measure))
+            aggregates += pivot("avg", [rule])
             continue
         text = F.when(has_code(rule.codes), F.col("value"))
         aggregates.append(F.max(text).alias(rule.measure))
@@ -113,8 +113,8 @@ def hourly_arterial(
     Hours count from the admission's latest stay begun by then, or else from its first.
     """
     # A sample on the stroke of an hour may open a new stay, so it competes only once it is placed.
-    hour_begun = period_no(F.col("charttime"), HOUR)
-    candidates = _latest(_by_clock_hour(samples), ["hadm_id", CLOCK_HOUR, hour_begun])
+    hourly = by_clock_hour(_with_po2(samples)).withColumn("_begun", F.hour("charttime"))
+    candidates = _latest(hourly, ["hadm_id", CLOCK_HOUR, "_begun"]).drop("_begun")
     last = _latest(_place_in_current_stay(candidates, stays), ["hadm_id", "hr"])
     return _keep_arterial(within_hours(last, hours), oxygen).select(*ARTERIAL_COLUMNS)
 
@@ -123,23 +123,19 @@ def hourly_arterial_by_stay(
     samples: DataFrame, oxygen: DataFrame, stays: DataFrame, hours: range | None = None
 ) -> DataFrame:
     """Like ``hourly_arterial``, but every stay sees the samples on its own clock."""
-    last = _latest(_by_clock_hour(samples), ["hadm_id", CLOCK_HOUR])
+    last = _latest(by_clock_hour(_with_po2(samples)), ["hadm_id", CLOCK_HOUR])
     placed = to_stay_hours(_keep_arterial(last, oxygen), stays, "hadm_id")
     return within_hours(placed, hours).select("icustay_id", *ARTERIAL_COLUMNS)
 
 
-def _by_clock_hour(samples: DataFrame) -> DataFrame:
-    return _with_po2(samples).select("*", clock_hour())
-
-
-def _latest(samples: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+def _latest(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     return first_per_group(samples, by, [F.desc("charttime")])
 
 
 def _place_in_current_stay(candidates: DataFrame, stays: DataFrame) -> DataFrame:
     """Add ``hr``. An admission's window holds at most two samples and one start per hour."""
     starts = stays.select(
-        "hadm_id", F.col("intime").alias("charttime"), closing_hour(F.col("intime")).alias("_start")
+        "hadm_id", F.col("intime").alias("charttime"), hour_no("intime").alias("_start")
     ).distinct()
     timeline = Window.partitionBy("hadm_id").orderBy("charttime")
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

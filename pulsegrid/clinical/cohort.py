@@ -82,7 +82,7 @@ def build_cohort(
     """One row per stay that has ``observed_bounds``, an admission and a patient."""
     stays = (
         monitored_stays(icustays, bounds)
-        .where(F.col("intime").isNotNull())
+        .where("intime IS NOT NULL")
         .join(admissions.drop("subject_id"), "hadm_id")
         .join(patients, "subject_id")
         .withColumn("age", age_years(F.col("admittime"), F.col("dob")))
@@ -128,7 +128,7 @@ def _exclusions(rules: CohortRules) -> dict[str, Column]:
 
 def included(cohort: DataFrame) -> DataFrame:
     """The study population."""
-    return cohort.where(F.col("excluded") == 0)
+    return cohort.where("excluded = 0")
 
 
 def labelled(stays: DataFrame) -> DataFrame:

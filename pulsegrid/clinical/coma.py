@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.concepts import GCS_COMPONENTS, GCS_LOOKBACK, GCS_TUBE_TEXTS
-from pulsegrid.clinical.hours import CLOCK_HOUR, clock_hour, to_stay_hours
+from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours
 from pulsegrid.clinical.vitals import usable_chart_rows
-from pulsegrid.functions.readings import flag, readings_by_measure, recode_sentinels
+from pulsegrid.functions.readings import flag, pivot, recode_sentinels
 from pulsegrid.functions.scores import GCS_NORMAL, GCS_TUBE, count_present, gcs_total
 from pulsegrid.operators.ordering import first_per_group
-from pulsegrid.operators.reshape import aggregated
 from pulsegrid.operators.temporal import previous_within
 
 GCS_MEASURES = ("gcs", "gcseyes", "gcsverbal", "gcsmotor", "endotrachflag")
@@ -26,7 +25,7 @@ def charted_components(chartevents: DataFrame) -> DataFrame:
         usable_chart_rows(chartevents, GCS_COMPONENTS)
         .withColumn("score", score)
         .groupBy("icustay_id", "charttime")
-        .agg(*aggregated(F.max, readings_by_measure(GCS_COMPONENTS, "score")))
+        .agg(*pivot("max", GCS_COMPONENTS, "score"))
     )
 
 
@@ -47,15 +46,19 @@ def score_assessments(components: DataFrame, keep: Sequence[str] = ()) -> DataFr
     )
 
 
-def choose_per_hour(assessments: DataFrame, stays: DataFrame) -> DataFrame:
+def choose_per_clock_hour(assessments: DataFrame) -> DataFrame:
     """One assessment per stay and hour: the fullest, then without tube, lowest and latest."""
     chosen = first_per_group(
-        assessments.select("*", clock_hour()),
+        by_clock_hour(assessments),
         ["icustay_id", CLOCK_HOUR],
-        [F.desc("components_measured"), F.asc("endotrachflag"), F.asc("gcs"), F.desc("charttime")],
+        [F.desc("components_measured"), "endotrachflag", "gcs", F.desc("charttime")],
     )
-    return to_stay_hours(chosen.select("icustay_id", CLOCK_HOUR, *GCS_MEASURES), stays)
+    return chosen.select("icustay_id", CLOCK_HOUR, *GCS_MEASURES)
+
+
+def gcs_by_clock_hour(chartevents: DataFrame) -> DataFrame:
+    return choose_per_clock_hour(score_assessments(charted_components(chartevents)))
 
 
 def hourly_gcs(chartevents: DataFrame, stays: DataFrame) -> DataFrame:
-    return choose_per_hour(score_assessments(charted_components(chartevents)), stays)
+    return to_stay_hours(gcs_by_clock_hour(chartevents), stays)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.clock import closing_hour, hours_since
+from pulsegrid.functions.clock import closing_hour, hour_no
 from pulsegrid.operators.temporal import expand_range
 
 CLOCK_HOUR = "clock_hour"
@@ -20,29 +20,33 @@ HOURS_BEFORE_STAY = 24
 STAY_KEYS = ("subject_id", "hadm_id", "icustay_id")
 
 
-def clock_hour(time: str = "charttime") -> Column:
-    return closing_hour(F.col(time)).alias(CLOCK_HOUR)
+def by_clock_hour(events: DataFrame) -> DataFrame:
+    """Add the clock hour in which each event was charted."""
+    return events.withColumn(CLOCK_HOUR, closing_hour("charttime"))
 
 
 def to_stay_hours(hourly: DataFrame, stays: DataFrame, key: str = "icustay_id") -> DataFrame:
     """Turn clock hours into ``icustay_id`` and ``hr``, once for each stay that shares ``key``."""
     keys = list(dict.fromkeys(["icustay_id", key]))
-    starts = stays.select(*keys, closing_hour(F.col("intime")).alias("_start"))
+    starts = stays.select(*keys, hour_no("intime").alias("_start"))
     values = [name for name in hourly.columns if name not in (key, CLOCK_HOUR)]
-    hr = (F.col(CLOCK_HOUR) - F.col("_start")).alias("hr")
-    return hourly.join(starts, key).select(*keys, hr, *values)
+    return hourly.join(starts, key).selectExpr(*keys, f"{CLOCK_HOUR} - _start AS hr", *values)
 
 
 def hourly_grid(
     stays: DataFrame, hours: range | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per stay and hour, from a day before monitoring to its end, within ``hours``."""
-    first = F.lit(-HOURS_BEFORE_STAY)
-    last = hours_since(F.col("outtime"), F.col("intime")).cast("int")
+    """One row per stay and hour, from a day before monitoring to its end, within ``hours``.
+
+    ``keep`` may name columns of the stays, and ``CLOCK_HOUR``.
+    """
+    start = hour_no("intime")
+    first, last = -HOURS_BEFORE_STAY, hour_no("outtime") - start
     if hours is not None:
-        first, last = F.greatest(first, F.lit(hours[0])), F.least(last, F.lit(hours[-1]))
-    return expand_range(stays, "hr", first, last).select(*STAY_KEYS, "hr", *keep)
+        first, last = max(first, hours[0]), F.least(last, F.lit(hours[-1]))
+    grid = expand_range(stays, "hr", F.lit(first), last).withColumn(CLOCK_HOUR, start + F.col("hr"))
+    return grid.selectExpr(*STAY_KEYS, "hr", *keep)
 
 
 def within_hours(hourly: DataFrame, hours: range | None) -> DataFrame:
-    return hourly if hours is None else hourly.where(F.col("hr").between(hours[0], hours[-1]))
+    return hourly if hours is None else hourly.where(f"hr BETWEEN {hours[0]} AND {hours[-1]}")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.concepts import LABS, POSITIVE
-from pulsegrid.clinical.hours import clock_hour, to_stay_hours
-from pulsegrid.functions.readings import Rule, all_present, codes_of, has_code, readings_by_measure
-from pulsegrid.operators.reshape import aggregated
+from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours
+from pulsegrid.functions.readings import Rule, all_present, codes_of, has_code, measures_of, pivot
 
 
 def _results_per_hour(labevents: DataFrame, rules: Sequence[Rule]) -> GroupedData:
@@ -19,15 +18,14 @@ def _results_per_hour(labevents: DataFrame, rules: Sequence[Rule]) -> GroupedDat
         & all_present("hadm_id", "charttime")
         & F.expr(POSITIVE.condition("valuenum"))
     )
-    return usable.groupBy("hadm_id", clock_hour())
+    return by_clock_hour(usable).groupBy("hadm_id", CLOCK_HOUR)
 
 
 def hourly_labs_by_stay(
     labevents: DataFrame, stays: DataFrame, rules: Sequence[Rule] = LABS
 ) -> DataFrame:
     """Mean of each analyte per stay and hour, from results drawn within that very hour."""
-    results = readings_by_measure(rules)
-    means = _results_per_hour(labevents, rules).agg(*aggregated(F.avg, results))
+    means = _results_per_hour(labevents, rules).agg(*pivot("avg", rules))
     return to_stay_hours(means, stays, "hadm_id")
 
 
@@ -37,13 +35,8 @@ def hourly_labs(labevents: DataFrame, stays: DataFrame, rules: Sequence[Rule] =
     A result counts once for each of the admission's stays, and equal hours of different stays are
     pooled. Sums and counts travel separately, so that every result keeps the same weight.
     """
-    results = readings_by_measure(rules)
     totals = _results_per_hour(labevents, rules).agg(
-        *aggregated(F.sum, results),
-        *aggregated(F.count, {f"n_{name}": value for name, value in results.items()}),
-    )
-    return (
-        to_stay_hours(totals, stays, "hadm_id")
-        .groupBy("hadm_id", "hr")
-        .agg(*(F.expr(f"try_divide(sum({name}), sum(n_{name})) AS {name}") for name in results))
+        *pivot("sum", rules), *pivot("count", rules, prefix="n_")
     )
+    means = (F.expr(f"try_divide(sum({m}), sum(n_{m})) AS {m}") for m in measures_of(rules))
+    return to_stay_hours(totals, stays, "hadm_id").groupBy("hadm_id", "hr").agg(*means)

@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from pulsegrid.clinical.hours import CLOCK_HOUR, STAY_KEYS
+
 # The panel's measures in column order, each with its ``source.column`` in order of preference.
 PANEL_MEASURES: dict[str, tuple[str, ...]] = {
     "heartrate": ("vitals.heartrate",),
@@ -67,14 +69,21 @@ def join_panel(
 ) -> DataFrame:
     """Exactly the grid's rows, each with the first known value of every measure in that hour.
 
-    A source without ``icustay_id`` is shared by the stays of an admission. Sources with the same
-    key are joined back to back, so the grid is shuffled once per key.
+    A source without ``icustay_id`` is shared by the stays of an admission. One that is still in
+    clock hours joins on those, which the grid must then have; it keeps the partitioning that its
+    aggregation gave it. Sources with the same keys are joined back to back.
     """
     needed = columns_needed(measures)
-    keys = {s: "icustay_id" if "icustay_id" in sources[s].columns else "hadm_id" for s in needed}
+    keys = {source: _join_keys(sources[source].columns) for source in needed}
     panel = grid
-    for source in sorted(needed, key=lambda s: keys[s] == "hadm_id"):
-        on = [keys[source], "hr"]
-        panel = panel.join(sources[source].selectExpr(*on, *needed[source]).alias(source), on, "left")
+    for source in sorted(needed, key=keys.get, reverse=True):
+        # As one struct, a source costs a single null in the many hours where it has no row.
+        packed = f"struct({', '.join(needed[source])}) AS {source}"
+        panel = panel.join(sources[source].selectExpr(*keys[source], packed), keys[source], "left")
     values = (f"coalesce({', '.join(PANEL_MEASURES[name])}) AS {name}" for name in measures)
-    return panel.selectExpr(*grid.columns, *values)
+    return panel.selectExpr(*STAY_KEYS, "hr", *values)
+
+
+def _join_keys(columns: Sequence[str]) -> list[str]:
+    owner = "icustay_id" if "icustay_id" in columns else "hadm_id"
+    return [owner, "hr" if "hr" in columns else CLOCK_HOUR]

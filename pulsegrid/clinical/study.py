@@ -23,9 +23,11 @@ from pulsegrid.clinical.features import (
     horizon_features,
     summaries,
 )
-from pulsegrid.clinical.hours import hourly_grid, within_hours
+from pulsegrid.clinical.hours import CLOCK_HOUR, hourly_grid, within_hours
 from pulsegrid.clinical.panel import ALL_MEASURES, columns_needed, join_panel
+from pulsegrid.functions.readings import rules_for
 from pulsegrid.operators.reshape import union_all
+from pulsegrid.session import map_concurrently
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
@@ -59,7 +61,7 @@ class Study:
         """The cohort, computed once for all the branches of a job that join it."""
         return materialize(self.cohort)
 
-    @property
+    @cached_property
     def stays(self) -> DataFrame:
         """The included stays of ``shared_cohort``."""
         return included(self.shared_cohort)
@@ -80,11 +82,12 @@ class Study:
         self, measures: Sequence[str] = ALL_MEASURES, hours: range | None = None
     ) -> DataFrame:
         """The hourly panel, or only some of its measures and hours."""
-        sources = {
-            source: within_hours(self._source(source, columns, hours), hours)
-            for source, columns in columns_needed(measures).items()
-        }
-        return join_panel(hourly_grid(self.stays, hours), sources, measures)
+        grid, needed = hourly_grid(self.stays, hours, [CLOCK_HOUR]), columns_needed(measures)
+        # Declaring a source takes hundreds of calls into the JVM, and those can overlap.
+        sources = map_concurrently(
+            grid.sparkSession, lambda source: self._source(source, needed[source], hours), needed
+        )
+        return join_panel(grid, dict(zip(needed, sources, strict=True)), measures)
 
     def features(
         self, horizons: Sequence[int] = HORIZONS, measures: Sequence[str] = ALL_MEASURES
@@ -96,16 +99,16 @@ class Study:
     def _source(self, source: str, columns: Sequence[str], hours: range | None) -> DataFrame:
         raw = self.records
         if source == "vitals":
-            rules = [rule for rule in concepts.VITALS if rule.measure in columns]
-            return vitals.hourly_vitals(raw["chartevents"], self.stays, rules)
-        if source == "labs":
-            rules = [rule for rule in concepts.LABS if rule.measure in columns]
-            average = labs.hourly_labs_by_stay if self.by_stay else labs.hourly_labs
-            return average(raw["labevents"], self.stays, rules)
+            rules = rules_for(concepts.VITALS, columns)
+            return vitals.vitals_by_clock_hour(raw["chartevents"], rules)
         if source == "coma":
-            return coma.hourly_gcs(raw["chartevents"], self.stays)
+            return coma.gcs_by_clock_hour(raw["chartevents"])
         if source == "urine":
-            return urine.hourly_urine(raw["outputevents"], self.stays)
+            return urine.totals_by_clock_hour(urine.urine_entries(raw["outputevents"]))
+        if source == "labs":
+            average = labs.hourly_labs_by_stay if self.by_stay else labs.hourly_labs
+            rules = rules_for(concepts.LABS, columns)
+            return within_hours(average(raw["labevents"], self.stays, rules), hours)
         return self.arterial_gas(hours)
 
 

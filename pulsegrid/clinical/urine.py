@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.concepts import RINSE_INFLOW_CODES, URINE_CODES
-from pulsegrid.clinical.hours import clock_hour, to_stay_hours
+from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours
 from pulsegrid.functions.readings import (
     all_present,
     has_code,
@@ -25,13 +25,12 @@ def urine_entries(outputevents: DataFrame) -> DataFrame:
     return usable.select("row_id", "icustay_id", "charttime", volume.alias("volume"))
 
 
-def hourly_totals(entries: DataFrame, stays: DataFrame) -> DataFrame:
-    """Net volume and number of entries per stay and hour. ``entries`` may be a stream."""
-    totals = entries.groupBy("icustay_id", clock_hour()).agg(
-        F.sum("volume").alias("urineoutput"), F.count("*").alias("n_entries")
-    )
-    return to_stay_hours(totals, stays)
+def totals_by_clock_hour(entries: DataFrame) -> DataFrame:
+    """Net volume and number of entries per stay and clock hour. ``entries`` may be a stream."""
+    hours = by_clock_hour(entries).groupBy("icustay_id", CLOCK_HOUR)
+    return hours.agg(F.sum("volume").alias("urineoutput"), F.count("*").alias("n_entries"))
 
 
 def hourly_urine(outputevents: DataFrame, stays: DataFrame) -> DataFrame:
-    return hourly_totals(urine_entries(outputevents), stays).drop("n_entries")
+    totals = totals_by_clock_hour(urine_entries(outputevents))
+    return to_stay_hours(totals.drop("n_entries"), stays)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pulsegrid.clinical.concepts import VITALS
-from pulsegrid.clinical.hours import clock_hour, to_stay_hours
+from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours
 from pulsegrid.functions.readings import (
     Rule,
     all_present,
@@ -16,10 +15,9 @@ from pulsegrid.functions.readings import (
     has_code,
     measure_name,
     not_struck_out,
+    pivot,
     reading,
-    readings_by_measure,
 )
-from pulsegrid.operators.reshape import aggregated
 
 
 def usable_chart_rows(
@@ -42,14 +40,12 @@ def clean_readings(chartevents: DataFrame, rules: Sequence[Rule] = VITALS) -> Da
     )
 
 
-def vital_means(rules: Sequence[Rule] = VITALS) -> list[Column]:
-    """One aggregate per vital: the mean of a group's plausible readings."""
-    return aggregated(F.avg, readings_by_measure(rules))
+def vitals_by_clock_hour(chartevents: DataFrame, rules: Sequence[Rule] = VITALS) -> DataFrame:
+    """Mean plausible reading of each vital per stay and clock hour."""
+    readings = by_clock_hour(usable_chart_rows(chartevents, rules))
+    return readings.groupBy("icustay_id", CLOCK_HOUR).agg(*pivot("avg", rules))
 
 
-def hourly_vitals(
-    chartevents: DataFrame, stays: DataFrame, rules: Sequence[Rule] = VITALS
-) -> DataFrame:
+def hourly_vitals(chartevents: DataFrame, stays: DataFrame) -> DataFrame:
     """Mean plausible reading of each vital per stay and hour. ``chartevents`` may be a stream."""
-    per_hour = usable_chart_rows(chartevents, rules).groupBy("icustay_id", clock_hour())
-    return to_stay_hours(per_hour.agg(*vital_means(rules)), stays)
+    return to_stay_hours(vitals_by_clock_hour(chartevents), stays)

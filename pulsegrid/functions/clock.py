@@ -10,27 +10,25 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAYS_PER_YEAR = 365.242
 
-# Periods are numbered from the start of the calendar, so that truncating always rounds down.
-_CALENDAR_START = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
+def period_no(time: str, width: timedelta) -> Column:
+    """Number of the period of ``width`` in which the second of ``time`` lies."""
+    return F.expr(f"floor(unix_timestamp({time}) / {width.total_seconds()}D)")
 
-def period_no(time: Column, width: timedelta) -> Column:
-    """Number of the period of ``width``, in whole seconds, that starts at or before ``time``."""
-    return _periods(time - F.expr(_CALENDAR_START), width)
 
+def hour_no(time: str) -> Column:
+    """Number of a whole hour, on the scale of ``closing_hour``."""
+    return period_no(time, HOUR).cast("int")
 
-def closing_hour(time: Column) -> Column:
+
+def closing_hour(time: str) -> Column:
     """Number of the first whole hour at or after ``time``: 10:00:01 and 11:00:00 share one.
 
-    For an origin on a whole hour, ``hours_since`` is the difference of two closing hours. Events
-    can therefore be reduced to hours before anything is known about their stay.
+    Less the ``hour_no`` of an origin on a whole hour, this is ``hours_since``. Events can therefore
+    be reduced to hours before anything is known about their stay. It is a time window, which costs
+    no calendar arithmetic; Spark allows one per projection and drops the rows that have no time.
     """
-    origin = F.expr(f"{_CALENDAR_START} - INTERVAL '59:59.999999' MINUTE TO SECOND")
-    return _periods(time - origin, HOUR).cast("int")
-
-
-def _periods(elapsed: Column, width: timedelta) -> Column:
-    return F.call_function("div", elapsed.cast("long"), F.lit(int(width.total_seconds())))
+    return hour_no(f"window({time}, '1 hour', '1 hour', '1 microsecond').end")
 
 
 def ceil_hour(time: Column) -> Column:

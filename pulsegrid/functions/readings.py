@@ -33,7 +33,8 @@ class Range:
         """SQL that is never true of null or NaN, although Spark sorts NaN above every number."""
         above = ">=" if self.closed in ("low", "both") else ">"
         below = "<=" if self.closed in ("high", "both") else "<"
-        upper = f"NOT isnan({column})" if self.high is None else f"{column} {below} {self.high}D"
+        is_number = f"{column} IS NOT NULL AND NOT isnan({column})"
+        upper = is_number if self.high is None else f"{column} {below} {self.high}D"
         return upper if self.low is None else f"{column} {above} {self.low}D AND {upper}"
 
 
@@ -66,23 +67,36 @@ def measure_name(rules: Iterable[Rule]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def reading(rules: Iterable[Rule], column: str = "valuenum") -> Column:
-    """A row's value in its measure's unit, or null if it is implausible for the row's code."""
+def _reading(rules: Iterable[Rule], column: str) -> str:
     cases = (
         f"WHEN {_code_condition(rule.codes)} AND {rule.valid.condition(column)}"
         f" THEN {rule.convert.format(column)}"
         for rule in rules
     )
-    return F.expr(f"CASE {' '.join(cases)} END")
+    return f"CASE {' '.join(cases)} END"
+
+
+def reading(rules: Iterable[Rule], column: str = "valuenum") -> Column:
+    """A row's value in its measure's unit, or null if it is implausible for the row's code."""
+    return F.expr(_reading(rules, column))
+
+
+def measures_of(rules: Iterable[Rule]) -> list[str]:
+    return list(dict.fromkeys(rule.measure for rule in rules))
+
+
+def rules_for(rules: Iterable[Rule], measures: Sequence[str]) -> list[Rule]:
+    return [rule for rule in rules if rule.measure in measures]
 
 
-def readings_by_measure(rules: Sequence[Rule], column: str = "valuenum") -> dict[str, Column]:
-    """One expression per measure, null on the rows of other measures. Aggregate them to pivot."""
-    measures = dict.fromkeys(rule.measure for rule in rules)
-    return {
-        measure: reading([rule for rule in rules if rule.measure == measure], column)
-        for measure in measures
-    }
+def pivot(
+    how: str, rules: Sequence[Rule], column: str = "valuenum", prefix: str = ""
+) -> list[Column]:
+    """Per measure, the SQL aggregate ``how`` of its plausible readings: long to wide in one pass."""
+    return [
+        F.expr(f"{how}({_reading(rules_for(rules, [measure]), column)}) AS {prefix}{measure}")
+        for measure in measures_of(rules)
+    ]
 
 
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:

@@ -1,9 +1,14 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Working on Arrow batches with NumPy inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+NamedVectors = Iterable[tuple[str, np.ndarray]]
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -18,3 +23,27 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def sum_over_batches(
+    df: DataFrame, summarise: Callable[[pa.RecordBatch], NamedVectors]
+) -> dict[str, np.ndarray]:
+    """Add up, by name, the vectors that ``summarise`` yields for the batches of ``df``.
+
+    One partial sum per core and name comes back, whatever the number of rows.
+    """
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _add_up(pair for batch in batches for pair in summarise(batch))
+        for name, total in totals.items():
+            yield pa.record_batch({"name": [name], "total": [total]})
+
+    per_core = df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    return _add_up(per_core.mapInArrow(sum_partition, "name string, total array<double>").collect())
+
+
+def _add_up(vectors: NamedVectors) -> dict[str, np.ndarray]:
+    totals = {}
+    for name, vector in vectors:
+        totals[name] = totals.get(name, 0.0) + np.ravel(vector)
+    return totals

@@ -1,18 +1,26 @@
-"""Ridge logistic regression on standardised inputs, fitted by MLlib and applied as an expression."""
+"""Ridge logistic regression on a few standardised inputs, applied as an expression.
+
+With so few inputs the whole curvature matrix is a small aggregate. Newton's method then reaches
+the optimum to full precision in about eight passes over the rows; L-BFGS needs several dozen.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.scores import sigmoid
+from pulsegrid.models.arrays import NamedVectors, sum_over_batches, to_matrix
 from pulsegrid.sources.store import Versions
 
+MAX_PASSES = 100
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -55,7 +63,7 @@ def fit_logistic(
 ) -> LogisticModel:
     """Minimise mean cross-entropy plus ``penalty`` times the squared weights.
 
-    Rows with a null ``label`` are ignored. ``rows`` is read twice, so it should be cheap to read.
+    Rows with a null ``label`` are ignored. ``rows`` is read repeatedly, so store it first.
     """
     train = rows.where(F.col("label").isNotNull())
     values = _filled(fills)
@@ -67,7 +75,35 @@ def fit_logistic(
     model = LogisticModel(dict(fills), center, scale, [0.0] * len(fills))
     if not both_labels:
         return model
-    features = array_to_vector(F.array(*model.standardised())).alias("features")
-    solver = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500)
-    fitted = solver.fit(train.select("label", features))
-    return replace(model, weights=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
+    design = train.select("label", F.array(*model.standardised(), F.lit(1.0)).alias("inputs"))
+    *weights, intercept = _minimise(design, ridge=np.array([2 * penalty] * len(fills) + [0.0]))
+    return replace(model, weights=weights, intercept=intercept)
+
+
+def _derivatives(weights: np.ndarray, batch: pa.RecordBatch) -> NamedVectors:
+    inputs, labels = to_matrix(batch["inputs"]), batch["label"].to_numpy()
+    logits = inputs @ weights
+    chances = np.exp(-np.logaddexp(0, -logits))
+    yield "n", np.array(len(labels))
+    yield "loss", (np.logaddexp(0, logits) - labels * logits).sum()
+    yield "gradient", inputs.T @ (chances - labels)
+    yield "curvature", (inputs.T * chances * (1 - chances)) @ inputs
+
+
+def _minimise(design: DataFrame, ridge: np.ndarray) -> list[float]:
+    """Newton's method, halving any step that overshoots."""
+    weights, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    for _ in range(MAX_PASSES):
+        trial = weights - step
+        totals = sum_over_batches(design, partial(_derivatives, trial))
+        mean = {name: total / totals["n"] for name, total in totals.items()}
+        objective = mean["loss"][0] + ridge @ trial**2 / 2
+        if objective > lowest + 1e-12:
+            step /= 2
+            continue
+        weights, lowest = trial, objective
+        curvature = mean["curvature"].reshape(len(ridge), -1) + np.diag(ridge)
+        step = np.linalg.solve(curvature, mean["gradient"] + ridge * weights)
+        if np.abs(step).max() < 1e-7:
+            return (weights - step).tolist()
+    raise ArithmeticError(f"the logistic model did not converge in {MAX_PASSES} passes")

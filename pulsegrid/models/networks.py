@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from pulsegrid.models.arrays import to_lists, to_matrix
+from pulsegrid.models.arrays import NamedVectors, sum_over_batches, to_lists, to_matrix
 from pulsegrid.models.lstm import block_sizes, loss_and_gradient, probabilities
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Versions
@@ -119,33 +119,25 @@ def predict_sequences(sequences: DataFrame, model: SequenceModel, keep: Sequence
 def mean_loss_and_gradient(
     sequences: DataFrame, model: SequenceModel
 ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per ``split`` that has rows, each network's mean loss and gradient, from one pass.
-
-    At most one partial sum per core and split comes back, whatever the number of sequences.
-    """
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            splits = batch["split"].to_numpy(zero_copy_only=False)
-            for split in set(splits):
-                part = batch.filter(splits == split)
-                labels = part["label"].to_numpy()
-                sums = [
-                    np.hstack([len(part), *loss_and_gradient(*pair, labels, model.hidden)])
-                    for pair in _network_inputs(model, part)
-                ]
-                totals[split] = totals.get(split, 0) + np.ravel(sums)
-        for split, sums in totals.items():
-            yield pa.record_batch({"split": [split], "sums": [sums]})
-
-    cores = sequences.sparkSession.sparkContext.defaultParallelism
-    partials = sequences.select("split", "label", "vitals").coalesce(cores)
-    totals = {}
-    for split, sums in partials.mapInArrow(sum_partition, "split string, sums array<double>").collect():
-        totals[split] = totals.get(split, 0) + np.reshape(sums, (len(model.weights), -1))
-    means = {split: sums[:, 1:] / sums[:, :1] for split, sums in totals.items()}
-    return {split: (mean[:, 0], mean[:, 1:]) for split, mean in means.items()}
+    """Per ``split`` that has rows, each network's mean loss and gradient, from one pass."""
+
+    def summarise(batch: pa.RecordBatch) -> NamedVectors:
+        splits = batch["split"].to_numpy(zero_copy_only=False)
+        for split in set(splits):
+            part = batch.filter(splits == split)
+            labels = part["label"].to_numpy()
+            sums = [
+                np.hstack([len(part), *loss_and_gradient(*pair, labels, model.hidden)])
+                for pair in _network_inputs(model, part)
+            ]
+            yield split, np.array(sums)
+
+    results = {}
+    totals = sum_over_batches(sequences.select("split", "label", "vitals"), summarise)
+    for split, total in totals.items():
+        n, loss, gradient = np.hsplit(total.reshape(len(model.weights), -1), [1, 2])
+        results[split] = loss / n, gradient / n
+    return results
 
 
 class Adam:

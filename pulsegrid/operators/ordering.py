@@ -13,7 +13,10 @@ _SLICE = "_slice"
 
 
 def first_per_group(
-    df: DataFrame, by: Sequence[str | Column], order: Sequence[Column], keep_ties: bool = False
+    df: DataFrame,
+    by: Sequence[str | Column],
+    order: Sequence[str | Column],
+    keep_ties: bool = False,
 ) -> DataFrame:
     """The first row of each group, or all rows tied for first.
 
@@ -22,7 +25,7 @@ def first_per_group(
     """
     rank = F.rank() if keep_ties else F.row_number()
     ranked = df.withColumn("_rank", rank.over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def sequence_number(
@@ -92,6 +95,7 @@ def cumulative(
     overall = {f"{c}_overall": F.first(f"{c}_overall").over(so_far) for c in combine}
     return (
         sliced.unionByName(seeds, allowMissingColumns=True)
+        .repartitionById(max(1, len(sliced.inputFiles())), _SLICE)
         .withColumns(running | overall)
         .where(F.col("_is_seed").isNull())
         .drop(_SLICE, "_is_seed")

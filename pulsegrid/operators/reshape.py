@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.sources.scratch import lookup_frame
 
 
-def aggregated(how: Callable[[Column], Column], columns: Mapping[str, Column]) -> list[Column]:
-    """Named aggregates of conditional columns: a pivot in one pass, combined before the shuffle."""
-    return [how(column).alias(name) for name, column in columns.items()]
-
-
 def melt(
     df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str
 ) -> DataFrame:
@@ -23,8 +18,9 @@ def melt(
 
     It explodes one array, which keeps the generated code small for hundreds of columns.
     """
-    cells = df.select(*keep, F.posexplode(F.array(*columns)).alias("_position", value))
-    return cells.select(*keep, F.lit(list(columns))[F.col("_position")].alias(name), value)
+    cells = df.selectExpr(*keep, f"posexplode(array({', '.join(columns)})) AS (_position, {value})")
+    names = ", ".join(f"'{column}'" for column in columns)
+    return cells.selectExpr(*keep, f"array({names})[_position] AS {name}", value)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

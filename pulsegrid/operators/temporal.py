@@ -6,6 +6,7 @@ shuffles by key *and* slice of time, and hands only what is needed from one slic
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -38,13 +39,13 @@ def interval_join(
     The join key is salted with the event's slice of time, and a span is copied once per slice that
     it covers. Salts wrap around, so a span with an absurd end makes at most ``salts`` copies.
     """
-    first = period_no(F.col(start), slice_width)
-    last = F.least(period_no(F.col(end), slice_width), first + salts - 1)
-    salted_spans = expand_range(spans.where(F.col(start) < F.col(end)), _SLICE, first, last)
+    first = period_no(start, slice_width)
+    last = F.least(period_no(end, slice_width), first + salts - 1)
+    salted_spans = expand_range(spans.where(f"{start} < {end}"), _SLICE, first, last)
     return (
-        events.withColumn(_SLICE, period_no(F.col(on), slice_width) % salts)
+        events.withColumn(_SLICE, period_no(on, slice_width) % salts)
         .join(salted_spans.withColumn(_SLICE, F.col(_SLICE) % salts), [*by, _SLICE])
-        .where((F.col(start) < F.col(on)) & (F.col(on) < F.col(end)))
+        .where(f"{start} < {on} AND {on} < {end}")
         .drop(_SLICE)
     )
 
@@ -68,8 +69,8 @@ def asof_join(
     side, which is expected to be the larger, is shuffled once.
     """
     time, values = F.col(on), list(tolerances)
-    own_slice = period_no(time, slice_width)
-    reachable = F.sequence(period_no(time - max(tolerances.values()), slice_width), own_slice)
+    own_slice = period_no(on, slice_width)
+    reachable = F.sequence(own_slice - math.ceil(max(tolerances.values()) / slice_width), own_slice)
     probes = left.withColumn(_SLICE, F.explode_outer(reachable)).select(
         *by,
         on,
@@ -82,7 +83,7 @@ def asof_join(
         on,
         own_slice.alias(_SLICE),
         F.lit(False).alias("_is_probe"),
-        *(F.when(F.col(name).isNotNull(), F.struct(on, name)).alias(name) for name in values),
+        *(F.expr(f"nvl2({name}, struct({on}, {name}), NULL) AS {name}") for name in values),
     )
 
     so_far = (
@@ -94,7 +95,7 @@ def asof_join(
         probes.unionByName(offers, allowMissingColumns=True)
         .repartition(*by, _SLICE)
         .withColumns({name: F.max(name).over(so_far) for name in values})
-        .where(F.col("_is_probe") & any_of(F.col(name).isNotNull() for name in ["_row", *values]))
+        .where(F.col("_is_probe") & any_of(map(all_present, ["_row", *values])))
     )
     same_row = Window.partitionBy(*by, on)
     best = answers.withColumns({name: F.max(name).over(same_row) for name in values})
@@ -103,7 +104,7 @@ def asof_join(
     for name, tolerance in tolerances.items():
         fresh = F.when(F.col(name)[on] >= time - tolerance, F.col(name))
         matches += [fresh[name].alias(name), fresh[on].alias(f"{name}_time")]
-    return best.where(F.col("_row").isNotNull()).select("_row.*", *matches)
+    return best.where(all_present("_row")).select("_row.*", *matches)
 
 
 def previous_within(
@@ -123,7 +124,7 @@ def previous_within(
     row = F.struct(on, *columns)
     in_slice = Window.partitionBy(*by, _SLICE).orderBy(on)
     sliced = (
-        df.withColumn(_SLICE, period_no(F.col(on), slice_width))
+        df.withColumn(_SLICE, period_no(on, slice_width))
         .repartition(*by, _SLICE)
         .withColumns({"_before": F.lag(row).over(in_slice), "_after": F.lead(on).over(in_slice)})
     )

@@ -6,10 +6,10 @@ WITH hours AS (
     WHERE hr BETWEEN 0 AND horizon
 ), summaries AS (
     SELECT horizon, icustay_id, sum(urineoutput) AS urineoutput,
-           avg(COLUMNS(lambda c: c !~ 'horizon|.*_id|hr|urineoutput')) AS '\0_mean',
-           max(COLUMNS(lambda c: c !~ 'horizon|.*_id|hr|urineoutput')) AS '\0_max',
-           min(COLUMNS(lambda c: c !~ 'horizon|.*_id|hr|urineoutput')) AS '\0_min'
-    FROM hours
+           avg(COLUMNS(* EXCLUDE (horizon, icustay_id, urineoutput))) AS '\0_mean',
+           max(COLUMNS(* EXCLUDE (horizon, icustay_id, urineoutput))) AS '\0_max',
+           min(COLUMNS(* EXCLUDE (horizon, icustay_id, urineoutput))) AS '\0_min'
+    FROM (SELECT * EXCLUDE (subject_id, hadm_id, hr) FROM hours)
     GROUP BY horizon, icustay_id
 )
 SELECT summaries.*, subject_id, hadm_id, dbsource, expire_flag, hospital_expire_flag, deathtime_hours,

@@ -7,38 +7,50 @@ from pyspark.sql import functions as F
 
 from pulsegrid.sources.files import Folder
 from pulsegrid.sources.schemas import SCHEMAS, ddl, require_schema
-from pulsegrid.sources.store import Store
+from pulsegrid.sources.store import StoredTable
 
 
 class Records:
-    """Raw tables in a folder, as ``<name>.parquet`` or as left there by one of the load jobs."""
+    """Raw tables in a folder: each ``<name>.parquet``, or else as a load job stored it there."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
 
-    def path(self, table: str) -> str:
-        if self._folder.has(f"{table}.parquet"):
-            return self._folder / f"{table}.parquet"
-        loaded = Store(self.spark, self._folder.location).table(table)
-        return loaded.folder / loaded.manifest()["version"]
+    def _files(self, table: str) -> str | None:
+        name = f"{table}.parquet"
+        return self._folder / name if self._folder.has(name) else None
+
+    def _loaded(self, table: str) -> StoredTable:
+        return StoredTable(self.spark, self._folder / table)
+
+    def __contains__(self, table: str) -> bool:
+        return self._files(table) is not None or self._loaded(table).exists()
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SCHEMAS[table])).parquet(self.path(table))
+        if files := self._files(table):
+            return self.spark.read.schema(ddl(SCHEMAS[table])).parquet(files)
+        return self._loaded(table).read()
 
     def stream(self, table: str, bytes_per_batch: int) -> DataFrame:
-        """The table's files as a stream, in micro-batches of bounded size."""
+        """The files that arrive in ``<name>.parquet``, in micro-batches of bounded size."""
         reader = self.spark.readStream.schema(ddl(SCHEMAS[table]))
-        folder, name = self.path(table).rsplit("/", 1)
         # A pattern may match a single file as well as a folder; a plain path has to be a folder.
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{folder}/{{{name}}}")
+        pattern = self._folder / f"{{{table}.parquet}}"
+        # By default, Spark skips files that are a week older than the newest one it has seen.
+        limits = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+        return reader.options(**limits).parquet(pattern)
 
     def check(self, table: str) -> None:
         """Raise if the files lack a declared column, which would otherwise read as all null."""
-        require_schema(self.spark.read.parquet(self.path(table)), table)
+        files = self._files(table)
+        require_schema(self.spark.read.parquet(files) if files else self[table], table)
 
     def fingerprint(self, table: str) -> str:
-        """A digest that changes when a file is added, removed or rewritten. No content is read."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return str(reader.load(self.path(table)).agg(digest).first()[0])
+        """Text that changes when a file is added, removed or rewritten. No content is read."""
+        if files := self._files(table):
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+            return str(reader.load(files).agg(digest).first()[0])
+        loaded = self._loaded(table)
+        return loaded.folder / loaded.manifest()["version"]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.clinical.cohort import observed_bounds
+from pulsegrid.clinical.hours import to_stay_hours
 from pulsegrid.clinical.study import open_study
-from pulsegrid.clinical.urine import hourly_totals, urine_entries
+from pulsegrid.clinical.urine import totals_by_clock_hour, urine_entries
 from pulsegrid.clinical.vitals import hourly_vitals
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store
@@ -51,6 +52,6 @@ def stream_urine_once(
     """Keep hourly urine totals current, counting an entry once however often it is sent."""
     feed = Records(spark, feed_dir or data_dir).stream("outputevents", bytes_per_batch)
     entries = urine_entries(feed).dropDuplicates(["row_id"])
-    totals = hourly_totals(entries, open_study(spark, data_dir).stays)
+    totals = to_stay_hours(totals_by_clock_hour(entries), open_study(spark, data_dir).stays)
     table = Store(spark, output_dir).table("live_urine_output")
     return drain_upserts(totals, table, ["icustay_id", "hr"])

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical import blood_gas, coma, concepts
-from pulsegrid.clinical.hours import CLOCK_HOUR, clock_hour
+from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours
 from pulsegrid.clinical.study import open_study
 from pulsegrid.functions.clock import HOUR
+from pulsegrid.functions.readings import rules_for
 from pulsegrid.operators.temporal import expand_range
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store, StoredTable
@@ -45,13 +46,13 @@ def _reviser(
                 (F.max("charttime") + margin).cast("string"),
             ).first()
             period = F.col("charttime").between(*(F.lit(t).cast("timestamp_ntz") for t in bounds))
-            touched = changed.select(key, clock_hour()).distinct()
+            touched = by_clock_hour(changed).select(key, CLOCK_HOUR).distinct()
             nearby = (
                 expand_range(touched, "offset", F.lit(-hours), F.lit(hours))
                 .groupBy(key, (hour + F.col("offset")).alias(CLOCK_HOUR))
                 .agg((F.max("offset") >= 0).alias("affected"))
             )
-            moments = timeline.read().where(period).select("*", clock_hour())
+            moments = by_clock_hour(timeline.read().where(period))
             revise(moments.join(nearby, [key, CLOCK_HOUR]).drop(CLOCK_HOUR))
         finally:
             changed.unpersist()
@@ -72,7 +73,8 @@ def stream_hourly_gcs(
 
     def revise(components: DataFrame) -> None:
         assessments = coma.score_assessments(components, keep=["affected"]).where("affected")
-        hourly.upsert(coma.choose_per_hour(assessments, stays), ["icustay_id", "hr"])
+        chosen = coma.choose_per_clock_hour(assessments)
+        hourly.upsert(to_stay_hours(chosen, stays), ["icustay_id", "hr"])
 
     chart = Records(spark, feed_dir or data_dir).stream("chartevents", bytes_per_batch)
     handle = _reviser(store.table("live_gcs_components"), "icustay_id", concepts.GCS_LOOKBACK, revise)
@@ -98,7 +100,7 @@ def stream_gas_oxygen_match(
         matched = blood_gas.match_oxygen(samples, moments).select(*blood_gas.MATCH_COLUMNS)
         matches.upsert(matched, keys, clear=moments.where("affected AND ambiguous"))
 
-    rules = [rule for rule in concepts.BLOOD_GAS if rule.measure in ("specimen", "po2")]
+    rules = rules_for(concepts.BLOOD_GAS, ["specimen", "po2"])
     results = blood_gas.gas_results(feed.stream("labevents", bytes_per_batch), rules)
     readings = blood_gas.oxygen_readings(feed.stream("chartevents", bytes_per_batch))
     moments = (

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.concepts import VITALS
-from pulsegrid.clinical.hours import CLOCK_HOUR, clock_hour, hourly_grid
+from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, hourly_grid
 from pulsegrid.clinical.panel import join_panel
 from pulsegrid.clinical.sequences import SEQUENCE_HOURS, SEQUENCE_VITALS, build_sequences
 from pulsegrid.clinical.study import open_study
-from pulsegrid.clinical.vitals import usable_chart_rows, vital_means
-from pulsegrid.functions.clock import closing_hour
+from pulsegrid.clinical.vitals import usable_chart_rows
+from pulsegrid.functions.readings import pivot, rules_for
 from pulsegrid.models.networks import SequenceModel, predict_sequences, sine_start
 from pulsegrid.plans.datasets import by_calendar, split_sequences
 from pulsegrid.sources.records import Records
@@ -22,16 +22,12 @@ from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain
 
 def _early_vitals(chart: DataFrame, stays: DataFrame) -> DataFrame:
     """Hourly means of the sequence's hours only. Joining by hour spreads a long stay's rows."""
-    rules = [rule for rule in VITALS if rule.measure in SEQUENCE_VITALS]
-    wanted = hourly_grid(stays, SEQUENCE_HOURS, keep=["intime"]).select(
-        "icustay_id", "hr", (closing_hour(F.col("intime")) + F.col("hr")).alias(CLOCK_HOUR)
-    )
+    rules = rules_for(VITALS, SEQUENCE_VITALS)
     return (
-        usable_chart_rows(chart, rules)
-        .select("*", clock_hour())
-        .join(wanted, ["icustay_id", CLOCK_HOUR])
+        by_clock_hour(usable_chart_rows(chart, rules))
+        .join(hourly_grid(stays, SEQUENCE_HOURS, [CLOCK_HOUR]), ["icustay_id", CLOCK_HOUR])
         .groupBy("icustay_id", "hr")
-        .agg(*vital_means(rules))
+        .agg(*pivot("avg", rules))
     )
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pulsegrid.definitions import definition
+from pulsegrid.sources.files import Folder
 from pulsegrid.sources.schemas import SCHEMAS
 
 
@@ -19,7 +24,6 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@cache
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
@@ -33,7 +37,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def defined(name: str, folder: str) -> pa.Table:
     """The result of a SQL definition over the tables in the folder."""
-    return duckdb_over(str(folder)).sql(definition(name)).to_arrow_table()
+    with duckdb_over(folder) as connection:
+        return connection.sql(definition(name)).to_arrow_table()
 
 
 def _close(actual: object, expected: object, tolerance: float) -> bool:
@@ -68,3 +73,34 @@ def assert_same_rows(
             assert _close(*pair, tolerance), (
                 f"{name} is {pair[0]!r}, expected {pair[1]!r}, in {actual.slice(row, 1).to_pylist()}"
             )
+
+
+def values(df: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
+    """One column as a list, or several as a list of tuples, sorted ``by`` other columns if given."""
+    rows = (df.orderBy(by) if by else df).select(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The ROC area by its definition, from all pairs of a positive and a negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    margins = scores[labels == 1][:, None] - scores[labels == 0]
+    return float((np.sign(margins).mean() + 1) / 2)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_publishing(table: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` versions of a table through, then stop once the next one's files are written."""
+    publish, attempts = Folder.publish_text, itertools.count()
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.location.endswith(f"/{table}") and next(attempts) >= after:
+            raise Stopped(table)
+        publish(folder, name, text)
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        yield
