@@ -27,6 +27,7 @@ from pulsegrid.session import build_session
 from pulsegrid.sources.database import Database
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.schemas import SCHEMAS
+from pulsegrid.sources.scratch import release_scratch
 from pulsegrid.sources.store import Store
 from pulsegrid.streaming import aggregates, deliveries, lookback, risk
 
@@ -114,7 +115,16 @@ def _run(spark: SparkSession, name: str, options: dict) -> DataFrame:
     return Store(spark, output_dir).table(name).replace(result) if output_dir else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run_command(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name and print the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
     spark, rows = build_session(options.pop("master")), options.pop("show")
     _run(spark, options.pop("job"), options).show(rows)
+
+
+def main() -> None:
+    try:
+        run_command()
+    finally:
+        if spark := SparkSession.getActiveSession():
+            release_scratch(spark)

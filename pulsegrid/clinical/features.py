@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.clinical.hours import STAY_KEYS, within_hours
 from pulsegrid.clinical.panel import ALL_MEASURES
+from pulsegrid.operators.reshape import replicate
 from pulsegrid.sources.scratch import lookup_frame
 
 HORIZONS = (6, 12, 24)
@@ -56,11 +57,10 @@ def horizon_features(
     than partial aggregates would be.
     """
     aggregates = (F.expr(f"{sql} AS {name}") for name, sql in summaries(measures).items())
+    hourly = within_hours(panel, first_hours(max(horizons))).repartition("icustay_id")
     summarised = (
-        within_hours(panel, first_hours(max(horizons)))
-        .repartition("icustay_id")
-        .withColumn("horizon", F.explode(F.lit(list(horizons))))
-        .where(F.col("hr") <= F.col("horizon"))
+        replicate(hourly, "horizon", horizons)
+        .where("hr <= horizon")
         .groupBy("icustay_id", "horizon")
         .agg(*aggregates)
     )

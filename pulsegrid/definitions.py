@@ -15,7 +15,8 @@ _NEEDS = "-- needs:"
 
 def definition(name: str, *more_folders: Path) -> str:
     """One statement over the raw tables: ``<name>.sql`` after the files that it ``needs``."""
-    files = {path.stem: path for folder in (*_FOLDERS, *more_folders) for path in folder.glob("*.sql")}
+    folders = (*_FOLDERS, *more_folders)
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:

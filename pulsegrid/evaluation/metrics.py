@@ -32,7 +32,7 @@ def most_likely_class(scores: str | Column) -> Column:
 
 
 def binary_metrics(scored: DataFrame, by: Sequence[str], score: str = "probability") -> DataFrame:
-    """Per group: the four outcome counts, accuracy, precision, recall, F1 and ROC AUC of class 1."""
+    """Per group: the four cell counts, accuracy, precision, recall, F1 and ROC AUC of class 1."""
     cells = {"tp": _cell(1, 1), "fp": _cell(0, 1), "fn": _cell(1, 0), "tn": _cell(0, 0)}
     counts = scored.groupBy(*by).agg(*(cell.alias(name) for name, cell in cells.items()))
     # Stacking and regrouping also works without any key, where a join would be a cross join.
@@ -60,11 +60,12 @@ def confusion_matrix(
     rows = scored.select(*by, "label", "prediction")
     if groups is not None:
         rows = rows.unionByName(groups, allowMissingColumns=True)
-    cells = (
-        F.struct(F.lit(true).alias("label"), F.lit(said).alias("prediction"), _cell(true, said).alias("n"))
+    cells = ", ".join(
+        f"struct({true} AS label, {said} AS prediction,"
+        f" count_if(label = {true} AND prediction = {said}) AS n)"
         for true, said in product(classes, repeat=2)
     )
-    return rows.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
+    return rows.groupBy(*by).agg(F.expr(f"array({cells}) AS cells")).select(*by, F.inline("cells"))
 
 
 def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:

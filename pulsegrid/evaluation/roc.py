@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.readings import all_present, flag
-from pulsegrid.operators.ordering import cumulative, with_next
+from pulsegrid.operators.ordering import cumulative, with_group_sums, with_next
+from pulsegrid.operators.reshape import replicate
 from pulsegrid.sources.scratch import materialize
 
 MICRO = "micro"
@@ -30,14 +31,13 @@ def _steps(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     return cumulative(counts, by, [F.desc("threshold")], sums=["tp", "fp", "points"])
 
 
-def _areas(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    pairs_won = F.sum(F.col("fp") * (F.col("tp_so_far") - F.col("tp") / 2))
-    positives, negatives = (F.coalesce(F.sum(name), F.lit(0)) for name in ("tp", "fp"))
-    return steps.groupBy(*by).agg(
-        positives.alias("n_positive"),
-        negatives.alias("n_negative"),
-        F.try_divide(pairs_won, positives.cast("double") * negatives).alias("roc_auc"),
-    )
+def _pairs_won() -> Column:
+    """The positive-negative pairs in which a step's negatives are beaten, a tie counting half."""
+    return F.col("fp") * (F.col("tp_so_far") - F.col("tp") / 2)
+
+
+def _area(pairs_won: Column, positives: Column, negatives: Column) -> Column:
+    return F.try_divide(pairs_won, positives.cast("double") * negatives).alias("roc_auc")
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "probability") -> DataFrame:
@@ -45,7 +45,10 @@ def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "probability") ->
 
     The area is the share of positive-negative pairs that the positive wins, a tie counting half.
     """
-    return _areas(_steps(scored, by, score), by)
+    positives, negatives = (F.coalesce(F.sum(name), F.lit(0)) for name in ("tp", "fp"))
+    area = _area(F.sum(_pairs_won()), positives, negatives)
+    groups = _steps(scored, by, score).groupBy(*by)
+    return groups.agg(positives.alias("n_positive"), negatives.alias("n_negative"), area)
 
 
 def roc_curve(
@@ -54,27 +57,24 @@ def roc_curve(
     score: str = "probability",
     groups: DataFrame | None = None,
 ) -> DataFrame:
-    """One curve per value of the non-null columns ``by``: the origin, then a point per score.
+    """One curve per group: the origin, then a point per distinct score from the highest down.
 
     ``groups`` lists the curves wanted, so that one without any row still has its origin.
     """
     steps = _steps(scored, by, score)
-    areas = materialize(_areas(steps, by))
-    origins = (areas if groups is None else groups).select(
-        *by, *(F.lit(0).cast("long").alias(name) for name in ("point_no", "tp", "fp"))
-    )
-    points = steps.select(
+    listed = steps.where("points_so_far = 1") if groups is None else groups
+    origins = listed.selectExpr(*by, "0 AS points_so_far", "0 AS tp_so_far", "0 AS fp_so_far")
+    points = steps.unionByName(origins, allowMissingColumns=True)
+    sums = {"positives": F.col("tp"), "negatives": F.col("fp"), "won": _pairs_won()}
+    return with_group_sums(points, by, "points_so_far", sums).select(
         *by,
         F.col("points_so_far").alias("point_no"),
         "threshold",
         F.col("tp_so_far").alias("tp"),
         F.col("fp_so_far").alias("fp"),
-    ).unionByName(origins, allowMissingColumns=True)
-    return points.join(areas, list(by), "left").select(
-        *points.columns,
-        F.try_divide("tp", "n_positive").alias("tpr"),
-        F.try_divide("fp", "n_negative").alias("fpr"),
-        "roc_auc",
+        F.try_divide("tp_so_far", "positives").alias("tpr"),
+        F.try_divide("fp_so_far", "negatives").alias("fpr"),
+        _area(F.col("won"), F.col("positives"), F.col("negatives")),
     )
 
 
@@ -97,7 +97,7 @@ def class_roc_curves(
         "score",
     )
     if groups is not None:
-        groups = groups.withColumn("curve", F.explode(F.lit([*map(str, classes), MICRO])))
+        groups = replicate(groups, "curve", [*map(str, classes), MICRO])
     return roc_curve(binary, [*by, "curve"], "score", groups)
 
 
@@ -114,21 +114,21 @@ def macro_roc_curve(
     segments = _segments(
         curves.where(F.col("curve").isin(names) & all_present("roc_auc")), by, drop_intermediate
     )
-    carried = {f"segment_{name}": F.when(F.col("curve") == name, F.col("segment")) for name in names}
+    carried = {f"segment_{n}": F.when(F.col("curve") == n, F.col("segment")) for n in names}
     per_rate = segments.groupBy(*by, "fpr").agg(
         F.max("points").alias("points"), *(F.max(c).alias(name) for name, c in carried.items())
     )
     running = cumulative(per_rate, by, ["fpr"], sums=["points"], maxima=list(carried))
     mean_height = sum(_height(F.col(f"{name}_so_far")) for name in carried) / len(names)
     points = materialize(
-        running.where(F.col("points") == 1)
-        .select(*by, (F.col("points_so_far") - 1).alias("point_no"), "fpr", mean_height.alias("tpr"))
-        .where(all_present("tpr"))
+        running.withColumn("tpr", mean_height)
+        .where("points = 1 AND tpr IS NOT NULL")
+        .selectExpr(*by, "points_so_far - 1 AS point_no", "fpr", "tpr")
     )
     trapezoid = (F.col("next_fpr") - F.col("fpr")) * (F.col("next_tpr") + F.col("tpr")) / 2
     linked = with_next(points, by, "point_no", ["fpr", "tpr"])
-    areas = materialize(linked.groupBy(*by).agg(F.sum(trapezoid).alias("roc_auc")))
-    return points.join(areas, list(by))
+    measured = with_group_sums(linked, by, "point_no", {"roc_auc": trapezoid})
+    return measured.select(*points.columns, "roc_auc")
 
 
 def _segments(curves: DataFrame, by: Sequence[str], drop_intermediate: bool) -> DataFrame:
@@ -145,13 +145,9 @@ def _segments(curves: DataFrame, by: Sequence[str], drop_intermediate: bool) ->
     halfway = (before.tp + after.tp == 2 * here.tp) & (before.fp + after.fp == 2 * here.fp)
     redundant = F.lit(drop_intermediate) & (F.col("point_no") > 1) & halfway
     slope = F.coalesce(F.try_divide(after.tpr - here.tpr, after.fpr - here.fpr), F.lit(0.0))
-    return neighbourhoods.select(
-        *by,
-        "curve",
-        here.fpr.alias("fpr"),
-        (1 - flag(redundant)).alias("points"),
-        F.struct(here.fpr.alias("fpr"), here.tpr.alias("tpr"), slope.alias("slope")).alias("segment"),
-    )
+    fpr = here.fpr.alias("fpr")
+    segment = F.struct(fpr, here.tpr.alias("tpr"), slope.alias("slope")).alias("segment")
+    return neighbourhoods.select(*by, "curve", fpr, (1 - flag(redundant)).alias("points"), segment)
 
 
 def _height(segment: Column) -> Column:

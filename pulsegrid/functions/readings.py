@@ -92,7 +92,7 @@ def rules_for(rules: Iterable[Rule], measures: Sequence[str]) -> list[Rule]:
 def pivot(
     how: str, rules: Sequence[Rule], column: str = "valuenum", prefix: str = ""
 ) -> list[Column]:
-    """Per measure, the SQL aggregate ``how`` of its plausible readings: long to wide in one pass."""
+    """Per measure, the SQL aggregate ``how`` of its plausible readings, from long to wide."""
     return [
         F.expr(f"{how}({_reading(rules_for(rules, [measure]), column)}) AS {prefix}{measure}")
         for measure in measures_of(rules)

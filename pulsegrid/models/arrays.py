@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 NamedVectors = Iterable[tuple[str, np.ndarray]]
 
+MAX_PARTIAL_SUMS = 8192
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long, possibly nested lists, flattened to one row each."""
@@ -30,7 +32,7 @@ def sum_over_batches(
 ) -> dict[str, np.ndarray]:
     """Add up, by name, the vectors that ``summarise`` yields for the batches of ``df``.
 
-    One partial sum per core and name comes back, whatever the number of rows.
+    At most ``MAX_PARTIAL_SUMS`` vectors per name come back, whatever the number of rows.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,8 +40,8 @@ def sum_over_batches(
         for name, total in totals.items():
             yield pa.record_batch({"name": [name], "total": [total]})
 
-    per_core = df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
-    return _add_up(per_core.mapInArrow(sum_partition, "name string, total array<double>").collect())
+    schema = "name string, total array<double>"
+    return _add_up(df.coalesce(MAX_PARTIAL_SUMS).mapInArrow(sum_partition, schema).collect())
 
 
 def _add_up(vectors: NamedVectors) -> dict[str, np.ndarray]:

@@ -37,10 +37,8 @@ class LogisticModel:
 
     def standardised(self) -> list[Column]:
         """The inputs as the model sees them; one that was constant in training is always 0."""
-        return [
-            (value - center) / scale if scale else F.lit(0.0)
-            for value, center, scale in zip(_filled(self.fills), self.center, self.scale, strict=True)
-        ]
+        inputs = zip(_filled(self.fills), self.center, self.scale, strict=True)
+        return [(x - center) / scale if scale else F.lit(0.0) for x, center, scale in inputs]
 
     def probability(self) -> Column:
         terms = (x * weight for x, weight in zip(self.standardised(), self.weights, strict=True))

@@ -73,7 +73,7 @@ def random_start(
     seed: int = 0,
     hidden: int = HIDDEN_UNITS,
 ) -> SequenceModel:
-    """Untrained networks that standardise their inputs and predict about the training death rate."""
+    """Untrained networks that standardise their inputs and predict about the death rate."""
     hours = train.select("label", F.posexplode("vitals"))
     signals = [F.col("col")[position] for position in range(len(fills))]
     steps, rate, center, spread = hours.agg(
@@ -107,7 +107,7 @@ def score_sequences(sequences: DataFrame, model: SequenceModel, keep: Sequence[s
 
 
 def predict_sequences(sequences: DataFrame, model: SequenceModel, keep: Sequence[str]) -> DataFrame:
-    """``probability`` and ``prediction`` per sequence, and per ``vital`` for per-signal networks."""
+    """``probability`` and ``prediction`` per sequence, and per ``vital`` if each has its own."""
     scored = score_sequences(sequences, model, keep).select(
         *keep, F.posexplode("probabilities").alias("network", "probability")
     )

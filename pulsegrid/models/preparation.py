@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -85,14 +87,19 @@ def chosen_vector(preparations: Sequence[Preparation], choice: Column) -> Column
             parts.append(F.array_repeat(_ordinal(column, seen), F.least(F.size(seen), F.lit(1))))
         else:
             parts.append(_matches(column, seen))
-    filled = F.zip_with(
-        F.expr(f"array({', '.join(template.medians)})").cast("array<double>"),
-        layout["medians"],
-        lambda value, median: F.when(median.isNotNull(), F.coalesce(F.nanvl(value, median), median)),
-    )
+    filled = F.zip_with(_numbers(template.medians), layout["medians"], _fill)
     return F.concat(*(part.cast("array<double>") for part in parts), F.array_compact(filled))
 
 
+def _numbers(columns: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(columns)}) AS array<double>)")
+
+
+def _fill(value: Column, median: Column) -> Column:
+    """The value or else the median; always null for an input that has no median."""
+    return F.when(median.isNotNull(), F.coalesce(F.nanvl(value, median), median))
+
+
 def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
@@ -123,11 +130,10 @@ def indicator_rows(
 
 def imputed_rows(df: DataFrame, key: str, medians: Mapping[str, float | None]) -> DataFrame:
     """Median filling in long form: a row per input row and ``feature`` that has a median."""
-    values = F.expr(f"array({', '.join(medians)})").cast("array<double>")
     fills = [{"feature": name, "median": median} for name, median in medians.items()]
     fill = _constant(fills, "array<struct<feature: string, median: double>>")[F.col("pos")]
     return (
-        df.select(key, F.posexplode(values))
+        df.select(key, F.posexplode(_numbers(medians)))
         .where(fill["median"].isNotNull())
         .select(
             key,
@@ -188,24 +194,24 @@ def approximate_medians(
     return values.groupBy(*by, "feature").agg(F.count("*").alias("n"), estimate.alias("fill_value"))
 
 
-def fit_preparations(
-    train: DataFrame, inputs: Inputs, by: Sequence[str], groups: Sequence[tuple]
-) -> list[Preparation]:
+def fit_preparations[Group: tuple](
+    train: DataFrame, inputs: Inputs, by: Sequence[str], groups: Sequence[Group]
+) -> dict[Group, Preparation]:
     """One preparation for each of ``groups``, all learned in the same passes over ``train``."""
-    categories, medians = map_concurrently(
-        train.sparkSession,
-        lambda step: step[0](train, step[1], by),
-        [(learn_categories, inputs.categorical), (learn_medians, inputs.numeric)],
-    )
-    return [
-        Preparation(
+    steps = [
+        partial(learn_categories, train, inputs.categorical, by),
+        partial(learn_medians, train, inputs.numeric, by),
+    ]
+    categories, medians = map_concurrently(train.sparkSession, operator.call, steps)
+    return {
+        group: Preparation(
             inputs.encoding,
             {column: [] if seen == [None] else seen for column, seen in categories[group].items()},
             medians[group],
         )
         for group in groups
-    ]
+    }
 
 
 def fit_preparation(train: DataFrame, inputs: Inputs) -> Preparation:
-    return fit_preparations(train, inputs, [], [()])[0]
+    return fit_preparations(train, inputs, [], [()])[()]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.session import salt_count
 from pulsegrid.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -115,6 +116,21 @@ def with_next(df: DataFrame, by: Sequence[str], number: str, columns: Sequence[s
     return linked.join(following, "_link", "left").drop("_link")
 
 
+def with_group_sums(
+    df: DataFrame, by: Sequence[str], number: str, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sums of ``values`` over the whole group to each of its rows.
+
+    The rows' ``number`` salts the join that brings the sums back, so a large group stays spread.
+    """
+    salt = F.pmod(number, salt_count(df.sparkSession)).alias("salt")
+    salted = df.withColumn("_piece", F.struct(*by, salt))
+    pieces = salted.groupBy(*by, "_piece").agg(*(F.sum(v).alias(n) for n, v in values.items()))
+    group = Window.partitionBy(*by)
+    sums = pieces.select("_piece", *(F.sum(name).over(group).alias(name) for name in values))
+    return salted.join(sums, "_piece").drop("_piece")
+
+
 def top_k(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each partition gives up only its own first ``k``."""
     return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -23,6 +23,11 @@ def melt(
     return cells.selectExpr(*keep, f"array({names})[_position] AS {name}", value)
 
 
+def replicate(df: DataFrame, name: str, values: Iterable) -> DataFrame:
+    """One copy of every row per value, which the new column ``name`` holds."""
+    return df.withColumn(name, F.explode(F.lit(list(values))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.readings import first_match
 from pulsegrid.operators.ordering import sequence_number
-
-_DEALING_SLICES = 1 << 16
+from pulsegrid.session import salt_count
 
 
 def uniform_draw(key: str, seed: int | str) -> Column:
@@ -37,7 +36,8 @@ def random_split(key: str, shares: Mapping[str, float], seed: int) -> Column:
 def deal_folds(
     df: DataFrame, key: str, strata: Sequence[str], folds: int, seed: int = 0
 ) -> DataFrame:
-    """Add ``fold``: each stratum is shuffled and dealt out, so its folds differ by at most a row."""
+    """Add ``fold``: a stratum is shuffled and dealt out, so its folds differ by at most a row."""
     draw = uniform_draw(key, f"fold-{seed}")
-    dealt = sequence_number(df, "fold", strata, F.floor(draw * _DEALING_SLICES), [draw, key])
+    coarse = F.floor(draw * salt_count(df.sparkSession))
+    dealt = sequence_number(df, "fold", strata, coarse, [draw, key])
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int"))

@@ -43,8 +43,8 @@ def interval_join(
     last = F.least(period_no(end, slice_width), first + salts - 1)
     salted_spans = expand_range(spans.where(f"{start} < {end}"), _SLICE, first, last)
     return (
-        events.withColumn(_SLICE, period_no(on, slice_width) % salts)
-        .join(salted_spans.withColumn(_SLICE, F.col(_SLICE) % salts), [*by, _SLICE])
+        events.withColumn(_SLICE, F.pmod(period_no(on, slice_width), salts))
+        .join(salted_spans.withColumn(_SLICE, F.pmod(_SLICE, salts)), [*by, _SLICE])
         .where(f"{start} < {on} AND {on} < {end}")
         .drop(_SLICE)
     )
@@ -113,7 +113,7 @@ def previous_within(
     on: str,
     columns: Sequence[str],
     gap: timedelta,
-    slice_width: timedelta = timedelta(minutes=10),
+    slice_width: timedelta = HOUR,
 ) -> DataFrame:
     """Add ``previous_<column>`` from the key's preceding row, if that is less than ``gap`` older.
 

@@ -27,7 +27,7 @@ _STAY = ("icustay_id", "split", "label")
 
 
 def _train(study: Study, per_signal: bool, epochs: int) -> tuple[networks.SequenceModel, DataFrame]:
-    """Networks trained on 60% of the stays with a known outcome, and the sequences of all of them."""
+    """Networks trained on 60% of the labelled stays, and the sequences of all labelled stays."""
     sequences, fills = split_sequences(study, labelled(study.stays), three_way())
     sequences = materialize(labelled(sequences))
     train = sequences.where(IS_TRAIN)

@@ -14,8 +14,8 @@ from pulsegrid.clinical.sequences import SEQUENCE_VITALS
 from pulsegrid.clinical.study import Study, open_study
 from pulsegrid.functions.scores import grade
 from pulsegrid.operators import statistics
-from pulsegrid.operators.reshape import melt, union_all
-from pulsegrid.sources.scratch import lookup_frame, materialize
+from pulsegrid.operators.reshape import melt, union_all, with_placeholders
+from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
 
 _HOURS_TO_DEATH = "hosp_deathtime_hours"
@@ -120,17 +120,15 @@ def _spreads(stays: DataFrame, patients: DataFrame) -> DataFrame:
             f"{_HOURS_TO_DEATH} AS death_hours", f"{_HOURS_TO_DEATH} / 24 AS death_days"
         ),
     ]
-    values = [melt(source, [], source.columns, "topic", "value") for source in sources]
-    # A null per topic keeps a topic without any value in the report.
-    placeholders = [(topic, None) for source in sources for topic in source.columns]
-    values.append(lookup_frame(stays.sparkSession, placeholders, "topic string, value double"))
-    described = statistics.describe(union_all(values), ["topic"], "value").drop("n_null")
+    values = union_all(melt(source, [], source.columns, "topic", "value") for source in sources)
+    values = with_placeholders(values, "topic", [c for source in sources for c in source.columns])
+    described = statistics.describe(values, ["topic"], "value").drop("n_null")
     named = described.withColumnsRenamed({"n": "count", "minimum": "min", "maximum": "max"})
     return melt(named, ["topic"], named.columns[1:], "statistic", "figure")
 
 
 def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every ICU stay went: how many stays and patients each rule flags, and how many remain."""
+    """How many ICU stays and patients each exclusion rule flags, and how many remain."""
     study = open_study(spark, data_dir)
     stages = {
         "all": "true",
@@ -140,15 +138,11 @@ def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "included": "excluded = 0",
     }
     reached = F.array_compact(F.array(*(F.when(F.expr(c), name) for name, c in stages.items())))
+    stays = study.records["icustays"].select("icustay_id", "subject_id")
+    flagged = stays.join(study.cohort.drop("subject_id"), "icustay_id", "left")
+    staged = flagged.select("subject_id", F.explode(reached).alias("stage"))
     counts = (
-        study.records["icustays"]
-        .select("icustay_id", "subject_id")
-        .join(study.cohort.drop("subject_id"), "icustay_id", "left")
-        .select("subject_id", F.explode(reached).alias("stage"))
-        .unionByName(
-            lookup_frame(spark, [(name,) for name in stages], "stage string"),
-            allowMissingColumns=True,
-        )
+        with_placeholders(staged, "stage", list(stages))
         .groupBy("stage")
         .agg(
             F.count("subject_id").alias("n_stays"),
@@ -160,9 +154,9 @@ def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oxygenation_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each admission's worst ratio of arterial oxygen to oxygen given, graded, beside its outcome."""
+    """Grade each admission's worst ratio of arterial oxygen to oxygen given, with its outcome."""
     study = open_study(spark, data_dir)
-    ratios = study.arterial_gas().select("hadm_id", F.round("pao2fio2ratio", 6).alias("ratio"), "hr")
+    ratios = study.arterial_gas().selectExpr("hadm_id", "round(pao2fio2ratio, 6) AS ratio", "hr")
     worst = (
         ratios.dropna()
         .groupBy("hadm_id")

@@ -36,7 +36,7 @@ def raw_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every laboratory code with its name and how often, and for how many admissions, it is used."""
+    """Every laboratory code with its name, its number of results and of admissions."""
     records = Records(spark, data_dir)
     counts = {
         "n_rows": F.count("*"),
@@ -94,6 +94,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     features = with_placeholders(open_study(spark, data_dir).features(), "horizon", HORIZONS)
     values = melt(features, ["horizon"], NUMERIC_INPUTS, "feature", "value")
     described = describe(values, ["horizon", "feature"], "value")
+    # Each group has counted its placeholder as one null.
     return described.withColumn("n_null", F.col("n_null") - 1)
 
 
@@ -124,14 +125,15 @@ def approx_reading_quantiles(
     )
 
 
-def approx_item_reach(spark: SparkSession, data_dir: str, sketch_bits: int = 14) -> DataFrame:
+def approx_item_reach(spark: SparkSession, data_dir: str, sketch_bits: int = 13) -> DataFrame:
     """About how many patients and stays each chart item reaches per year.
 
-    The counts come from HyperLogLog sketches; 14 bits give a standard error below 1%.
+    A sketch keeps the ``2 ** sketch_bits`` smallest hashes of the ids, so neither repeats nor the
+    order of the rows change it. With 13 bits the standard error is about 1%.
     """
 
     def distinct(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, sketch_bits))
 
     return (
         Records(spark, data_dir)["chartevents"]

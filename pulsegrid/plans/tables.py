@@ -164,6 +164,6 @@ def stay_features_24h(
 def stay_features_unshared(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the features of all horizons, with laboratory and blood-gas values kept apart per stay."""
+    """Store the features of all horizons, with lab and blood-gas values kept apart per stay."""
     features = Study(Records(spark, data_dir), by_stay=True).features()
     return _stored(features, "stay_features_unshared", output_dir)

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One feature build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps a sketch per item code in memory, where Spark would start sorting the rows at 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,10 +33,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Enough pieces for one group to spread evenly over all shuffle partitions."""
+    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = 8
 ) -> list[R]:
-    """Run independent Spark actions side by side, in the caller's job group, keeping their order."""
+    """Run independent Spark actions side by side in the caller's job group; results keep order."""
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = f"pulsegrid-{uuid.uuid4().hex}"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,9 +32,14 @@ def _single_machine_root() -> tempfile.TemporaryDirectory:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped with the others of this application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/pulsegrid-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path below this process's own folder in the shared folder."""
+    return f"{shared_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for itself. Call it once all results are used."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/{_OWN_FOLDER}")
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -24,18 +24,30 @@ _CHANGE_NO = "_change_no"
 _DELETED = "_deleted"
 
 
+def _version_name(number: int) -> str:
+    return f"{number:08d}"
+
+
 class Versions:
     """The numbered versions of one table or model."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._last_seen = 0
 
-    def _numbers(self) -> list[str]:
+    def _listed(self) -> list[str]:
         return [name for name in self.folder.names() if name.isdigit()]
 
+    def _last_number(self) -> int:
+        """The highest number in use. A stream makes many, so the folder is listed only once."""
+        self._last_seen = self._last_seen or max(map(int, self._listed()), default=0)
+        while self.folder.has(_version_name(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
     def _newest(self) -> str | None:
-        newest_first = reversed(self._numbers())
+        newest_first = map(_version_name, range(self._last_number(), 0, -1))
         return next((n for n in newest_first if self.folder.has(f"{n}/{_MANIFEST}")), None)
 
     def exists(self) -> bool:
@@ -50,7 +62,7 @@ class Versions:
 
     def publish(self, manifest: dict, write_files: Callable[[str], None] | None = None) -> None:
         """Let ``write_files`` fill a new version's folder, then make that version current."""
-        version = f"{max(map(int, self._numbers()), default=0) + 1:08d}"
+        version = _version_name(self._last_number() + 1)
         if write_files:
             write_files(self.folder / version)
         text = json.dumps({**manifest, "version": version})
@@ -133,7 +145,7 @@ class StoredTable(Versions):
     def superseded(self) -> list[str]:
         """Folders of older or abandoned versions that the current table no longer needs."""
         live = _live_versions(self.manifest())
-        return [self.folder / n for n in self._numbers() if n < live[-1] and n not in live]
+        return [self.folder / n for n in self._listed() if n < live[-1] and n not in live]
 
     def _write(
         self,

@@ -21,6 +21,7 @@ from pulsegrid.functions.clock import HOUR
 from pulsegrid.functions.readings import rules_for
 from pulsegrid.operators.temporal import expand_range
 from pulsegrid.sources.records import Records
+from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store, StoredTable
 from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain
 
@@ -77,7 +78,8 @@ def stream_hourly_gcs(
         hourly.upsert(to_stay_hours(chosen, stays), ["icustay_id", "hr"])
 
     chart = Records(spark, feed_dir or data_dir).stream("chartevents", bytes_per_batch)
-    handle = _reviser(store.table("live_gcs_components"), "icustay_id", concepts.GCS_LOOKBACK, revise)
+    timeline = store.table("live_gcs_components")
+    handle = _reviser(timeline, "icustay_id", concepts.GCS_LOOKBACK, revise)
     return drain(coma.charted_components(chart), hourly, handle)
 
 
@@ -95,7 +97,8 @@ def stream_gas_oxygen_match(
     store, feed = Store(spark, output_dir), Records(spark, feed_dir or data_dir)
     matches, keys = store.table("live_gas_oxygen_match"), list(blood_gas.SAMPLE_KEYS)
 
-    def revise(moments: DataFrame) -> None:
+    def revise(surroundings: DataFrame) -> None:
+        moments = materialize(surroundings)
         samples = moments.where("affected AND NOT ambiguous").select(*keys, "po2")
         matched = blood_gas.match_oxygen(samples, moments).select(*blood_gas.MATCH_COLUMNS)
         matches.upsert(matched, keys, clear=moments.where("affected AND ambiguous"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsegrid.clinical.concepts import VITALS
 from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, hourly_grid
@@ -52,8 +51,7 @@ def stream_risk_scores(
     network = SequenceModel.load(saved)
     if model not in (None, network):
         raise ValueError(f"{store.location} holds the scores of another network")
-    gas = study.arterial_gas(SEQUENCE_HOURS)
-    gas = materialize(gas.select([c for c in gas.columns if c.endswith("_id") or c in ("hr", "so2")]))
+    gas = materialize(study.arterial_gas(SEQUENCE_HOURS))
 
     def score(stays: DataFrame, vitals: DataFrame) -> DataFrame:
         grid = hourly_grid(stays, SEQUENCE_HOURS)
@@ -64,9 +62,8 @@ def stream_risk_scores(
         changed.persist()
         try:
             hours.upsert(changed, ["icustay_id", "hr"])
-            stays, vitals = (
-                table.join(changed, "icustay_id", "left_semi") for table in (study.stays, hours.read())
-            )
+            stays = study.stays.join(changed, "icustay_id", "left_semi")
+            vitals = hours.read().join(changed, "icustay_id", "left_semi")
             scores.upsert(score(stays, vitals), ["icustay_id"])
         finally:
             changed.unpersist()

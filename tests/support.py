@@ -69,14 +69,15 @@ def assert_same_rows(
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-            assert _close(*pair, tolerance), (
-                f"{name} is {pair[0]!r}, expected {pair[1]!r}, in {actual.slice(row, 1).to_pylist()}"
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+        for row, (found, wanted) in enumerate(pairs):
+            assert _close(found, wanted, tolerance), (
+                f"{name} is {found!r}, expected {wanted!r}, in {actual.slice(row, 1).to_pylist()}"
             )
 
 
 def values(df: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
-    """One column as a list, or several as a list of tuples, sorted ``by`` other columns if given."""
+    """One column as a list, or several as a list of tuples, optionally sorted ``by`` others."""
     rows = (df.orderBy(by) if by else df).select(*columns).collect()
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
@@ -94,7 +95,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_publishing(table: str, after: int = 0) -> Iterator[None]:
-    """Let ``after`` versions of a table through, then stop once the next one's files are written."""
+    """Let ``after`` versions of a table through, then stop with the next one half done."""
     publish, attempts = Folder.publish_text, itertools.count()
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:

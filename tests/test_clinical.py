@@ -109,7 +109,8 @@ def test_sample_belongs_to_the_latest_stay_begun(spark, ward):
     ward.stay(2, start=48, admission=1)
     for hour in (-2, 47.5, 48):
         ward.sample(at(hour), 100)
-    assert values(tables.arterial_blood_gas(spark, ward.save()), "hr", by="charttime") == [-2, 48, 0]
+    samples = tables.arterial_blood_gas(spark, ward.save())
+    assert values(samples, "hr", by="charttime") == [-2, 48, 0]
 
 
 @pytest.mark.parametrize(
@@ -120,7 +121,8 @@ def test_stays_of_an_admission_share_results_unless_kept_apart(spark, ward, by_s
         ward.stay(stay, start, admission=1)
         ward.lab(50983, at(start + 1), sodium)
         ward.sample(at(start + 1), po2)
-    panel = Study(Records(spark, ward.save()), by_stay=by_stay).panel(["sodium", "bg_po2"], range(1, 2))
+    study = Study(Records(spark, ward.save()), by_stay=by_stay)
+    panel = study.panel(["sodium", "bg_po2"], range(1, 2))
     assert values(panel, "sodium", "bg_po2", by="icustay_id") == expected
 
 

@@ -1,6 +1,7 @@
 """Sketch-based reports stay within their stated error."""
 
 import numpy as np
+import pytest
 
 from pulsegrid.plans import datasets, quality
 from tests.support import defined, duckdb_over
@@ -31,8 +32,10 @@ def test_reading_quantiles(spark, raw):
 
 def test_item_reach(spark, raw):
     sql = """
-        SELECT itemid, year(charttime), count(*), count(DISTINCT subject_id), count(DISTINCT icustay_id)
-        FROM chartevents WHERE itemid IS NOT NULL AND charttime IS NOT NULL GROUP BY ALL ORDER BY ALL
+        SELECT itemid, year(charttime), count(*),
+               count(DISTINCT subject_id), count(DISTINCT icustay_id)
+        FROM chartevents WHERE itemid IS NOT NULL AND charttime IS NOT NULL
+        GROUP BY ALL ORDER BY ALL
     """
     with duckdb_over(raw) as connection:
         exact = np.array(connection.sql(sql).fetchall())
@@ -41,6 +44,18 @@ def test_item_reach(spark, raw):
     assert (np.abs(estimated - exact) <= np.maximum(2, 0.05 * exact)).all()
 
 
+def test_reach_beyond_the_sketch_ignores_repeats_and_layout(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr(
+        "id AS subject_id", "1L AS itemid", "TIMESTAMP_NTZ '2203-01-01 00:00:00' AS charttime"
+    )
+    layouts = {"once": rows.coalesce(1), "twice": rows.union(rows).repartition(7)}
+    estimates = set()
+    for name, layout in layouts.items():
+        layout.write.parquet(str(tmp_path / name / "chartevents.parquet"))
+        estimates.add(quality.approx_item_reach(spark, str(tmp_path / name)).first()[3:])
+    assert list(estimates) == [(pytest.approx(100_000, rel=0.05), 0)]
+
+
 def test_feature_medians(spark, raw, built):
     inputs = defined("numeric_inputs", raw).to_pandas().query("split == 'train'").dropna(subset="x")
     exact = {key: group.to_numpy() for key, group in inputs.groupby(["horizon", "feature"])["x"]}

@@ -21,13 +21,13 @@ def test_roc_curve_has_a_point_per_distinct_score(frame):
     scores = np.round(rng.normal(labels), 1)
     rows = [(1, *pair) for pair in zip(labels, scores, strict=True)]
     rows += [(1, None, 0.5), (1, 1, None), (2, 1, 0.5)]
-    curves = roc.roc_curve(
-        frame("g int, label int, probability double", rows), ["g"], groups=frame("g int", [(1,), (2,), (3,)])
-    )
-    first = curves.where("g = 1")
-    assert np.array_equal(values(first, "fp", "tp", by="point_no"), brute_force_curve(labels, scores))
-    assert values(first.select("roc_auc").distinct(), "roc_auc") == [pytest.approx(pairwise_auc(labels, scores))]
-    assert values(curves.where("g > 1"), "point_no", "tpr", "fpr", "roc_auc", by=["g", "point_no"]) == [
+    scored = frame("g int, label int, probability double", rows)
+    curves = roc.roc_curve(scored, ["g"], groups=frame("g int", [(1,), (2,), (3,)]))
+    mixed, degenerate = curves.where("g = 1"), curves.where("g > 1")
+    counts = values(mixed, "fp", "tp", by="point_no")
+    assert np.array_equal(counts, brute_force_curve(labels, scores))
+    np.testing.assert_allclose(values(mixed, "roc_auc"), pairwise_auc(labels, scores))
+    assert values(degenerate, "point_no", "tpr", "fpr", "roc_auc", by=["g", "point_no"]) == [
         (0, 0, None, None),
         (1, 1, None, None),
         (0, None, None, None),

@@ -47,8 +47,8 @@ def test_gradient_matches_finite_differences(steps, inputs):
 
 @pytest.fixture
 def sequences(frame):
-    rng = np.random.default_rng(1)
-    rows = [("train" if n % 3 else "test", n % 2, rng.normal(size=(4, 2)).tolist()) for n in range(40)]
+    matrices = np.random.default_rng(1).normal(size=(40, 4, 2)).tolist()
+    rows = [("train" if n % 3 else "test", n % 2, matrix) for n, matrix in enumerate(matrices)]
     return frame(SEQUENCES, rows)
 
 
@@ -89,10 +89,12 @@ def test_training_steps_match_adam_on_numerical_gradients(spark, raw, built, tmp
         expected.append((loss(weights), loss(weights, ~train)))
         gradient = numerical_gradient(loss, weights, step=1e-6)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        weights = weights - 0.001 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        spread = np.sqrt(square / (1 - 0.999**step))
+        weights = weights - 0.001 * mean / (1 - 0.9**step) / (spread + 1e-8)
 
     losses = networks.lstm_training_steps(spark, built, str(tmp_path))
-    np.testing.assert_allclose(values(losses, "train_loss", "test_loss", by="epoch"), expected, rtol=1e-7)
+    reported = values(losses, "train_loss", "test_loss", by="epoch")
+    np.testing.assert_allclose(reported, expected, rtol=1e-7)
     saved = SequenceModel.load(Store(spark, tmp_path).model("lstm_full_batch"))
     assert loss(np.array(saved.weights[0])) == pytest.approx(expected[-1][0])
 
@@ -110,7 +112,8 @@ def test_joint_network_learns_and_reloads(spark, raw, built, tmp_path):
     assert_learned(scored.toPandas(), least_auc=0.6)
 
     store = Store(spark, tmp_path)
-    again = networks.lstm_batch_scoring(spark, built, SequenceModel.load(store.model("lstm_mortality")))
+    saved = SequenceModel.load(store.model("lstm_mortality"))
+    again = networks.lstm_batch_scoring(spark, built, saved)
     assert_same_rows(again.join(scored, "icustay_id", "left_semi"), scored.select(again.columns))
     assert store.table("lstm_mortality_accuracy").read().count() == 3
 
@@ -121,7 +124,8 @@ def test_per_vital_networks_learn(spark, built, tmp_path):
 
 
 def test_ensemble_reads_the_networks_in_place_of_their_vitals(spark, built, tmp_path):
-    assert_learned(networks.lstm_forest_ensemble(spark, built, str(tmp_path)).toPandas(), least_auc=0.7)
+    scored = networks.lstm_forest_ensemble(spark, built, str(tmp_path))
+    assert_learned(scored.toPandas(), least_auc=0.7)
     medians = Store(spark, tmp_path).model("ensemble_forest").manifest()["preparation"]["medians"]
     assert len(medians) == 102 + 6
     assert [name for name in medians if name.startswith("heartrate")] == ["heartrate_risk"]
@@ -129,8 +133,8 @@ def test_ensemble_reads_the_networks_in_place_of_their_vitals(spark, built, tmp_
 
 def test_specimen_refit_reaches_the_optimum(spark, raw, tmp_path):
     keys = ["hadm_id", "charttime"]
-    matches, samples = (defined(name, raw).to_pandas() for name in ("gas_oxygen_match", "blood_gas_samples"))
-    samples = matches.merge(samples.drop(columns="po2"), on=keys).sort_values(keys)
+    matches = defined("gas_oxygen_match", raw).drop_columns("po2")
+    samples = matches.join(defined("blood_gas_samples", raw), keys).to_pandas().sort_values(keys)
     means = {name: term.mean for name, term in ARTERIAL_TERMS.items() if term.mean}
     inputs, known = samples[list(ARTERIAL_TERMS)].fillna(means), samples.specimen.notna()
     design = ((inputs - inputs[known].mean()) / inputs[known].std(ddof=0)).assign(one=1).to_numpy()

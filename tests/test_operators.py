@@ -30,7 +30,7 @@ def moments(count, seed):
 def test_asof_join(frame, width):
     rng = random.Random(0)
     left = [*moments(150, 1), (1, None), (1, at(9)), (1, at(9))]
-    right = [(*m, rng.choice([None, 1.0, 2.0]), rng.choice([None, None, 3.0])) for m in moments(90, 2)]
+    right = [(*m, rng.choice([None, 1, 2]), rng.choice([None, None, 3])) for m in moments(90, 2)]
     tolerances = {"a": timedelta(hours=2), "b": timedelta(hours=4)}
 
     def latest(key, time, position, tolerance):
@@ -76,6 +76,7 @@ def test_interval_join(frame, salts):
         (1, at(5), at(30)),
         (1, at(20), at(21)),
         (2, at(10), at(days=2_000_000)),
+        (2, at(days=-200_000), at(20)),
         (3, at(30), at(10)),
         (3, None, at(40)),
     ]
@@ -116,7 +117,8 @@ def test_sequence_number_puts_nulls_last_and_breaks_ties(frame):
 
 def test_cumulative_across_slices(frame):
     rng = random.Random(6)
-    rows = [(rng.choice(["a"] * 8 + ["b", None]), n, rng.randrange(9), rng.random()) for n in range(300)]
+    groups = ["a"] * 8 + ["b", None]
+    rows = [(rng.choice(groups), n, rng.randrange(9), rng.random()) for n in range(300)]
     running = ordering.cumulative(
         frame("g string, n int, x int, y double", rows), ["g"], [F.desc("n")], ["x"], ["y"]
     )
@@ -146,10 +148,11 @@ def test_head_and_tail_list_each_row_once(spark, rows, expected):
 
 def test_describe_matches_numpy(frame):
     rng = np.random.default_rng(7)
-    groups = {"ties": rng.integers(0, 9, 501) * 1.0, "far": 1e9 + rng.random(400), "even": [1, 2, 3, 10]}
+    groups = {"ties": rng.integers(0, 9, 501), "far": 1e9 + rng.random(400), "even": [1, 2, 3, 10]}
     rows = [(name, float(x)) for name, xs in groups.items() for x in xs]
     rows += [("ties", None), ("empty", None), ("one", 4.0), *[("same", 0.1)] * 3]
-    described = {r.g: r[1:] for r in statistics.describe(frame("g string, x double", rows), ["g"], "x").collect()}
+    summary = statistics.describe(frame("g string, x double", rows), ["g"], "x")
+    described = {row.g: row[1:] for row in summary.collect()}
     for name, xs in groups.items():
         spread = np.quantile(xs, [0, 0.25, 0.5, 0.75, 1])
         expected = (len(xs), int(name == "ties"), np.mean(xs), np.std(xs, ddof=1), *spread)

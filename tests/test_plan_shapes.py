@@ -1,18 +1,21 @@
 """Properties of the physical plans that the jobs' behaviour on a cluster rests on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical import coma, vitals
 from pulsegrid.clinical.study import Study, open_study
+from pulsegrid.evaluation.roc import roc_curve
 from pulsegrid.functions.clock import HOUR
 from pulsegrid.operators import ordering, temporal
 from pulsegrid.plans import tables
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store
-from tests.support import duckdb_over, values
+from tests.support import duckdb_over
+from tests.ward import at
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -36,7 +39,8 @@ def test_vitals_scan_is_pruned_and_filtered(spark, built, plan):
     study = open_study(spark, built)
     text = plan(vitals.hourly_vitals(study.records["chartevents"], study.stays), "formatted")
     assert "In(itemid" in text
-    assert "struct<icustay_id:bigint,itemid:bigint,charttime:timestamp_ntz,valuenum:double,error:int>" in text
+    read = "icustay_id:bigint,itemid:bigint,charttime:timestamp_ntz,valuenum:double,error:int"
+    assert f"struct<{read}>" in text
 
 
 def test_panel_reads_only_the_sources_of_its_measures(spark, raw):
@@ -63,21 +67,39 @@ def spans_of(rows):
         lambda rows: temporal.previous_within(rows, ["k"], "t", ["x"], HOUR, HOUR),
         lambda rows: ordering.sequence_number(rows, "n", ["k"], F.to_date("t"), ["t"]),
         lambda rows: ordering.cumulative(rows, ["k"], ["t"], sums=["x"]),
+        lambda rows: roc_curve(rows.withColumn("label", F.col("x") % 2), ["k"], "x"),
     ],
-    ids=["interval_join", "asof_join", "previous_within", "sequence_number", "cumulative"],
+    ids=["interval_join", "asof_join", "previous_within", "sequence_number", "cumulative", "roc"],
 )
 def test_a_single_key_is_spread_over_the_tasks(spark, operator):
     minutes = "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2203-01-01 00:00:00') AS t"
     rows = spark.range(100_000).selectExpr("id DIV 100000 AS k", minutes, "id AS x")
-    per_task = operator(rows).select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
-    sizes = [n for n, _ in values(per_task.groupBy("task").agg(F.count("*").alias("n"), F.max("row").alias("used")), "n", "used")]
+    placed = operator(rows).select("*", F.spark_partition_id().alias("task")).toArrow()
+    sizes = Counter(placed["task"].to_pylist()).values()
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_a_long_stay_is_split_where_its_assessments_meet_the_cohort(spark, ward, configure, plan):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    ward.stay()
+    for minute in range(2000):
+        ward.assessment(at(minutes=minute), eyes=4)
+    assessments = tables.gcs_assessments(spark, ward.save())
+    assert len(assessments.collect()) == 2000
+    assert "skew=true" in plan(assessments)
+
+
 def test_sorted_panel_is_in_order_across_its_files(spark, built, tmp_path):
     tables.panel_sorted_preview(spark, built, str(tmp_path))
     files = sorted(Store(spark, tmp_path).table("sorted_panel").read().inputFiles())
     with duckdb_over(built) as connection:
-        keys = connection.read_parquet(files).select("subject_id, hadm_id, icustay_id, hr").fetchall()
+        rows = connection.read_parquet(files)
+        keys = rows.select("subject_id, hadm_id, icustay_id, hr").fetchall()
     assert len(files) > 1
     assert keys == sorted(keys)

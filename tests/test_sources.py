@@ -2,6 +2,7 @@
 
 import gzip
 import math
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.plans import ingest
 from pulsegrid.sources import scratch
-from pulsegrid.sources.csv_files import write_csv
+from pulsegrid.sources.csv_files import read_csv, write_csv
 from pulsegrid.sources.csv_lines import check_chart_lines
 from pulsegrid.sources.database import Database
 from pulsegrid.sources.records import Records
@@ -57,6 +58,16 @@ def test_scratch_files_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
 
 
+def test_releasing_scratch_leaves_everything_else(spark, monkeypatch):
+    of_another_process = scratch.materialize(spark.range(3))
+    monkeypatch.setattr(scratch, "_OWN_FOLDER", "released")
+    own = Path(scratch.scratch_path(spark, "rows"))
+    spark.range(3).write.parquet(str(own))
+    scratch.release_scratch(spark)
+    assert not own.exists()
+    assert of_another_process.count() == 3
+
+
 def test_cluster_must_name_a_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
@@ -65,8 +76,8 @@ def test_cluster_must_name_a_checkpoint_folder():
 
 def test_csv_round_trip_keeps_every_value(spark, ward, tmp_path):
     # Awkward remarks, made up for the test.
-    texts = [None, "", " ", " a,b ", '"', '""', 'say "no"', "back\\", "\\N", "a\nb", "a\r\nb", "a\rb"]
-    texts += ["#1", "null", "\t", "安静 \U0001f321", "x" * 20_000]
+    texts = [None, "", " ", " a,b ", '"', '""', 'say "no"', "back\\", "\\N"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "#1", "null", "\t", "安静 \U0001f321", "x" * 20_000]
     numbers = [None, math.nan, math.inf, -0.1, 1e-300, 0.0, -0.0]
     for n, text in enumerate(texts):
         ward.chart(211, at(1, microseconds=n), numbers[n % len(numbers)], value=text, valueuom=text)
@@ -81,9 +92,9 @@ def test_csv_round_trip_keeps_every_value(spark, ward, tmp_path):
     assert census["valuenum"] == (34, 6, 5, None)
 
 
-def load_patients(spark, folder, text):
+def load_patients(spark, folder, text, **options):
     (folder / "PATIENTS.csv.gz").write_bytes(gzip.compress(text.encode()))
-    ingest.load_csv_tables(spark, str(folder), str(folder / "loaded"), ["patients"])
+    ingest.load_csv_tables(spark, str(folder), str(folder / "loaded"), ["patients"], **options)
     return Records(spark, folder / "loaded")["patients"]
 
 
@@ -91,8 +102,10 @@ def load_patients(spark, folder, text):
 HEADER = "ROW_ID,GENDER,SUBJECT_ID,DOB,DOD,EXPIRE_FLAG\r\n"
 
 
-def test_csv_columns_are_matched_by_name(spark, tmp_path):
-    patients = load_patients(spark, tmp_path, HEADER + "9,F,7,2203-03-13 02:00:00,,0\r\n")
+@pytest.mark.parametrize("one_line_records", [False, True])
+def test_csv_columns_are_matched_by_name(spark, tmp_path, one_line_records):
+    text = HEADER + "9,F,7,2203-03-13 02:00:00,,0\r\n"
+    patients = load_patients(spark, tmp_path, text, one_line_records=one_line_records)
     assert tuple(patients.first()) == (7, "F", at(1), None, 0)
 
 
@@ -108,6 +121,18 @@ def test_csv_with_a_broken_record_stores_nothing(spark, tmp_path, record):
     assert "patients" not in Records(spark, tmp_path / "loaded")
 
 
+def test_csv_numbers_in_other_spellings(spark, tmp_path):
+    def read_lengths(*texts):
+        records = "".join(f"1,1,1,,,,{text}\n" for text in texts)
+        file = tmp_path / f"{len(texts)}.csv"
+        file.write_text(f"icustay_id,subject_id,hadm_id,dbsource,intime,outtime,los\n{records}")
+        return values(read_csv(spark, str(file), "icustays"), "los")
+
+    assert str(read_lengths("nan", "NaN", "-inf", "1e3", "")) == "[nan, nan, -inf, 1000.0, None]"
+    with pytest.raises(Exception, match="los is not a number: long"):
+        read_lengths("long")
+
+
 def chart_line(row_id="1", time="2203-03-13 02:00:00", stored="", text="", number="", error=""):
     return f"{row_id},1,1,1,211,{time},{stored},{text},{number},,{error}"
 
@@ -121,7 +146,7 @@ def test_delivered_lines_are_rejected_for_the_first_reason(spark, ward):
             chart_line(row_id="-9223372036854775808", text='"' + 'x""' * 20_000 + '"'),
         ],
         "blank": [None, ""],
-        "shape": [" ", "1,2", chart_line() + ",", *(chart_line(text=t) for t in ('"a', 'a"b', '"a"b'))],
+        "shape": [" ", "1,2", *(chart_line(text=t) for t in (",", '"a', 'a"b', '"a"b'))],
         "no_id": [chart_line(row_id=""), chart_line(row_id='""', number="x")],
         "type": [
             *(chart_line(row_id=x) for x in (" 1", "+1", "1.0", "١", "9223372036854775808")),

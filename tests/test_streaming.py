@@ -36,6 +36,10 @@ def awkward(spark, tmp_path_factory):
     return ward
 
 
+def stream_stops():
+    return pytest.raises(StreamingQueryException, match="Stopped")
+
+
 def deliver(feed, table, rows):
     folder = feed / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
@@ -57,7 +61,7 @@ def test_shuffled_deliveries_with_a_stop_between(spark, awkward, tmp_path, job,
 
     deliver_part(slice(None, -600))
     deliver_part(slice(-600, -40))
-    with stop_before_publishing(table, after=1), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_before_publishing(table, after=1), stream_stops():
         run()
     deliver_part(slice(-40, None))
     assert_same_rows(run(), defined(definition, awkward.folder))
@@ -95,7 +99,7 @@ def test_lines_are_loaded_once_despite_a_stop_and_old_files(spark, raw, tmp_path
 
     deliver(feed, "chart_csv_lines", lines[0::3])
     deliver(feed, "chart_csv_lines", lines[1::3])
-    with stop_before_publishing("live_load_report", after=1), pytest.raises(StreamingQueryException):
+    with stop_before_publishing("live_load_report", after=1), stream_stops():
         run()
     os.utime(deliver(feed, "chart_csv_lines", lines[2::3]), (1, 1))
     assert_same_rows(run(), defined("load_report", raw))

@@ -43,8 +43,8 @@ class Ward:
         self.rows: dict[str, list[dict]] = {table: [] for table in SCHEMAS}
         self._row_ids = itertools.count(1)
 
-    def stay(self, stay=1, start=0, hours=30, patient=None, admission=None, monitored=True, **facts):
-        """An adult's stay, monitored by two heart-rate rows that are struck out and feed nothing."""
+    def stay(self, stay=1, start=0, hours=30, patient=None, admission=None, monitored=True, **more):
+        """An adult's stay, bounded by two heart-rate rows that are struck out and feed nothing."""
         known = {
             "icustay_id": stay,
             "subject_id": patient or admission or stay,
@@ -54,7 +54,7 @@ class Ward:
             "intime": at(start),
             "outtime": at(start + hours),
             "hospital_expire_flag": 0,
-            **facts,
+            **more,
         }
         for table in ("patients", "admissions", "icustays"):
             key = next(iter(SCHEMAS[table]))
@@ -92,9 +92,8 @@ class Ward:
 
     def _add(self, table, item, time, stay, admission, **more):
         ids = {"row_id": next(self._row_ids), "subject_id": 1, "hadm_id": admission}
-        self.rows[table].append(
-            {**ids, "icustay_id": stay, "itemid": item, "charttime": time, "storetime": time, **more}
-        )
+        times = {"charttime": time, "storetime": time}
+        self.rows[table].append({**ids, "icustay_id": stay, "itemid": item, **times, **more})
 
     def save(self) -> str:
         self.folder.mkdir(exist_ok=True)
@@ -137,8 +136,8 @@ def fill_with_awkward_records(ward: Ward, seed: int = 0) -> None:
             if rng.random() < 0.4:
                 specimen = rng.choice(["ART", "ART", "VEN", "art", None])
                 ward.sample(time, rng.choice(numbers), specimen, admission)
-            item = rng.choice([40055, 227488, 227489, 1])
-            ward.output(item, rng.choice([time] * 9 + [None]), rng.choice(numbers), stay, iserror=flag)
+            item, when = rng.choice([40055, 227488, 227489, 1]), rng.choice([time] * 9 + [None])
+            ward.output(item, when, rng.choice(numbers), stay, iserror=flag)
     for table in ("chartevents", "labevents", "outputevents"):
         ward.rows[table] += rng.sample(ward.rows[table], 100)
         rng.shuffle(ward.rows[table])
