@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsegrid.models.networks import SequenceModel
 from pulsegrid.plans import (
     analyst,
     baselines,
@@ -28,7 +29,7 @@ from pulsegrid.sources.database import Database
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.schemas import SCHEMAS
 from pulsegrid.sources.scratch import release_scratch
-from pulsegrid.sources.store import Store
+from pulsegrid.sources.store import Store, Versions
 from pulsegrid.streaming import aggregates, deliveries, lookback, risk
 
 _JOB_MODULES = (
@@ -87,6 +88,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.annotation == "bool":
         command.add_argument(flag, action="store_true")
+    elif parameter.name == "model":
+        command.add_argument(flag, help="a saved network, such as <output>/models/lstm_mortality")
     elif parameter.annotation in _OPTION_TYPES and parameter.name != "output_dir":
         command.add_argument(
             flag,
@@ -107,6 +110,8 @@ def _run(spark: SparkSession, name: str, options: dict) -> DataFrame:
     for table in SCHEMAS:
         if table in records:
             records.check(table)
+    if options.get("model"):
+        options["model"] = SequenceModel.load(Versions(spark, options["model"]))
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, **options)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pulsegrid.clinical.features import (
     horizon_features,
     summaries,
 )
-from pulsegrid.clinical.hours import CLOCK_HOUR, hourly_grid, within_hours
+from pulsegrid.clinical.hours import CLOCK_HOUR, STAY_KEYS, hourly_grid, within_hours
 from pulsegrid.clinical.panel import ALL_MEASURES, columns_needed, join_panel
 from pulsegrid.functions.readings import rules_for
 from pulsegrid.operators.reshape import union_all
@@ -32,6 +32,13 @@ from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
 
+# Picks stays by the columns that the cohort and the feature tables share, as ``decedents`` does.
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def everyone(stays: DataFrame) -> DataFrame:
+    return stays
+
 
 def feature_table(horizon: int) -> str:
     return f"stay_features_{horizon}h"
@@ -82,20 +89,29 @@ class Study:
         self, measures: Sequence[str] = ALL_MEASURES, hours: range | None = None
     ) -> DataFrame:
         """The hourly panel, or only some of its measures and hours."""
-        grid, needed = hourly_grid(self.stays, hours, [CLOCK_HOUR]), columns_needed(measures)
+        return self._panel_of(self.stays, measures, hours)
+
+    def features(
+        self,
+        horizons: Sequence[int] = HORIZONS,
+        measures: Sequence[str] = ALL_MEASURES,
+        among: Selection = everyone,
+    ) -> DataFrame:
+        """One row per ``horizon`` and included stay. Stays that ``among`` drops cost no join."""
+        stays = among(self.stays)
+        panel = self._panel_of(stays, measures, first_hours(max(horizons)))
+        return horizon_features(panel, stays, horizons, measures)
+
+    def _panel_of(
+        self, stays: DataFrame, measures: Sequence[str], hours: range | None
+    ) -> DataFrame:
+        grid, needed = hourly_grid(stays, hours, [CLOCK_HOUR]), columns_needed(measures)
         # Declaring a source takes hundreds of calls into the JVM, and those can overlap.
         sources = map_concurrently(
             grid.sparkSession, lambda source: self._source(source, needed[source], hours), needed
         )
         return join_panel(grid, dict(zip(needed, sources, strict=True)), measures)
 
-    def features(
-        self, horizons: Sequence[int] = HORIZONS, measures: Sequence[str] = ALL_MEASURES
-    ) -> DataFrame:
-        """One row per ``horizon`` and included stay."""
-        panel = self.panel(measures, first_hours(max(horizons)))
-        return horizon_features(panel, self.stays, horizons, measures)
-
     def _source(self, source: str, columns: Sequence[str], hours: range | None) -> DataFrame:
         raw = self.records
         if source == "vitals":
@@ -130,22 +146,27 @@ class BuiltStudy(Study):
     def arterial_gas(self, hours: range | None = None) -> DataFrame:
         return within_hours(self._store.table("arterial_blood_gas").read(), hours)
 
-    def panel(
-        self, measures: Sequence[str] = ALL_MEASURES, hours: range | None = None
-    ) -> DataFrame:
-        panel = within_hours(self._store.table("hourly_panel").read(), hours)
-        return panel.drop(*set(ALL_MEASURES).difference(measures))
-
     def features(
-        self, horizons: Sequence[int] = HORIZONS, measures: Sequence[str] = ALL_MEASURES
+        self,
+        horizons: Sequence[int] = HORIZONS,
+        measures: Sequence[str] = ALL_MEASURES,
+        among: Selection = everyone,
     ) -> DataFrame:
         if not set(horizons) <= set(HORIZONS):
-            return super().features(horizons, measures)
+            return super().features(horizons, measures, among)
         stored = union_all(
             self._store.table(feature_table(horizon)).read().withColumn("horizon", F.lit(horizon))
             for horizon in horizons
         )
-        return stored.selectExpr("horizon", *STAY_COLUMNS, *summaries(measures))
+        return among(stored).selectExpr("horizon", *STAY_COLUMNS, *summaries(measures))
+
+    def _panel_of(
+        self, stays: DataFrame, measures: Sequence[str], hours: range | None
+    ) -> DataFrame:
+        panel = within_hours(self._store.table("hourly_panel").read(), hours)
+        if stays is not self.stays:
+            panel = panel.join(stays, "icustay_id", "left_semi")
+        return panel.select(*STAY_KEYS, "hr", *measures)
 
 
 def open_study(spark: SparkSession, data_dir: str) -> Study:

@@ -142,15 +142,20 @@ def feature_matrix(
     return features.select("icustay_id", "split", label, fitted.vector().alias("features"))
 
 
+def sequence_panel(study: Study) -> DataFrame:
+    """The part of the hourly panel that sequences are made of."""
+    return study.panel(SEQUENCE_VITALS, SEQUENCE_HOURS)
+
+
 def split_sequences(
-    study: Study, stays: DataFrame, split: Column, fills: dict[str, float] | None = None
+    panel: DataFrame, stays: DataFrame, split: Column, fills: dict[str, float] | None = None
 ) -> tuple[DataFrame, dict[str, float]]:
     """The sequences of ``stays`` with their split and outcome, and the fill values used.
 
     Unless ``fills`` are given, they are the training stays' medians, or 0 where those have none.
     """
     described = stays.select("icustay_id", split, "hospital_expire_flag")
-    hourly = study.panel(SEQUENCE_VITALS, SEQUENCE_HOURS).join(described, "icustay_id")
+    hourly = panel.select("icustay_id", "hr", *SEQUENCE_VITALS).join(described, "icustay_id")
     if fills is None:
         hourly = materialize(hourly)
         medians = preparation.learn_medians(hourly.where(IS_TRAIN), SEQUENCE_VITALS)[()]
@@ -161,7 +166,7 @@ def split_sequences(
 def vital_sequences(spark: SparkSession, data_dir: str, test_from: str = TEST_FROM) -> DataFrame:
     """One matrix of 7 hours by 6 vitals per included stay."""
     study = open_study(spark, data_dir)
-    return split_sequences(study, study.stays, by_calendar(test_from))[0]
+    return split_sequences(sequence_panel(study), study.stays, by_calendar(test_from))[0]
 
 
 def vital_hour_pivot(spark: SparkSession, data_dir: str, test_from: str = TEST_FROM) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.cohort import labelled
-from pulsegrid.clinical.features import NUMERIC_INPUTS, summaries
+from pulsegrid.clinical.features import NUMERIC_INPUTS, horizon_features, summaries
 from pulsegrid.clinical.panel import ALL_MEASURES
 from pulsegrid.clinical.sequences import SEQUENCE_HOURS, SEQUENCE_VITALS
 from pulsegrid.clinical.study import Study, open_study
@@ -16,7 +16,14 @@ from pulsegrid.evaluation.metrics import accuracy
 from pulsegrid.models import networks
 from pulsegrid.models.search import Search, tune
 from pulsegrid.models.trees import Settings
-from pulsegrid.plans.datasets import IS_TRAIN, MODEL_INPUTS, by_calendar, split_sequences, three_way
+from pulsegrid.plans.datasets import (
+    IS_TRAIN,
+    MODEL_INPUTS,
+    by_calendar,
+    sequence_panel,
+    split_sequences,
+    three_way,
+)
 from pulsegrid.sources.scratch import lookup_frame, materialize
 from pulsegrid.sources.store import Store
 
@@ -26,9 +33,11 @@ ENSEMBLE_SETTINGS = Settings(
 _STAY = ("icustay_id", "split", "label")
 
 
-def _train(study: Study, per_signal: bool, epochs: int) -> tuple[networks.SequenceModel, DataFrame]:
+def _train(
+    panel: DataFrame, stays: DataFrame, per_signal: bool, epochs: int
+) -> tuple[networks.SequenceModel, DataFrame]:
     """Networks trained on 60% of the labelled stays, and the sequences of all labelled stays."""
-    sequences, fills = split_sequences(study, labelled(study.stays), three_way())
+    sequences, fills = split_sequences(panel, labelled(stays), three_way())
     sequences = materialize(labelled(sequences))
     train = sequences.where(IS_TRAIN)
     start = networks.random_start(train, fills, per_signal)
@@ -38,7 +47,7 @@ def _train(study: Study, per_signal: bool, epochs: int) -> tuple[networks.Sequen
 def _train_and_test(
     study: Study, store: Store, name: str, per_signal: bool, epochs: int
 ) -> DataFrame:
-    model, sequences = _train(study, per_signal, epochs)
+    model, sequences = _train(sequence_panel(study), study.stays, per_signal, epochs)
     model.save(store.model(name))
     scored = materialize(networks.predict_sequences(sequences, model, _STAY))
     groups = ["vital", "split"] if per_signal else ["split"]
@@ -51,7 +60,7 @@ def lstm_mortality(
 ) -> DataFrame:
     """Train, save and test one network over seven hours of six vitals."""
     study, store = open_study(spark, data_dir), Store(spark, output_dir)
-    return _train_and_test(study, store, "lstm_mortality", False, epochs)
+    return _train_and_test(study, store, "lstm_mortality", per_signal=False, epochs=epochs)
 
 
 def lstm_per_vital(
@@ -59,7 +68,7 @@ def lstm_per_vital(
 ) -> DataFrame:
     """Train, save and test one network per vital, all six in the same passes over the data."""
     study, store = open_study(spark, data_dir), Store(spark, output_dir)
-    return _train_and_test(study, store, "lstm_per_vital", True, epochs)
+    return _train_and_test(study, store, "lstm_per_vital", per_signal=True, epochs=epochs)
 
 
 def lstm_forest_ensemble(
@@ -71,13 +80,15 @@ def lstm_forest_ensemble(
 ) -> DataFrame:
     """Predict death with a forest in which the per-vital networks stand in for those vitals."""
     study, store = open_study(spark, data_dir), Store(spark, output_dir)
-    model, sequences = _train(study, True, epochs)
+    panel = materialize(study.panel(hours=SEQUENCE_HOURS))
+    model, sequences = _train(panel, study.stays, per_signal=True, epochs=epochs)
     risks = {f"{vital}_risk": F.col("probabilities")[i] for i, vital in enumerate(SEQUENCE_VITALS)}
     scored = networks.score_sequences(sequences, model, _STAY).withColumns(risks)
 
     horizon = SEQUENCE_HOURS[-1]
     others = [measure for measure in ALL_MEASURES if measure not in SEQUENCE_VITALS]
-    examples = materialize(study.features([horizon], others).join(scored, "icustay_id"))
+    features = horizon_features(panel, study.stays, [horizon], others)
+    examples = materialize(features.join(scored, "icustay_id"))
     numeric = [name for name in NUMERIC_INPUTS if name not in summaries(SEQUENCE_VITALS)]
     search = Search(replace(MODEL_INPUTS, numeric=(*numeric, *risks)), 2, (settings,), "roc_auc")
     forest = tune(examples.where(IS_TRAIN), search, [horizon])[horizon].forest
@@ -86,9 +97,12 @@ def lstm_forest_ensemble(
     return forest.score(examples, _STAY)
 
 
-def _given_or_sine(study: Study, model: networks.SequenceModel | None) -> tuple:
-    """All included stays' sequences, filled as ``model`` expects, and the model to apply."""
-    sequences, fills = split_sequences(study, study.stays, by_calendar(), model and model.fills)
+def sequences_for(
+    study: Study, model: networks.SequenceModel | None
+) -> tuple[DataFrame, networks.SequenceModel]:
+    """All included stays' sequences, filled as ``model`` expects, and that or the sine network."""
+    fills = model.fills if model else None
+    sequences, fills = split_sequences(sequence_panel(study), study.stays, by_calendar(), fills)
     return sequences, model or networks.sine_start(fills)
 
 
@@ -96,7 +110,7 @@ def lstm_batch_scoring(
     spark: SparkSession, data_dir: str, model: networks.SequenceModel | None = None
 ) -> DataFrame:
     """Score every included stay with a given network, by default the untrained sine network."""
-    sequences, model = _given_or_sine(open_study(spark, data_dir), model)
+    sequences, model = sequences_for(open_study(spark, data_dir), model)
     return networks.predict_sequences(sequences, model, ["icustay_id"])
 
 
@@ -104,7 +118,7 @@ def sequence_accuracy_by_split(
     spark: SparkSession, data_dir: str, model: networks.SequenceModel | None = None
 ) -> DataFrame:
     """A given network's accuracy on the stays before and within the test period."""
-    sequences, model = _given_or_sine(open_study(spark, data_dir), model)
+    sequences, model = sequences_for(open_study(spark, data_dir), model)
     scored = networks.predict_sequences(labelled(sequences), model, _STAY)
     return accuracy(scored, ["split"]).withColumnRenamed("n", "n_stays")
 
@@ -117,7 +131,7 @@ def lstm_training_steps(
     epochs: int = 10,
 ) -> DataFrame:
     """Train a given network repeatably, one update per epoch; save it and report every loss."""
-    sequences, start = _given_or_sine(open_study(spark, data_dir), model)
+    sequences, start = sequences_for(open_study(spark, data_dir), model)
     trained, history = networks.train_full_batch(labelled(sequences), start, epochs)
     trained.save(Store(spark, output_dir).model("lstm_full_batch"))
     rows = [(epoch, loss.get("train"), loss.get("test")) for epoch, loss in enumerate(history)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.cohort import EXCLUSIONS, decedents, included, labelled
@@ -149,7 +149,7 @@ def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("subject_id").alias("n_patients"),
         )
     )
-    all_stays = F.max("n_stays").over(Window.partitionBy())
+    all_stays = stays.agg(F.count("*")).scalar()
     return counts.withColumn("share", F.try_divide("n_stays", all_stays))
 
 

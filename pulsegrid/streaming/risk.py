@@ -11,8 +11,8 @@ from pulsegrid.clinical.sequences import SEQUENCE_HOURS, SEQUENCE_VITALS, build_
 from pulsegrid.clinical.study import open_study
 from pulsegrid.clinical.vitals import usable_chart_rows
 from pulsegrid.functions.readings import pivot, rules_for
-from pulsegrid.models.networks import SequenceModel, predict_sequences, sine_start
-from pulsegrid.plans.datasets import by_calendar, split_sequences
+from pulsegrid.models.networks import SequenceModel, predict_sequences
+from pulsegrid.plans.networks import sequences_for
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
@@ -47,7 +47,7 @@ def stream_risk_scores(
     scores, hours = store.table("live_risk_scores"), store.table("live_early_vitals")
     saved = store.model("live_risk")
     if not saved.exists():
-        (model or sine_start(split_sequences(study, study.stays, by_calendar())[1])).save(saved)
+        (model or sequences_for(study, None)[1]).save(saved)
     network = SequenceModel.load(saved)
     if model not in (None, network):
         raise ValueError(f"{store.location} holds the scores of another network")
