@@ -97,7 +97,7 @@ def lstm_forest_ensemble(
     return forest.score(examples, _STAY)
 
 
-def sequences_for(
+def _sequences_for(
     study: Study, model: networks.SequenceModel | None
 ) -> tuple[DataFrame, networks.SequenceModel]:
     """All included stays' sequences, filled as ``model`` expects, and that or the sine network."""
@@ -110,7 +110,7 @@ def lstm_batch_scoring(
     spark: SparkSession, data_dir: str, model: networks.SequenceModel | None = None
 ) -> DataFrame:
     """Score every included stay with a given network, by default the untrained sine network."""
-    sequences, model = sequences_for(open_study(spark, data_dir), model)
+    sequences, model = _sequences_for(open_study(spark, data_dir), model)
     return networks.predict_sequences(sequences, model, ["icustay_id"])
 
 
@@ -118,7 +118,7 @@ def sequence_accuracy_by_split(
     spark: SparkSession, data_dir: str, model: networks.SequenceModel | None = None
 ) -> DataFrame:
     """A given network's accuracy on the stays before and within the test period."""
-    sequences, model = sequences_for(open_study(spark, data_dir), model)
+    sequences, model = _sequences_for(open_study(spark, data_dir), model)
     scored = networks.predict_sequences(labelled(sequences), model, _STAY)
     return accuracy(scored, ["split"]).withColumnRenamed("n", "n_stays")
 
@@ -131,7 +131,7 @@ def lstm_training_steps(
     epochs: int = 10,
 ) -> DataFrame:
     """Train a given network repeatably, one update per epoch; save it and report every loss."""
-    sequences, start = sequences_for(open_study(spark, data_dir), model)
+    sequences, start = _sequences_for(open_study(spark, data_dir), model)
     trained, history = networks.train_full_batch(labelled(sequences), start, epochs)
     trained.save(Store(spark, output_dir).model("lstm_full_batch"))
     rows = [(epoch, loss.get("train"), loss.get("test")) for epoch, loss in enumerate(history)]

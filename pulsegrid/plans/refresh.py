@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.cohort import build_cohort, included, observed_bounds
-from pulsegrid.clinical.concepts import VITALS
-from pulsegrid.clinical.vitals import hourly_vitals
+from pulsegrid.clinical.hours import to_stay_hours
+from pulsegrid.clinical.vitals import hourly_vitals, vitals_by_clock_hour
 from pulsegrid.functions.clock import HOUR
-from pulsegrid.functions.readings import codes_of, has_code
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
@@ -24,6 +23,15 @@ def store_cohort_and_vitals(store: Store, records: Records, chartevents: DataFra
     store.table("hourly_vitals").replace(hourly_vitals(chartevents, included(cohort)))
 
 
+def vitals_of(chartevents: DataFrame, touched: DataFrame) -> DataFrame:
+    """The vitals per clock hour of some stays.
+
+    If those are few enough to broadcast, Spark moves the join down to the scan. Otherwise it joins
+    the hourly means, in which no stay is large.
+    """
+    return vitals_by_clock_hour(chartevents).join(touched, "icustay_id", "left_semi")
+
+
 def refresh_stays(store: Store, records: Records, touched: DataFrame) -> None:
     """Redo the stays in ``touched`` from all their chart rows, in both stored tables.
 
@@ -32,12 +40,7 @@ def refresh_stays(store: Store, records: Records, touched: DataFrame) -> None:
     times and need no chart rows. Both steps replace by key, so a stopped refresh can be repeated.
     """
     cohort_table, vitals_table = store.table("icu_cohort"), store.table("hourly_vitals")
-    chart = materialize(
-        records["chartevents"]
-        .where(has_code(codes_of(VITALS)))
-        .select("icustay_id", "itemid", "charttime", "valuenum", "error")
-        .join(touched, "icustay_id", "left_semi")
-    )
+    chart = records["chartevents"]
     touched_stays = records["icustays"].join(touched, "icustay_id", "left_semi")
     patients = touched_stays.select("subject_id").distinct()
 
@@ -53,7 +56,8 @@ def refresh_stays(store: Store, records: Records, touched: DataFrame) -> None:
         )
     )
     cohort_table.upsert(revised, ["icustay_id"], clear=touched)
-    vitals_table.upsert(hourly_vitals(chart, included(revised)), ["icustay_id"], clear=touched)
+    hours = to_stay_hours(vitals_of(chart, touched), included(revised))
+    vitals_table.upsert(hours, ["icustay_id"], clear=touched)
 
 
 def late_rows_refresh(

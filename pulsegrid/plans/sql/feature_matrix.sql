@@ -9,6 +9,6 @@ WITH cells AS (
     SELECT icustay_id, feature, feature_value, 0, 4 FROM median_imputation
 )
 SELECT icustay_id, split, hospital_expire_flag AS label,
-       list(x ORDER BY part, feature, category_no) AS features
-FROM cells JOIN included_stays USING (icustay_id)
+       ifnull(list(x ORDER BY part, feature, category_no) FILTER (x IS NOT NULL), []) AS features
+FROM included_stays LEFT JOIN cells USING (icustay_id)
 GROUP BY ALL

@@ -103,6 +103,10 @@ class StoredTable(Versions):
         self._write(rows, rows.schema, earlier=[], keys=[], stamp=stamp)
         return self.read()
 
+    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows; the first caller builds and stores them."""
+        return self.read() if self.exists() else self.replace(build())
+
     def append(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Add ``rows`` without touching the stored ones."""
         self.compact()

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.clinical.cohort import observed_bounds
 from pulsegrid.clinical.hours import to_stay_hours
-from pulsegrid.clinical.study import open_study
 from pulsegrid.clinical.urine import totals_by_clock_hour, urine_entries
 from pulsegrid.clinical.vitals import hourly_vitals
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store
-from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain_upserts
+from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain_upserts, fixed_stays
 
 
 def stream_monitoring_bounds(
@@ -37,9 +36,9 @@ def stream_hourly_vitals(
 ) -> DataFrame:
     """Keep the hourly vital-sign means current; a late row revises its hour."""
     chart = Records(spark, feed_dir or data_dir).stream("chartevents", bytes_per_batch)
-    means = hourly_vitals(chart, open_study(spark, data_dir).stays)
-    table = Store(spark, output_dir).table("live_hourly_vitals")
-    return drain_upserts(means, table, ["icustay_id", "hr"])
+    store = Store(spark, output_dir)
+    means = hourly_vitals(chart, fixed_stays(store, data_dir))
+    return drain_upserts(means, store.table("live_hourly_vitals"), ["icustay_id", "hr"])
 
 
 def stream_urine_once(
@@ -52,6 +51,6 @@ def stream_urine_once(
     """Keep hourly urine totals current, counting an entry once however often it is sent."""
     feed = Records(spark, feed_dir or data_dir).stream("outputevents", bytes_per_batch)
     entries = urine_entries(feed).dropDuplicates(["row_id"])
-    totals = to_stay_hours(totals_by_clock_hour(entries), open_study(spark, data_dir).stays)
-    table = Store(spark, output_dir).table("live_urine_output")
-    return drain_upserts(totals, table, ["icustay_id", "hr"])
+    store = Store(spark, output_dir)
+    totals = to_stay_hours(totals_by_clock_hour(entries), fixed_stays(store, data_dir))
+    return drain_upserts(totals, store.table("live_urine_output"), ["icustay_id", "hr"])

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from pulsegrid.clinical import blood_gas, coma, concepts
 from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours
-from pulsegrid.clinical.study import open_study
 from pulsegrid.functions.clock import HOUR
 from pulsegrid.functions.readings import rules_for
 from pulsegrid.operators.temporal import expand_range
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store, StoredTable
-from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain
+from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain, fixed_stays
 
 
 def _reviser(
@@ -69,8 +68,8 @@ def stream_hourly_gcs(
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the hourly coma score current while components arrive separately and out of order."""
-    store, stays = Store(spark, output_dir), open_study(spark, data_dir).stays
-    hourly = store.table("live_hourly_gcs")
+    store = Store(spark, output_dir)
+    stays, hourly = fixed_stays(store, data_dir), store.table("live_hourly_gcs")
 
     def revise(components: DataFrame) -> None:
         assessments = coma.score_assessments(components, keep=["affected"]).where("affected")

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsegrid.clinical.blood_gas import charted_oxygen, gas_samples, hourly_arterial
 from pulsegrid.clinical.concepts import VITALS
 from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, hourly_grid
 from pulsegrid.clinical.panel import join_panel
 from pulsegrid.clinical.sequences import SEQUENCE_HOURS, SEQUENCE_VITALS, build_sequences
-from pulsegrid.clinical.study import open_study
 from pulsegrid.clinical.vitals import usable_chart_rows
 from pulsegrid.functions.readings import pivot, rules_for
-from pulsegrid.models.networks import SequenceModel, predict_sequences
-from pulsegrid.plans.networks import sequences_for
+from pulsegrid.models.networks import SequenceModel, predict_sequences, sine_start
+from pulsegrid.plans.datasets import by_calendar, split_sequences
 from pulsegrid.sources.records import Records
-from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
-from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain
+from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain, fixed_stays
 
 
 def _early_vitals(chart: DataFrame, stays: DataFrame) -> DataFrame:
@@ -30,6 +29,12 @@ def _early_vitals(chart: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
+def _saturations(records: Records, stays: DataFrame) -> DataFrame:
+    """The arterial saturations of the sequence's hours, which go before the bedside ones."""
+    samples, oxygen = gas_samples(records["labevents"]), charted_oxygen(records["chartevents"])
+    return hourly_arterial(samples, oxygen, stays, SEQUENCE_HOURS).select("hadm_id", "hr", "so2")
+
+
 def stream_risk_scores(
     spark: SparkSession,
     data_dir: str,
@@ -40,29 +45,38 @@ def stream_risk_scores(
 ) -> DataFrame:
     """Keep every included stay's risk current, scoring a stay again when its sequence changes.
 
-    Every stay starts with the score of a sequence without bedside readings. The network, by default
-    the untrained sine network, is saved by the first run and used by all that continue it.
+    Every stay starts with the score of a sequence without bedside readings. The cohort, the blood
+    gases and the network, by default the untrained sine network, are fixed by the first run.
     """
-    study, store = open_study(spark, data_dir), Store(spark, output_dir)
+    records, store = Records(spark, data_dir), Store(spark, output_dir)
     scores, hours = store.table("live_risk_scores"), store.table("live_early_vitals")
+    all_stays = fixed_stays(store, data_dir)
+    gas = store.table("live_saturations").read_or_build(lambda: _saturations(records, all_stays))
+
+    def panel(stays: DataFrame, vitals: DataFrame) -> DataFrame:
+        grid = hourly_grid(stays, SEQUENCE_HOURS)
+        return join_panel(grid, {"vitals": vitals, "gas": gas}, SEQUENCE_VITALS)
+
+    def untrained() -> SequenceModel:
+        known = panel(all_stays, _early_vitals(records["chartevents"], all_stays))
+        return sine_start(split_sequences(known, all_stays, by_calendar())[1])
+
     saved = store.model("live_risk")
     if not saved.exists():
-        (model or sequences_for(study, None)[1]).save(saved)
+        (model or untrained()).save(saved)
     network = SequenceModel.load(saved)
     if model not in (None, network):
         raise ValueError(f"{store.location} holds the scores of another network")
-    gas = materialize(study.arterial_gas(SEQUENCE_HOURS))
 
     def score(stays: DataFrame, vitals: DataFrame) -> DataFrame:
-        grid = hourly_grid(stays, SEQUENCE_HOURS)
-        panel = join_panel(grid, {"vitals": vitals, "gas": gas}, SEQUENCE_VITALS)
-        return predict_sequences(build_sequences(panel, network.fills), network, ["icustay_id"])
+        sequences = build_sequences(panel(stays, vitals), network.fills)
+        return predict_sequences(sequences, network, ["icustay_id"])
 
     def rescore(changed: DataFrame, _: int) -> None:
         changed.persist()
         try:
             hours.upsert(changed, ["icustay_id", "hr"])
-            stays = study.stays.join(changed, "icustay_id", "left_semi")
+            stays = all_stays.join(changed, "icustay_id", "left_semi")
             vitals = hours.read().join(changed, "icustay_id", "left_semi")
             scores.upsert(score(stays, vitals), ["icustay_id"])
         finally:
@@ -70,6 +84,6 @@ def stream_risk_scores(
 
     chart = Records(spark, feed_dir or data_dir).stream("chartevents", bytes_per_batch)
     if not scores.exists():
-        nothing = _early_vitals(spark.createDataFrame([], chart.schema).limit(0), study.stays)
-        scores.replace(score(study.stays, nothing))
-    return drain(_early_vitals(chart, study.stays), scores, rescore)
+        nothing = _early_vitals(spark.createDataFrame([], chart.schema).limit(0), all_stays)
+        scores.replace(score(all_stays, nothing))
+    return drain(_early_vitals(chart, all_stays), scores, rescore)

@@ -12,7 +12,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsegrid.sources.store import StoredTable
+from pulsegrid.clinical.cohort import included
+from pulsegrid.clinical.hours import STAY_KEYS
+from pulsegrid.clinical.study import open_study
+from pulsegrid.sources.store import Store, StoredTable
 
 BYTES_PER_BATCH = 64 << 30
 
@@ -24,6 +27,19 @@ _STATE_SETTINGS = {
 }
 
 
+def fixed_stays(store: Store, data_dir: str) -> DataFrame:
+    """The included stays as the first run found them.
+
+    Stored hours count from these stays' starts, so later runs must not see a revised cohort.
+    """
+
+    def select_stays() -> DataFrame:
+        stays = included(open_study(store.spark, data_dir).cohort)
+        return stays.select(*STAY_KEYS, "intime", "outtime", "hospital_expire_flag")
+
+    return store.table("live_stays").read_or_build(select_stays)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open while a query starts and takes its copy."""

@@ -11,7 +11,7 @@ from pulsegrid.clinical.study import Study, open_study
 from pulsegrid.evaluation.roc import roc_curve
 from pulsegrid.functions.clock import HOUR
 from pulsegrid.operators import ordering, temporal
-from pulsegrid.plans import tables
+from pulsegrid.plans import refresh, tables
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store
 from tests.support import duckdb_over
@@ -55,6 +55,14 @@ def test_hourly_choice_discards_losers_before_the_shuffle(spark, built, plan):
     assert re.search(r"WindowGroupLimit .*Partial", text)
 
 
+@pytest.mark.parametrize(("threshold", "joins_raw_rows"), [("10m", True), ("-1", False)])
+def test_refresh_never_shuffles_raw_vitals(spark, raw, configure, plan, threshold, joins_raw_rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    records = Records(spark, raw)
+    text = plan(refresh.vitals_of(records["chartevents"], records["icustays"]))
+    assert (text.index("LeftSemi") > text.index("partial_avg")) == joins_raw_rows
+
+
 def spans_of(rows):
     return rows.groupBy("k").agg(F.min("t").alias("a"), F.max("t").alias("b"))
 

@@ -90,6 +90,18 @@ def test_match_is_replaced_by_a_nearer_reading_and_withdrawn_when_ambiguous(spar
     assert after_delivery() == []
 
 
+def test_hours_keep_counting_from_the_cohort_of_the_first_run(spark, ward, tmp_path):
+    def after_reading(hour, rate):
+        ward.chart(211, at(hour), rate)
+        deliver(tmp_path / "feed", "chartevents", ward.rows["chartevents"][-1:])
+        folders = ward.save(), str(tmp_path / "live"), str(tmp_path / "feed")
+        return values(aggregates.stream_hourly_vitals(spark, *folders), "hr", "heartrate", by="hr")
+
+    ward.stay()
+    assert after_reading(1, 80) == [(1, 80)]
+    assert after_reading(-2, 60) == [(-2, 60), (1, 80)]
+
+
 def test_lines_are_loaded_once_despite_a_stop_and_old_files(spark, raw, tmp_path):
     lines = pq.read_table(f"{raw}/chart_csv_lines.parquet").to_pylist()
     feed, output = tmp_path / "feed", str(tmp_path / "live")
