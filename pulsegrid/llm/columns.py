@@ -63,8 +63,12 @@ def named_struct(**fields: Column) -> Column:
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that no later filter copies their expressions."""
-    return df.select("*", F.inline_outer(F.array(named_struct(**columns))))
+    """Add costly columns whose expressions no later filter or projection may copy.
+
+    The condition always holds, but Spark does not move or repeat what depends on the partition.
+    """
+    always = F.spark_partition_id() >= 0
+    return df.withColumns({name: F.when(always, column) for name, column in columns.items()})
 
 
 def carry(df: DataFrame, **columns: Column) -> DataFrame:
@@ -75,9 +79,10 @@ def carry(df: DataFrame, **columns: Column) -> DataFrame:
 def restore(carried: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """Unpack ``row`` and add results, which replace any of its columns with the same names."""
     results = {name: F.col(name) for name in names} | columns
-    holder = f"_{uuid.uuid4().hex}"
-    unpacked = carried.select("row.*", named_struct(**results).alias(holder))
-    return unpacked.withColumns({name: F.col(holder)[name] for name in results}).drop(holder)
+    row, added = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    packed = carried.select(F.col("row").alias(row), named_struct(**results).alias(added))
+    unpacked = packed.select(f"{row}.*", added)
+    return unpacked.withColumns({name: F.col(added)[name] for name in results}).drop(added)
 
 
 def one_row_per(carried: DataFrame, *keys: str) -> DataFrame:

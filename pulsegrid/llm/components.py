@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.skew import spread_join
+from pulsegrid.operators.skew import spread_join
 from pulsegrid.sources.scratch import materialize
 
 

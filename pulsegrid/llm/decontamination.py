@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.columns import NOT_ALPHANUMERIC, carry, computed_once, or_empty, restore
-from pulsegrid.llm.skew import with_offsets
+from pulsegrid.llm.groups import with_offsets
 from pulsegrid.llm.spans import SPANS, cut_words, merge_spans, no_spans, total_length
 from pulsegrid.llm.words import Words, alphabet, in_chunks
 from pulsegrid.sources.scratch import materialize

@@ -1,4 +1,4 @@
-"""Joins and running totals that stay spread out when one key holds most of the rows."""
+"""Group values and running totals that stay spread out when one key holds most of the rows."""
 
 from __future__ import annotations
 
@@ -7,47 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.skew import group_sizes, spread_join
 from pulsegrid.session import salt_count
 from pulsegrid.sources.scratch import materialize
 
-# A key is not cut finer than this, so copies of its lookup rows add little to the shuffle.
-_ROWS_PER_PIECE = 64
-
-
-def group_sizes(rows: DataFrame, key: str, **values: Column) -> DataFrame:
-    """One row per ``key`` with its ``group_size`` and further aggregates."""
-    named = (value.alias(name) for name, value in values.items())
-    return rows.groupBy(key).agg(F.count("*").alias("group_size"), *named)
-
-
-def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: str | Column,
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join that deals the rows of frequent keys out by a hash of ``spread_by``.
-
-    The ``salt_count`` most frequent keys are salted, which bounds what is broadcast; any other key
-    holds less than an eighth of a partition's fair share. Pass ``sizes`` if the ``group_sizes`` of
-    ``rows`` are at hand.
-    """
-    salts = salt_count(rows.sparkSession)
-    sizes = group_sizes(rows, key) if sizes is None else sizes
-    wanted = F.least(F.ceil(F.col("group_size") / _ROWS_PER_PIECE), F.lit(salts))
-    frequent = sizes.where(wanted > 1).orderBy(F.desc("group_size"), key).limit(salts)
-    frequent = F.broadcast(frequent.select(key, wanted.alias("_pieces")))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(frequent, key, "left").withColumn("_salt", salt).drop("_pieces")
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
-
 
 def rows_of_groups(
     rows: DataFrame, key: str, spread_by: str | Column, having: str, **values: Column

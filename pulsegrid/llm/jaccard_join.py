@@ -32,10 +32,11 @@ from pulsegrid.llm.columns import (
     restore,
 )
 from pulsegrid.llm.components import component_leaders, local_leaders
+from pulsegrid.llm.groups import rows_of_groups
 from pulsegrid.llm.minhash import ALPHABET, VALUE, Similarity, prune
-from pulsegrid.llm.skew import group_sizes, rows_of_groups, spread_join
 from pulsegrid.llm.words import in_chunks
 from pulsegrid.operators.ordering import first_per_group
+from pulsegrid.operators.skew import group_sizes, spread_join
 from pulsegrid.sources.scratch import materialize
 
 # A text fills one place in its cell, and one more for every so many words.

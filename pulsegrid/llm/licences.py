@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.columns import carry, fingerprint, or_empty, restore
 from pulsegrid.llm.licence_templates import NO_GRANT, TEMPLATES
-from pulsegrid.llm.skew import spread_join
 from pulsegrid.operators.ordering import first_per_group
+from pulsegrid.operators.skew import spread_join
 from pulsegrid.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.columns import carry, document_key, one_row_per, or_empty, restore, split_words
-from pulsegrid.llm.skew import group_sizes, spread_join, with_offsets
+from pulsegrid.llm.groups import with_offsets
+from pulsegrid.operators.skew import group_sizes, spread_join
 from pulsegrid.sources.scratch import materialize
 
 # The points are looked up by this many leading bits, which makes a range join an equi-join.
@@ -49,7 +50,7 @@ class Mixture:
         counts = self._taken().groupBy("document", "origin").agg(F.sum(times).alias("times"))
         keys = {"document": document_key(), "origin": _origin()}
         rows = one_row_per(carry(self.docs, **keys), *keys)
-        chosen = rows.join(counts.where("times > 0"), list(keys))
+        chosen = rows.join(counts.where("times > 0"), list(keys)).select("times", "row")
         return restore(chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))))
 
     def _taken(self) -> DataFrame:

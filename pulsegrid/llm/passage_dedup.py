@@ -26,7 +26,7 @@ from pulsegrid.llm.columns import (
     restore,
     split_words,
 )
-from pulsegrid.llm.skew import rows_of_groups
+from pulsegrid.llm.groups import rows_of_groups
 from pulsegrid.llm.spans import cut_words, merge_spans, no_spans, total_length
 from pulsegrid.llm.suffixes import extend_matches, minimisers, whole_anchors
 from pulsegrid.llm.words import alphabet, in_chunks

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.columns import fingerprint, named_struct, or_empty
 from pulsegrid.llm.reply_trees import reply_positions
-from pulsegrid.llm.skew import spread_join
 from pulsegrid.operators.ordering import cumulative, first_per_group
+from pulsegrid.operators.skew import spread_join
 from pulsegrid.sources.scratch import materialize
 
 _MARKS = re.compile(r"(?:[ \t]*>)*")

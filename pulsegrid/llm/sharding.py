@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.columns import carry, or_empty, restore
-from pulsegrid.llm.skew import with_offsets
+from pulsegrid.llm.groups import with_offsets
 from pulsegrid.sources.files import Folder
 from pulsegrid.sources.scratch import lookup_frame, materialize
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.columns import carry, fingerprint, fold_ascii, or_empty, restore
-from pulsegrid.llm.skew import group_sizes, spread_join
 from pulsegrid.operators.ordering import first_per_group
+from pulsegrid.operators.skew import group_sizes, spread_join
 from pulsegrid.sources.scratch import materialize
 
 VERDICTS = ("allow", "block")
@@ -29,8 +29,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``. A rule fits its host and all
     subdomains if the URL's path starts with the rule's. ``*`` stands for any characters, a null or
-    empty host for any host and a null path for any path. The longest rule wins, and at equal length
-    a blocking one; it is reported as its host and path. Without one the verdict is ``default``.
+    empty host for any host and a null path for any path. A rule is reported as its host and path.
+    The longest wins, then a blocking one, then the first by code point. Without any the verdict is
+    ``default``.
 
     Repeated rows and rules change nothing, URLs may have any length, and input columns named like
     the results are replaced. The rows are shuffled once, so leave out large columns if you can.
