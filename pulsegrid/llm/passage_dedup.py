@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -138,18 +138,42 @@ class PassageSearch:
         return ordered.mapInArrow(match, StructType([ordered.schema["document"], *span]))
 
     def _crowded_matches(self, contested: DataFrame) -> DataFrame:
-        """Match the windows of overfull anchors by an aggregate, which no frequency can skew."""
+        """Match the windows of overfull anchors by their hashes.
+
+        A window is a copy unless its document is the first to have it. So only each window's first
+        two documents matter, and Spark discards the others before the shuffle.
+        """
+
+        def starts_of(entry: Column) -> Column:
+            return F.sequence(entry["first"], entry["last"])
 
         def windows_of(entry: Column) -> Column:
             def window(start: Column) -> Column:
                 words = F.xxhash64(F.slice("words", start + 1, self.min_words))
-                return named_struct(start=start, key=named_struct(a=entry["anchor"], b=words))
+                return named_struct(start=start, anchor=entry["anchor"], window=words)
+
+            return F.transform(starts_of(entry), window)
 
-            return F.transform(F.sequence(entry["first"], entry["last"]), window)
+        def spans_at(starts: Column, later: bool) -> Column:
+            spans = F.transform(starts, lambda at: named_struct(start=at, end=at + self.min_words))
+            return F.transform(merge_spans(spans), lambda one: one.withField("later", F.lit(later)))
 
         entries = F.filter("entries", lambda entry: entry["group_size"] > self.max_suffixes)
-        windows = contested.select("document", F.inline(F.flatten(F.transform(entries, windows_of))))
-        return _shared_spans(windows.withColumn("end", F.col("start") + self.min_words), "key")
+        crowded = contested.withColumn("entries", entries).where(F.size("entries") > 0)
+        equal = Window.partitionBy("anchor", "window")
+        originals = (
+            crowded.select("document", F.inline(F.flatten(F.transform("entries", windows_of))))
+            .withColumn("holder", F.dense_rank().over(equal.orderBy("document")))
+            .where("holder <= 2")
+            .withColumn("lent", F.when(F.max("holder").over(equal) > 1, F.col("start")))
+            .where("holder = 1")
+            .groupBy("document")
+            .agg(F.collect_list("start").alias("own"), F.collect_list("lent").alias("lent"))
+        )
+        own, lent = (F.coalesce(name, F.array()) for name in ("own", "lent"))
+        starts = crowded.select("document", F.flatten(F.transform("entries", starts_of)).alias("all"))
+        spans = F.concat(spans_at(F.array_except("all", own), True), spans_at(lent, False))
+        return starts.join(originals, "document", "left").select("document", F.inline(spans))
 
 
 def _with_shared_anchors(scanned: DataFrame, rows: DataFrame) -> DataFrame:
@@ -172,14 +196,7 @@ def _with_shared_anchors(scanned: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _whole_copies(scanned: DataFrame) -> DataFrame:
     """Equal texts match from end to end; only the first of them enters the suffix array."""
-    whole = scanned.withColumns({"start": F.lit(0), "end": F.col("n_words")})
-    return _shared_spans(whole, "content")
-
-
-def _shared_spans(spans: DataFrame, key: str) -> DataFrame:
-    """The spans whose ``key`` occurs in two documents; all but the first document's are ``later``."""
-    shared = rows_of_groups(
-        spans, key, "document", "low < high", low=F.min("document"), high=F.max("document")
+    copies = rows_of_groups(
+        scanned, "content", "document", "low < high", low=F.min("document"), high=F.max("document")
     )
-    later = F.col("document") > F.col("low")
-    return shared.select("document", "start", "end", later.alias("later"))
+    return copies.selectExpr("document", "0 AS start", "n_words AS `end`", "document > low AS later")
