@@ -33,6 +33,7 @@ class Inputs:
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
     encoding: Encoding = "one_hot"
+    max_categories: int = MAX_CATEGORIES
 
 
 @dataclass(frozen=True)
@@ -152,15 +153,21 @@ def count_present(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
 
 
 def learn_categories(
-    train: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    train: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    max_categories: int = MAX_CATEGORIES,
 ) -> dict[tuple, dict[str, list[str | None]]]:
-    """Per group of training rows, each column's values in code-point order, null last."""
+    """Per group of training rows, each column's values in code-point order, null last.
+
+    A column with more than ``max_categories`` values is refused.
+    """
     learned = defaultdict(lambda: {column: [] for column in columns})
     if not columns:
         return learned
     values = melt(train, by, columns, "feature", "category").distinct()
     widest = values.groupBy(*by, "feature").count().orderBy(F.desc("count")).first()
-    if widest and widest["count"] > MAX_CATEGORIES:
+    if widest and widest["count"] > max_categories:
         raise ValueError(f"{widest['feature']} has {widest['count']} values, too many to encode")
     for *group, column, category in values.collect():
         learned[tuple(group)][column].append(category)
@@ -199,7 +206,7 @@ def fit_preparations[Group: tuple](
 ) -> dict[Group, Preparation]:
     """One preparation for each of ``groups``, all learned in the same passes over ``train``."""
     steps = [
-        partial(learn_categories, train, inputs.categorical, by),
+        partial(learn_categories, train, inputs.categorical, by, inputs.max_categories),
         partial(learn_medians, train, inputs.numeric, by),
     ]
     categories, medians = map_concurrently(train.sparkSession, operator.call, steps)
