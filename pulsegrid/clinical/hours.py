@@ -7,12 +7,14 @@ cohort. However many rows a stay has, the join sees one per hour.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.clock import closing_hour, hour_no
+from pulsegrid.functions.clock import HOUR, closing_hour, hour_no
 from pulsegrid.operators.temporal import expand_range
 
 CLOCK_HOUR = "clock_hour"
@@ -21,10 +23,31 @@ STAY_KEYS = ("subject_id", "hadm_id", "icustay_id")
 
 
 def by_clock_hour(events: DataFrame) -> DataFrame:
-    """Add the clock hour in which each event was charted."""
+    """Add the clock hour in which each event was charted, unless the events have it."""
+    if CLOCK_HOUR in events.columns:
+        return events
     return events.withColumn(CLOCK_HOUR, closing_hour("charttime"))
 
 
+def during(
+    events: DataFrame,
+    stays: DataFrame,
+    key: str,
+    hours: range | None,
+    look_back: timedelta = timedelta(0),
+) -> DataFrame:
+    """The events in these hours of a stay that shares their ``key``, or ``look_back`` earlier.
+
+    The join is by key and clock hour, which spreads a long stay and is the partitioning that an
+    hourly aggregate needs next.
+    """
+    if hours is None:
+        return events
+    first, last = hours[0] - math.ceil(look_back / HOUR), hours[-1]
+    wanted = expand_range(stays, CLOCK_HOUR, hour_no("intime") + first, hour_no("intime") + last)
+    return by_clock_hour(events).join(wanted, [key, CLOCK_HOUR], "left_semi")
+
+
 def to_stay_hours(hourly: DataFrame, stays: DataFrame, key: str = "icustay_id") -> DataFrame:
     """Turn clock hours into ``icustay_id`` and ``hr``, once for each stay that shares ``key``."""
     keys = list(dict.fromkeys(["icustay_id", key]))

@@ -23,11 +23,12 @@ from pulsegrid.clinical.features import (
     horizon_features,
     summaries,
 )
-from pulsegrid.clinical.hours import CLOCK_HOUR, STAY_KEYS, hourly_grid, within_hours
+from pulsegrid.clinical.hours import CLOCK_HOUR, STAY_KEYS, during, hourly_grid, within_hours
 from pulsegrid.clinical.panel import ALL_MEASURES, columns_needed, join_panel
 from pulsegrid.functions.readings import rules_for
 from pulsegrid.operators.reshape import union_all
 from pulsegrid.session import map_concurrently
+from pulsegrid.sources.lineage import require_current
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
@@ -81,8 +82,10 @@ class Study:
 
     def arterial_gas(self, hours: range | None = None) -> DataFrame:
         select = blood_gas.hourly_arterial_by_stay if self.by_stay else blood_gas.hourly_arterial
-        samples = blood_gas.gas_samples(self.records["labevents"])
-        oxygen = blood_gas.charted_oxygen(self.records["chartevents"])
+        reach = max(concepts.OXYGEN_LOOKBACK.values())
+        results = during(self.records["labevents"], self.stays, "hadm_id", hours)
+        chart = during(self.records["chartevents"], self.stays, "hadm_id", hours, reach)
+        samples, oxygen = blood_gas.gas_samples(results), blood_gas.charted_oxygen(chart)
         return select(samples, oxygen, self.stays, hours)
 
     def panel(
@@ -108,23 +111,30 @@ class Study:
         grid, needed = hourly_grid(stays, hours, [CLOCK_HOUR]), columns_needed(measures)
         # Declaring a source takes hundreds of calls into the JVM, and those can overlap.
         sources = map_concurrently(
-            grid.sparkSession, lambda source: self._source(source, needed[source], hours), needed
+            grid.sparkSession, lambda name: self._source(name, needed[name], stays, hours), needed
         )
         return join_panel(grid, dict(zip(needed, sources, strict=True)), measures)
 
-    def _source(self, source: str, columns: Sequence[str], hours: range | None) -> DataFrame:
+    def _source(
+        self, source: str, columns: Sequence[str], stays: DataFrame, hours: range | None
+    ) -> DataFrame:
+        """One source of the panel. Events outside the hours are dropped before any aggregate."""
         raw = self.records
         if source == "vitals":
-            rules = rules_for(concepts.VITALS, columns)
-            return vitals.vitals_by_clock_hour(raw["chartevents"], rules)
+            chart = during(raw["chartevents"], stays, "icustay_id", hours)
+            return vitals.vitals_by_clock_hour(chart, rules_for(concepts.VITALS, columns))
         if source == "coma":
-            return coma.gcs_by_clock_hour(raw["chartevents"])
+            chart = during(raw["chartevents"], stays, "icustay_id", hours, concepts.GCS_LOOKBACK)
+            return coma.gcs_by_clock_hour(chart)
         if source == "urine":
-            return urine.totals_by_clock_hour(urine.urine_entries(raw["outputevents"]))
+            entries = urine.urine_entries(raw["outputevents"])
+            return urine.totals_by_clock_hour(during(entries, stays, "icustay_id", hours))
+        # An admission's results are placed by all of its included stays, wanted or not.
         if source == "labs":
             average = labs.hourly_labs_by_stay if self.by_stay else labs.hourly_labs
+            results = during(raw["labevents"], self.stays, "hadm_id", hours)
             rules = rules_for(concepts.LABS, columns)
-            return within_hours(average(raw["labevents"], self.stays, rules), hours)
+            return within_hours(average(results, self.stays, rules), hours)
         return self.arterial_gas(hours)
 
 
@@ -170,8 +180,13 @@ class BuiltStudy(Study):
 
 
 def open_study(spark: SparkSession, data_dir: str) -> Study:
-    """The study in a folder: as last built if the feature build wrote there, else from raw."""
+    """The study in a folder: as built if the feature build finished there, else from raw.
+
+    Raises ``StaleTableError`` if a table has changed since others were built from it.
+    """
     records, store = Records(spark, data_dir), Store(spark, data_dir)
-    if all(store.table(feature_table(horizon)).exists() for horizon in HORIZONS):
-        return BuiltStudy(records, store)
-    return Study(records)
+    last_built = [feature_table(horizon) for horizon in HORIZONS]
+    if not all(store.table(name).stamp() for name in last_built):
+        return Study(records)
+    require_current(records, store, last_built)
+    return BuiltStudy(records, store)

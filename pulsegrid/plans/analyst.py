@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.clinical.panel import ALL_MEASURES
 from pulsegrid.clinical.sequences import SEQUENCE_VITALS
-from pulsegrid.clinical.study import open_study
+from pulsegrid.clinical.study import BuiltStudy, open_study
 from pulsegrid.plans.build import recipes
 from pulsegrid.sources.schemas import SCHEMAS
 from pulsegrid.sources.store import Store
@@ -27,7 +27,7 @@ def run_sql(
 ) -> DataFrame:
     """Run SQL that names raw or derived tables; they become temporary views of the session.
 
-    A derived table is read from ``data_dir`` if it was built there, and is derived otherwise.
+    Derived tables are read from ``data_dir`` if they were built there, and are derived otherwise.
     Naming the ``measures`` wanted from ``hourly_panel`` saves deriving the other ones.
     """
     study, store = open_study(spark, data_dir), Store(spark, data_dir)
@@ -37,7 +37,7 @@ def run_sql(
     def table(name: str) -> DataFrame:
         if name in SCHEMAS:
             return study.records[name]
-        if store.table(name).exists():
+        if isinstance(study, BuiltStudy):
             return store.table(name).read()
         if name == "icu_cohort":
             return study.shared_cohort
@@ -53,5 +53,6 @@ def run_sql(
 def sequence_input(
     spark: SparkSession, data_dir: str, sql: str = FIRST_HOURS_WITH_OUTCOME
 ) -> DataFrame:
-    """Query the hourly values of six vitals; by default, hours 0 to 6 beside the outcome."""
-    return run_sql(spark, data_dir, sql, SEQUENCE_VITALS)
+    """Answer SQL over the tables; by default, hours 0 to 6 of six vitals beside the outcome."""
+    measures = SEQUENCE_VITALS if sql == FIRST_HOURS_WITH_OUTCOME else ALL_MEASURES
+    return run_sql(spark, data_dir, sql, measures)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 # No result depends on these; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -33,6 +38,21 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. A cluster must name it; one JVM alone is given one."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _local_session_folder().name
+
+
+@cache
+def _local_session_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="pulsegrid-", ignore_cleanup_errors=True)
+
+
 def salt_count(spark: SparkSession) -> int:
     """Enough pieces for one group to spread evenly over all shuffle partitions."""
     return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.sources.files import Folder
 from pulsegrid.sources.schemas import SCHEMAS, ddl, require_schema
-from pulsegrid.sources.store import StoredTable
+from pulsegrid.sources.store import Store, StoredTable
+
+# Begins the stamp of a table that corrections are merged into; a fingerprint follows.
+COPY_OF = "corrected copy of "
+
+
+class StaleTableError(RuntimeError):
+    """A stored table was made from an input that has changed since."""
 
 
 class Records:
-    """Raw tables in a folder: each ``<name>.parquet``, or else as a load job stored it there."""
+    """Raw tables in a folder: each ``<name>.parquet``, or as a load job stored it there.
+
+    A copy with merged corrections, in that folder or in ``corrected``, is read instead of its
+    original. Each table's columns are checked when it is first used.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, corrected: Store | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
-
-    def _files(self, table: str) -> str | None:
-        name = f"{table}.parquet"
-        return self._folder / name if self._folder.has(name) else None
-
-    def _loaded(self, table: str) -> StoredTable:
-        return StoredTable(self.spark, self._folder / table)
+        self._corrected = corrected
+        self._sources: dict[str, str | StoredTable] = {}
 
     def __contains__(self, table: str) -> bool:
-        return self._files(table) is not None or self._loaded(table).exists()
+        return self._folder.has(f"{table}.parquet") or self._stored(table).exists()
 
     def __getitem__(self, table: str) -> DataFrame:
-        if files := self._files(table):
-            return self.spark.read.schema(ddl(SCHEMAS[table])).parquet(files)
-        return self._loaded(table).read()
+        source = self._source(table)
+        if isinstance(source, StoredTable):
+            return source.read()
+        return self.spark.read.schema(ddl(SCHEMAS[table])).parquet(source)
 
     def stream(self, table: str, bytes_per_batch: int) -> DataFrame:
         """The files that arrive in ``<name>.parquet``, in micro-batches of bounded size."""
+        if self._folder.has(f"{table}.parquet"):
+            self._check_files(table)
         reader = self.spark.readStream.schema(ddl(SCHEMAS[table]))
         # A pattern may match a single file as well as a folder; a plain path has to be a folder.
         pattern = self._folder / f"{{{table}.parquet}}"
@@ -41,16 +51,45 @@ class Records:
         limits = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
         return reader.options(**limits).parquet(pattern)
 
-    def check(self, table: str) -> None:
+    def fingerprint(self, table: str) -> str:
+        """Text that changes when a file is added, removed or rewritten. No rows are read."""
+        source = self._source(table)
+        return source.manifest()["id"] if isinstance(source, StoredTable) else self._digest(source)
+
+    def _stored(self, table: str) -> StoredTable:
+        if self._corrected and self._corrected.table(table).exists():
+            return self._corrected.table(table)
+        return StoredTable(self.spark, self._folder / table)
+
+    def _source(self, table: str) -> str | StoredTable:
+        if table not in self._sources:
+            self._sources[table] = self._find_and_check(table)
+        return self._sources[table]
+
+    def _find_and_check(self, table: str) -> str | StoredTable:
+        files, stored = self._folder / f"{table}.parquet", self._stored(table)
+        if self._folder.has(f"{table}.parquet"):
+            if not stored.exists():
+                self._check_files(table)
+                return files
+            if stored.stamp() != COPY_OF + self._digest(files):
+                raise StaleTableError(
+                    f"{stored.folder.location} is not a copy of the present {files};"
+                    " keep only one of them there"
+                )
+        require_schema(stored.read(), table)
+        return stored
+
+    def _check_files(self, table: str) -> None:
         """Raise if the files lack a declared column, which would otherwise read as all null."""
-        files = self._files(table)
-        require_schema(self.spark.read.parquet(files) if files else self[table], table)
+        try:
+            require_schema(self.spark.read.parquet(self._folder / f"{table}.parquet"), table)
+        except AnalysisException as error:
+            no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not no_files_yet:
+                raise
 
-    def fingerprint(self, table: str) -> str:
-        """Text that changes when a file is added, removed or rewritten. No content is read."""
-        if files := self._files(table):
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-            return str(reader.load(files).agg(digest).first()[0])
-        loaded = self._loaded(table)
-        return loaded.folder / loaded.manifest()["version"]
+    def _digest(self, files: str) -> str:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(reader.load(files).agg(digest).first()[0])

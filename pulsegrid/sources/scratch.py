@@ -2,43 +2,27 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_OWN_FOLDER = f"pulsegrid-{uuid.uuid4().hex}"
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may go without one."""
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_root().name
+from pulsegrid.session import checkpoint_folder
 
-
-@cache
-def _single_machine_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="pulsegrid-", ignore_cleanup_errors=True)
+_OWN_FOLDER = f"pulsegrid-{uuid.uuid4().hex}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path below this process's own folder in the shared folder."""
-    return f"{shared_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for itself. Call it once all results are used."""
-    own = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/{_OWN_FOLDER}")
+    own = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_folder(spark)}/{_OWN_FOLDER}")
     own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 

@@ -9,9 +9,10 @@ retention job may remove. Each table or model expects one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,12 @@ from pulsegrid.sources.scratch import scratch_path
 _MANIFEST = "_manifest.json"
 _CHANGE_NO = "_change_no"
 _DELETED = "_deleted"
+_PART = "_part"
+_UNPARTITIONED = ""
+
+# For each partition's folder name, the versions that hold its rows, oldest first. With each goes
+# how often its rows have been merged, or None if they did not come from upserts.
+Layers = dict[str, list[tuple[str, int | None]]]
 
 
 def _version_name(number: int) -> str:
@@ -54,7 +61,7 @@ class Versions:
         return self._newest() is not None
 
     def manifest(self) -> dict:
-        """What the newest complete version says about itself, with its number as ``version``."""
+        """What the newest complete version says about itself, with its ``version`` and ``id``."""
         version = self._newest()
         if version is None:
             raise FileNotFoundError(f"nothing is stored at {self.folder.location}")
@@ -62,10 +69,16 @@ class Versions:
 
     def publish(self, manifest: dict, write_files: Callable[[str], None] | None = None) -> None:
         """Let ``write_files`` fill a new version's folder, then make that version current."""
-        version = _version_name(self._last_number() + 1)
+        version = self._next_version()
         if write_files:
             write_files(self.folder / version)
-        text = json.dumps({**manifest, "version": version})
+        self._commit(version, manifest)
+
+    def _next_version(self) -> str:
+        return _version_name(self._last_number() + 1)
+
+    def _commit(self, version: str, manifest: dict) -> None:
+        text = json.dumps({**manifest, "version": version, "id": uuid.uuid4().hex})
         self.folder.publish_text(f"{version}/{_MANIFEST}", text)
 
 
@@ -81,26 +94,21 @@ class StoredTable(Versions):
     def stamp(self) -> str | None:
         return self.manifest()["stamp"] if self.exists() else None
 
-    def read(self) -> DataFrame:
-        """The current rows. Upserts not yet compacted are applied on the way."""
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, or at least those of some partitions, with all upserts applied."""
         manifest = self.manifest()
-        schema = StructType.fromJson(manifest["schema"])
-        first, *later = (self.folder / version for version in _live_versions(manifest))
-        keys = manifest["keys"]
-        if not keys:
-            return self.spark.read.schema(schema).parquet(first, *later)
-        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_CHANGE_NO, "integer")
-        changes = self.spark.read.schema(change_schema).parquet(*later)
-        newest = changes.groupBy(*keys).agg(F.max(_CHANGE_NO).alias(_CHANGE_NO))
-        if len(later) > 1:
-            changes = changes.join(newest, [*keys, _CHANGE_NO], "left_semi")
-        untouched = self.spark.read.schema(schema).parquet(first).join(newest, keys, "left_anti")
-        revised = changes.where(~F.col(_DELETED)).select(schema.names)
-        return revised.unionByName(untouched)
+        schema, layers = StructType.fromJson(manifest["schema"]), manifest["layers"]
+        if partitions is not None:
+            wanted = {_UNPARTITIONED, *(f"{_PART}={number}" for number in partitions)}
+            layers = {name: stack for name, stack in layers.items() if name in wanted}
+        if not manifest["keys"]:
+            return self.spark.read.schema(schema).parquet(*self._paths(layers, slice(None)))
+        rows = self._newest_rows(manifest, layers)
+        return rows.where(~F.col(_DELETED).eqNullSafe(True)).select(schema.names)
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back from storage."""
-        self._write(rows, rows.schema, earlier=[], keys=[], stamp=stamp)
+        self._add_layer(rows, _describe(rows, [], stamp), {}, level=None)
         return self.read()
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -110,8 +118,7 @@ class StoredTable(Versions):
     def append(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Add ``rows`` without touching the stored ones."""
         self.compact()
-        earlier = _live_versions(self.manifest()) if self.exists() else []
-        self._write(rows, rows.schema, earlier, keys=[], stamp=stamp)
+        self._add_layer(rows, _describe(rows, [], stamp), self._layers(), level=None)
 
     def upsert(
         self,
@@ -119,27 +126,31 @@ class StoredTable(Versions):
         keys: Sequence[str],
         clear: DataFrame | None = None,
         stamp: str | None = None,
+        partition: Column | None = None,
     ) -> None:
         """Put ``rows`` in place of all stored rows that share their non-null ``keys``.
 
         Stored rows whose keys occur in ``clear`` go as well, even if nothing takes their place.
-        Only the change is written; the table is rewritten once in ``MAX_PENDING_CHANGES`` upserts.
+        ``partition`` is a whole number that never changes for a key, such as a period of its time.
+
+        Only the change is written. When a partition has ``MAX_PENDING_CHANGES`` changes, those are
+        merged into one, and so on for the merged ones. A row is thus rewritten only a logarithmic
+        number of times, and neither other partitions nor the rows from ``replace`` are touched.
         """
-        if not self.exists():
-            self._write(rows, rows.schema, earlier=[], keys=[], stamp=stamp)
-            return
-        manifest = self.manifest()
-        pending = len(manifest["earlier"])
-        if pending >= self.MAX_PENDING_CHANGES or (pending and manifest["keys"] != list(keys)):
-            self.replace(self.read(), manifest["stamp"])
-            manifest = self.manifest()
+        keys = list(keys)
+        loses_partitions = partition is None and set(self._layers()) - {_UNPARTITIONED}
+        if self.exists() and (self.manifest()["keys"] != keys or loses_partitions):
+            self.compact()
         change = rows.withColumn(_DELETED, F.lit(False))
         if clear is not None:
             deletions = clear.select(*keys, F.lit(True).alias(_DELETED))
             change = change.unionByName(deletions, allowMissingColumns=True)
-        earlier = _live_versions(manifest)
-        change = change.withColumn(_CHANGE_NO, F.lit(len(earlier)))
-        self._write(change, rows.schema, earlier, list(keys), stamp)
+        if _UNPARTITIONED in self._layers():
+            partition = None
+        manifest = _describe(rows, keys, stamp)
+        change = change.withColumn(_CHANGE_NO, F.lit(int(self._next_version())))
+        self._add_layer(change, manifest, self._layers(), 0, partition)
+        self._merge_pending(manifest, 0, partition)
 
     def compact(self) -> None:
         """Fold pending upserts into one plain Parquet folder that holds only the current rows."""
@@ -148,23 +159,63 @@ class StoredTable(Versions):
 
     def superseded(self) -> list[str]:
         """Folders of older or abandoned versions that the current table no longer needs."""
-        live = _live_versions(self.manifest())
-        return [self.folder / n for n in self._listed() if n < live[-1] and n not in live]
-
-    def _write(
+        live = {version for stack in self._layers().values() for version, _ in stack}
+        newest = self.manifest()["version"]
+        return [self.folder / n for n in self._listed() if n < newest and n not in live]
+
+    def _layers(self) -> Layers:
+        return self.manifest()["layers"] if self.exists() else {}
+
+    def _paths(self, layers: Layers, which: slice) -> list[str]:
+        return [self.folder / f"{v}/{name}" for name in layers for v, _ in layers[name][which]]
+
+    def _newest_rows(self, manifest: dict, layers: Layers) -> DataFrame:
+        """Each key's rows or deletion from its last layer. The oldest layers are not aggregated."""
+        schema = StructType.fromJson(manifest["schema"]).add(_DELETED, "boolean")
+        reader, keys = self.spark.read.schema(schema.add(_CHANGE_NO, "integer")), manifest["keys"]
+        oldest = reader.parquet(*self._paths(layers, slice(1)))
+        depth = max(map(len, layers.values()), default=0)
+        if depth <= 1:
+            return oldest
+        changes = reader.parquet(*self._paths(layers, slice(1, None)))
+        newest = changes.groupBy(*keys).agg(F.max(_CHANGE_NO).alias(_CHANGE_NO))
+        if depth > 2:
+            changes = changes.join(newest, [*keys, _CHANGE_NO], "left_semi")
+        return changes.unionByName(oldest.join(newest, keys, "left_anti"))
+
+    def _merge_pending(self, manifest: dict, level: int, partition: Column | None) -> None:
+        layers, n = self._layers(), self.MAX_PENDING_CHANGES
+        tops = {name: stack[-n:] for name, stack in layers.items()}
+        full = {name: top for name, top in tops.items() if [at for _, at in top] == [level] * n}
+        if full:
+            below = layers | {name: layers[name][:-n] for name in full}
+            merged = self._newest_rows(manifest, full)
+            self._add_layer(merged, manifest, below, level + 1, partition)
+            self._merge_pending(manifest, level + 1, partition)
+
+    def _add_layer(
         self,
         rows: DataFrame,
-        schema: StructType,
-        earlier: list[str],
-        keys: list[str],
-        stamp: str | None,
+        manifest: dict,
+        below: Layers,
+        level: int | None,
+        partition: Column | None = None,
     ) -> None:
-        manifest = {"schema": schema.jsonValue(), "earlier": earlier, "keys": keys, "stamp": stamp}
-        self.publish(manifest, rows.write.parquet)
-
-
-def _live_versions(manifest: dict) -> list[str]:
-    return [*manifest["earlier"], manifest["version"]]
+        version = self._next_version()
+        if partition is None:
+            rows.write.parquet(self.folder / version)
+            names = [_UNPARTITIONED]
+        else:
+            grouped = rows.withColumn(_PART, partition).hint("rebalance", _PART)
+            grouped.write.parquet(self.folder / version, partitionBy=_PART)
+            written = Folder(self.spark, self.folder / version).names()
+            names = [name for name in written if name.startswith(f"{_PART}=")]
+        added = {name: [*below.get(name, []), (version, level)] for name in names}
+        self._commit(version, manifest | {"layers": below | added})
+
+
+def _describe(rows: DataFrame, keys: list[str], stamp: str | None) -> dict:
+    return {"schema": rows.schema.jsonValue(), "keys": keys, "stamp": stamp}
 
 
 class Store:

@@ -2,7 +2,7 @@
 
 A streaming aggregate keeps one state per key and moment, and the moments that change are upserted
 into a stored timeline. A change reaches only a few hours ahead, so only those hours are derived
-again, by the batch code, from the part of the timeline that they can see.
+again, by the batch code, from the partitions of the timeline that they can see.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from pulsegrid.clinical import blood_gas, coma, concepts
 from pulsegrid.clinical.hours import CLOCK_HOUR, by_clock_hour, to_stay_hours
-from pulsegrid.functions.clock import HOUR
+from pulsegrid.functions.clock import HOUR, hour_no
 from pulsegrid.functions.readings import rules_for
 from pulsegrid.operators.temporal import expand_range
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store, StoredTable
-from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain, fixed_stays
+from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain, fixed_stays, period_of, periods_in
 
 
 def _reviser(
@@ -34,25 +34,21 @@ def _reviser(
     back to.
     """
     hours, hour = math.ceil(reach / HOUR), F.col(CLOCK_HOUR)
-    margin = (hours + 1) * HOUR
+    opening_hour = hour_no("charttime")
 
     def handle(changed: DataFrame, _: int) -> None:
         changed.persist()
         try:
-            timeline.upsert(changed, [key, "charttime"])
-            # Literal bounds let the scan skip the files of periods that this batch doesn't touch.
-            bounds = changed.agg(
-                (F.min("charttime") - margin).cast("string"),
-                (F.max("charttime") + margin).cast("string"),
-            ).first()
-            period = F.col("charttime").between(*(F.lit(t).cast("timestamp_ntz") for t in bounds))
+            timeline.upsert(changed, [key, "charttime"], partition=period_of(opening_hour))
+            seen = changed.select(opening_hour.alias(CLOCK_HOUR)).distinct()
+            seen = expand_range(seen, CLOCK_HOUR, hour - hours - 1, hour + hours + 1)
             touched = by_clock_hour(changed).select(key, CLOCK_HOUR).distinct()
             nearby = (
                 expand_range(touched, "offset", F.lit(-hours), F.lit(hours))
                 .groupBy(key, (hour + F.col("offset")).alias(CLOCK_HOUR))
                 .agg((F.max("offset") >= 0).alias("affected"))
             )
-            moments = by_clock_hour(timeline.read().where(period))
+            moments = by_clock_hour(timeline.read(periods_in(seen, hour)))
             revise(moments.join(nearby, [key, CLOCK_HOUR]).drop(CLOCK_HOUR))
         finally:
             changed.unpersist()

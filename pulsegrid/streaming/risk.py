@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.clinical.blood_gas import charted_oxygen, gas_samples, hourly_arterial
 from pulsegrid.clinical.concepts import VITALS
@@ -15,7 +16,7 @@ from pulsegrid.models.networks import SequenceModel, predict_sequences, sine_sta
 from pulsegrid.plans.datasets import by_calendar, split_sequences
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store
-from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain, fixed_stays
+from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain, fixed_stays, period_of, periods_in
 
 
 def _early_vitals(chart: DataFrame, stays: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def _early_vitals(chart: DataFrame, stays: DataFrame) -> DataFrame:
     return (
         by_clock_hour(usable_chart_rows(chart, rules))
         .join(hourly_grid(stays, SEQUENCE_HOURS, [CLOCK_HOUR]), ["icustay_id", CLOCK_HOUR])
-        .groupBy("icustay_id", "hr")
+        .groupBy("icustay_id", CLOCK_HOUR, "hr")
         .agg(*pivot("avg", rules))
     )
 
@@ -73,11 +74,12 @@ def stream_risk_scores(
         return predict_sequences(sequences, network, ["icustay_id"])
 
     def rescore(changed: DataFrame, _: int) -> None:
+        start = F.col(CLOCK_HOUR) - F.col("hr")
         changed.persist()
         try:
-            hours.upsert(changed, ["icustay_id", "hr"])
+            hours.upsert(changed, ["icustay_id", "hr"], partition=period_of(start))
             stays = all_stays.join(changed, "icustay_id", "left_semi")
-            vitals = hours.read().join(changed, "icustay_id", "left_semi")
+            vitals = hours.read(periods_in(changed, start)).join(changed, "icustay_id", "left_semi")
             scores.upsert(score(stays, vitals), ["icustay_id"])
         finally:
             changed.unpersist()

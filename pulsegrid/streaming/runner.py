@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.clinical.cohort import included
 from pulsegrid.clinical.hours import STAY_KEYS
@@ -18,6 +19,8 @@ from pulsegrid.clinical.study import open_study
 from pulsegrid.sources.store import Store, StoredTable
 
 BYTES_PER_BATCH = 64 << 30
+# The tables that a stream reads back in every batch are partitioned by so many clock hours.
+HOURS_PER_PARTITION = 30 * 24
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,6 +43,15 @@ def fixed_stays(store: Store, data_dir: str) -> DataFrame:
     return store.table("live_stays").read_or_build(select_stays)
 
 
+def period_of(clock_hour: Column) -> Column:
+    return F.floor(clock_hour / HOURS_PER_PARTITION)
+
+
+def periods_in(rows: DataFrame, clock_hour: Column) -> list[int]:
+    """The partitions that these rows touch: a dozen for each year that they span."""
+    return [period for (period,) in rows.select(period_of(clock_hour)).distinct().collect()]
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open while a query starts and takes its copy."""

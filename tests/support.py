@@ -21,6 +21,8 @@ from pulsegrid.sources.schemas import SCHEMAS
 
 
 def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

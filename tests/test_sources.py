@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.plans import ingest
+from pulsegrid.session import CHECKPOINT_SETTING, checkpoint_folder
 from pulsegrid.sources import scratch
 from pulsegrid.sources.csv_files import read_csv, write_csv
 from pulsegrid.sources.csv_lines import check_chart_lines
@@ -17,7 +19,7 @@ from pulsegrid.sources.records import Records
 from pulsegrid.sources.schemas import SchemaError
 from pulsegrid.sources.store import Store
 from tests.support import assert_same_rows, defined, values
-from tests.ward import at
+from tests.ward import at, chart_line
 
 PAIRS = "k int, v string"
 
@@ -53,9 +55,32 @@ def test_upserts_replace_whole_keys_across_compactions(frame, table):
     assert table.stamp() == "last"
 
 
+def test_upserts_leave_replaced_rows_in_their_files(frame, table):
+    table.MAX_PENDING_CHANGES = 2
+    files = set(table.replace(frame(PAIRS, [(k, "old") for k in range(9)])).inputFiles())
+    for k in range(4):
+        table.upsert(frame(PAIRS, [(k, "new")]), ["k"], clear=frame("k int", [(8 - k,)]))
+    assert values(table.read(), "v", by="k") == ["new"] * 4 + ["old"]
+    assert files < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_partitioned_upserts_equal_a_dictionary(frame, table):
+    table.MAX_PENDING_CHANGES, rng, expected = 2, random.Random(0), {}
+    for step in range(8):
+        rows, gone = {k: str(step) for k in rng.sample(range(12), step % 4)}, rng.randrange(12)
+        expected = {k: v for k, v in expected.items() if k != gone} | rows
+        clear = frame("k int", [(gone,)])
+        table.upsert(frame(PAIRS, rows.items()), ["k"], clear, partition=F.col("k") % 3)
+        assert values(table.read(), "k", "v", by="k") == sorted(expected.items())
+    assert dict(table.read([1, 7]).collect()) == {k: v for k, v in expected.items() if k % 3 == 1}
+    table.upsert(frame(PAIRS, [(1, "last")]), ["k"])
+    assert dict(table.read().collect()) == expected | {1: "last"}
+
+
 def test_scratch_files_go_to_the_checkpoint_folder(spark):
     (file, *_) = scratch.materialize(spark.range(3)).inputFiles()
-    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+    assert spark.conf.get(CHECKPOINT_SETTING) in file
 
 
 def test_releasing_scratch_leaves_everything_else(spark, monkeypatch):
@@ -68,10 +93,11 @@ def test_releasing_scratch_leaves_everything_else(spark, monkeypatch):
     assert of_another_process.count() == 3
 
 
-def test_cluster_must_name_a_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_must_name_a_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        checkpoint_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_csv_round_trip_keeps_every_value(spark, ward, tmp_path):
@@ -133,10 +159,6 @@ def test_csv_numbers_in_other_spellings(spark, tmp_path):
         read_lengths("long")
 
 
-def chart_line(row_id="1", time="2203-03-13 02:00:00", stored="", text="", number="", error=""):
-    return f"{row_id},1,1,1,211,{time},{stored},{text},{number},,{error}"
-
-
 def test_delivered_lines_are_rejected_for_the_first_reason(spark, ward):
     # Deliberately broken lines, made up for the test.
     cases = {
@@ -214,7 +236,6 @@ def test_database_tables_and_queries_are_imported(spark, tmp_path):
     statement.execute(f"INSERT INTO patients VALUES {rows}")
     ingest.import_tables(spark, database, output, ["patients"])
     records = Records(spark, output)
-    records.check("patients")
     assert values(records["patients"], "dob", by="subject_id") == [at(n) for n in range(10)]
     assert len(records["patients"].inputFiles()) == 3
 

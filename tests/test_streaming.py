@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pulsegrid.functions.clock import hour_no
 from pulsegrid.plans.build import build_feature_tables
 from pulsegrid.sources.store import Store
 from pulsegrid.streaming import aggregates, deliveries, lookback, risk
+from pulsegrid.streaming.runner import HOURS_PER_PARTITION, period_of
 from tests.support import assert_same_rows, defined, stop_before_publishing, values
 from tests.ward import Ward, arrow_table, at, fill_with_awkward_records
 
@@ -90,6 +92,44 @@ def test_match_is_replaced_by_a_nearer_reading_and_withdrawn_when_ambiguous(spar
     assert after_delivery() == []
 
 
+def test_a_long_stream_leaves_untouched_partitions_alone(spark, ward, tmp_path):
+    def deliver_assessment(stay, time, eyes):
+        ward.assessment(time, eyes=eyes, stay=stay)
+        deliver(tmp_path / "feed", "chartevents", ward.rows["chartevents"][-1:])
+
+    def run():
+        folders = ward.save(), str(tmp_path / "live"), str(tmp_path / "feed")
+        return lookback.stream_hourly_gcs(spark, *folders, bytes_per_batch=1)
+
+    timeline = Store(spark, tmp_path / "live").table("live_gcs_components")
+    ward.stay(1, start=-5000)
+    ward.stay(2)
+    deliver_assessment(1, at(-4999), 3)
+    run()
+    earlier = set(timeline.read().inputFiles())
+    for n in range(timeline.MAX_PENDING_CHANGES + 1):
+        deliver_assessment(2, at(7 * n % 12), 1 + n % 3)
+    assert_same_rows(run(), defined("hourly_gcs", ward.folder))
+    files = set(timeline.read().inputFiles())
+    assert earlier < files
+    assert len(files) == 3
+
+
+def test_look_back_crosses_the_border_of_a_partition(spark, ward, tmp_path):
+    for hour in range(0, 2 * HOURS_PER_PARTITION, 5):
+        ward.assessment(at(hour), **{("eyes", "motor")[hour % 2]: 1 + hour % 3})
+    assessments = list(ward.rows["chartevents"])
+    ward.stay()
+    folders = ward.save(), str(tmp_path / "live"), str(tmp_path / "feed")
+    chart = spark.createDataFrame(arrow_table("chartevents", assessments))
+    periods = values(chart.select(period_of(hour_no("charttime")).alias("period")), "period")
+    for odd in (0, 1):
+        rows = [row for row, period in zip(assessments, periods, strict=True) if period % 2 == odd]
+        deliver(tmp_path / "feed", "chartevents", rows)
+    hourly = lookback.stream_hourly_gcs(spark, *folders, bytes_per_batch=1)
+    assert_same_rows(hourly, defined("hourly_gcs", ward.folder))
+
+
 def test_hours_keep_counting_from_the_cohort_of_the_first_run(spark, ward, tmp_path):
     def after_reading(hour, rate):
         ward.chart(211, at(hour), rate)

@@ -35,6 +35,11 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
+def chart_line(row_id="1", time="2203-03-13 02:00:00", stored="", text="", number="", error=""):
+    """A delivered CSV line with a heart rate of stay 1."""
+    return f"{row_id},1,1,1,211,{time},{stored},{text},{number},,{error}"
+
+
 class Ward:
     """Collects rows and writes them as a data folder. Unless told otherwise, ids are all 1."""
 
