@@ -32,19 +32,24 @@ def interval_join(
     start: str,
     end: str,
     slice_width: timedelta = timedelta(days=1),
-    salts: int = 1024,
+    max_slices: int = 1024,
+    salts: int = 8,
 ) -> DataFrame:
     """Pair each event with the spans of its key that strictly contain its time.
 
-    The join key is salted with the event's slice of time, and a span is copied once per slice that
-    it covers. Salts wrap around, so a span with an absurd end makes at most ``salts`` copies.
+    The join key is extended by the event's slice of time and by one of ``salts`` values hashed
+    from the event, which splits even a busy slice. A span is copied for each combination that it
+    covers. Slices wrap around, so a span with an absurd end covers at most ``max_slices``.
     """
     first = period_no(start, slice_width)
-    last = F.least(period_no(end, slice_width), first + salts - 1)
-    salted_spans = expand_range(spans.where(f"{start} < {end}"), _SLICE, first, last)
+    last = F.least(period_no(end, slice_width), first + max_slices - 1)
+    own = period_no(on, slice_width) * salts + F.pmod(F.xxhash64(*events.columns), salts)
+    copies = expand_range(
+        spans.where(f"{start} < {end}"), _SLICE, first * salts, (last + 1) * salts - 1
+    )
     return (
-        events.withColumn(_SLICE, F.pmod(period_no(on, slice_width), salts))
-        .join(salted_spans.withColumn(_SLICE, F.pmod(_SLICE, salts)), [*by, _SLICE])
+        events.withColumn(_SLICE, F.pmod(own, max_slices * salts))
+        .join(copies.withColumn(_SLICE, F.pmod(_SLICE, max_slices * salts)), [*by, _SLICE])
         .where(f"{start} < {on} AND {on} < {end}")
         .drop(_SLICE)
     )

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.clinical.cohort import build_cohort, included, observed_bounds
-from pulsegrid.clinical.hours import to_stay_hours
-from pulsegrid.clinical.vitals import hourly_vitals, vitals_by_clock_hour
+from pulsegrid.clinical.concepts import HEART_RATE_CODES, VITALS
+from pulsegrid.clinical.vitals import hourly_vitals
 from pulsegrid.functions.clock import HOUR
+from pulsegrid.functions.readings import codes_of, has_code
+from pulsegrid.operators.skew import spread_join
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
@@ -23,13 +25,12 @@ def store_cohort_and_vitals(store: Store, records: Records, chartevents: DataFra
     store.table("hourly_vitals").replace(hourly_vitals(chartevents, included(cohort)))
 
 
-def vitals_of(chartevents: DataFrame, touched: DataFrame) -> DataFrame:
-    """The vitals per clock hour of some stays.
-
-    If those are few enough to broadcast, Spark moves the join down to the scan. Otherwise it joins
-    the hourly means, in which no stay is large.
-    """
-    return vitals_by_clock_hour(chartevents).join(touched, "icustay_id", "left_semi")
+def vital_rows_of(chartevents: DataFrame, touched: DataFrame) -> DataFrame:
+    """What bounds and vitals need of some stays' chart rows. A long stay is spread out."""
+    rows = chartevents.where(has_code(sorted({*HEART_RATE_CODES, *codes_of(VITALS)})))
+    narrow = rows.select("icustay_id", "itemid", "charttime", "valuenum", "error")
+    reading = F.struct("itemid", "charttime", "valuenum")
+    return spread_join(narrow, touched.select("icustay_id"), "icustay_id", reading, "left_semi")
 
 
 def refresh_stays(store: Store, records: Records, touched: DataFrame) -> None:
@@ -40,7 +41,7 @@ def refresh_stays(store: Store, records: Records, touched: DataFrame) -> None:
     times and need no chart rows. Both steps replace by key, so a stopped refresh can be repeated.
     """
     cohort_table, vitals_table = store.table("icu_cohort"), store.table("hourly_vitals")
-    chart = records["chartevents"]
+    chart = materialize(vital_rows_of(records["chartevents"], touched))
     touched_stays = records["icustays"].join(touched, "icustay_id", "left_semi")
     patients = touched_stays.select("subject_id").distinct()
 
@@ -56,8 +57,7 @@ def refresh_stays(store: Store, records: Records, touched: DataFrame) -> None:
         )
     )
     cohort_table.upsert(revised, ["icustay_id"], clear=touched)
-    hours = to_stay_hours(vitals_of(chart, touched), included(revised))
-    vitals_table.upsert(hours, ["icustay_id"], clear=touched)
+    vitals_table.upsert(hourly_vitals(chart, included(revised)), ["icustay_id"], clear=touched)
 
 
 def late_rows_refresh(
@@ -65,15 +65,25 @@ def late_rows_refresh(
 ) -> DataFrame:
     """Update the stored cohort and hourly vitals with the chart rows that were entered late.
 
-    Tables that don't exist yet are first built from the rows that were on time. The result is the
-    stored hourly vitals, with ``refreshed`` marking the stays that were redone.
+    Tables that don't exist yet are first built from the rows that were on time. A digest of each
+    stay's late rows is kept, and only stays whose digest has changed are redone. The result is the
+    stored hourly vitals, with ``refreshed`` marking the stays that have any late row.
     """
     records, store = Records(spark, data_dir), Store(spark, output_dir)
     chart, vitals = records["chartevents"], store.table("hourly_vitals")
     late = (F.col("storetime") > F.col("charttime") + late_after_hours * HOUR).eqNullSafe(True)
+    late_rows = chart.where(late).dropna(subset=["icustay_id"])
+    entry = F.xxhash64("row_id", "itemid", "charttime", "valuenum", "error").cast("decimal(38, 0)")
+    digests = materialize(late_rows.groupBy("icustay_id").agg(F.sum(entry).alias("digest")))
+
+    applied = store.table("applied_late_rows")
     if not (store.table("icu_cohort").exists() and vitals.exists()):
+        applied.replace(digests.limit(0))
         store_cohort_and_vitals(store, records, chart.where(~late))
-    touched = materialize(chart.where(late).select("icustay_id").dropna().distinct())
-    refresh_stays(store, records, touched)
-    marks = touched.withColumn("refreshed", F.lit(True))
+    done = applied.read_or_build(lambda: digests.limit(0))
+    touched = materialize(digests.join(done, digests.columns, "left_anti"))
+    if not touched.isEmpty():
+        refresh_stays(store, records, touched.select("icustay_id"))
+        applied.upsert(touched, ["icustay_id"])
+    marks = digests.select("icustay_id", F.lit(True).alias("refreshed"))
     return vitals.read().join(marks, "icustay_id", "left").fillna({"refreshed": False})

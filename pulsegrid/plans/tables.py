@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsegrid.clinical import blood_gas, cohort, coma, hours, labs, urine, vitals
+from pulsegrid.clinical import blood_gas, cohort, coma, concepts, hours, labs, urine, vitals
 from pulsegrid.clinical.study import Study, feature_table, open_study
 from pulsegrid.operators.ordering import head_and_tail
+from pulsegrid.operators.skew import group_sizes, spread_join
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store
 
@@ -59,8 +60,9 @@ def gcs_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coma score of every assessment of an included stay."""
     raw = Records(spark, data_dir)
     assessments = coma.score_assessments(coma.charted_components(raw["chartevents"]))
-    # Nothing follows this join, which leaves adaptive execution free to split a long stay.
-    return assessments.join(_stays(raw), "icustay_id", "left_semi")
+    charted = vitals.usable_chart_rows(raw["chartevents"], concepts.GCS_COMPONENTS)
+    stays, sizes = _stays(raw).select("icustay_id"), group_sizes(charted, "icustay_id")
+    return spread_join(assessments, stays, "icustay_id", "charttime", "left_semi", sizes)
 
 
 def hourly_gcs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -55,12 +55,36 @@ def test_hourly_choice_discards_losers_before_the_shuffle(spark, built, plan):
     assert re.search(r"WindowGroupLimit .*Partial", text)
 
 
-@pytest.mark.parametrize(("threshold", "joins_raw_rows"), [("10m", True), ("-1", False)])
-def test_refresh_never_shuffles_raw_vitals(spark, raw, configure, plan, threshold, joins_raw_rows):
-    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    records = Records(spark, raw)
-    text = plan(refresh.vitals_of(records["chartevents"], records["icustays"]))
-    assert (text.index("LeftSemi") > text.index("partial_avg")) == joins_raw_rows
+def test_refresh_keeps_only_touched_stays_by_a_salted_join(spark, raw):
+    chart = Records(spark, raw)["chartevents"]
+    longest = chart.groupBy("icustay_id").count().orderBy(F.desc("count")).limit(1)
+    rows = refresh.vital_rows_of(chart, longest)
+    placed = Counter(rows.select("icustay_id", F.spark_partition_id()).collect())
+    assert {stay for stay, _ in placed} == {longest.first().icustay_id}
+    assert max(placed.values()) < placed.total() / 3
+
+
+@pytest.mark.parametrize(
+    ("measure", "aggregate"),
+    [
+        ("heartrate", "partial_avg"),
+        ("gcs", "partial_max"),
+        ("urineoutput", "partial_sum"),
+        ("albumin", "partial_count"),
+        ("bg_po2", "partial_avg"),
+    ],
+)
+def test_other_hours_are_dropped_below_the_aggregates(spark, raw, plan, measure, aggregate):
+    text = plan(Study(Records(spark, raw)).panel([measure], range(7)))
+    below_aggregates = re.findall(f"{aggregate}.*?FileScan", text, re.DOTALL)
+    assert below_aggregates
+    assert all("LeftSemi" in part for part in below_aggregates)
+
+
+def largest_share(df):
+    """The share of the rows that the busiest task of the last stage returns."""
+    placed = df.select("*", F.spark_partition_id().alias("task")).toArrow()
+    return max(Counter(placed["task"].to_pylist()).values()) / len(placed)
 
 
 def spans_of(rows):
@@ -82,25 +106,23 @@ def spans_of(rows):
 def test_a_single_key_is_spread_over_the_tasks(spark, operator):
     minutes = "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2203-01-01 00:00:00') AS t"
     rows = spark.range(100_000).selectExpr("id DIV 100000 AS k", minutes, "id AS x")
-    placed = operator(rows).select("*", F.spark_partition_id().alias("task")).toArrow()
-    sizes = Counter(placed["task"].to_pylist()).values()
-    assert max(sizes) < sum(sizes) / 3
-
-
-def test_a_long_stay_is_split_where_its_assessments_meet_the_cohort(spark, ward, configure, plan):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    assert largest_share(operator(rows)) < 1 / 3
+
+
+def test_a_single_busy_day_is_spread_over_the_tasks(spark):
+    seconds = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2203-01-01 06:00:00') AS t"
+    rows = spark.range(30_000).selectExpr("id DIV 30000 AS k", seconds)
+    assert largest_share(temporal.interval_join(rows, spans_of(rows), ["k"], "t", "a", "b")) < 0.4
+
+
+def test_a_long_stay_is_split_where_its_assessments_meet_the_cohort(spark, ward, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
     ward.stay()
     for minute in range(2000):
         ward.assessment(at(minutes=minute), eyes=4)
     assessments = tables.gcs_assessments(spark, ward.save())
-    assert len(assessments.collect()) == 2000
-    assert "skew=true" in plan(assessments)
+    assert assessments.count() == 2000
+    assert largest_share(assessments) < 1 / 3
 
 
 def test_sorted_panel_is_in_order_across_its_files(spark, built, tmp_path):
