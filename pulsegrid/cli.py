@@ -15,6 +15,7 @@ from pulsegrid.plans import (
     analyst,
     baselines,
     build,
+    corrections,
     datasets,
     forests,
     ingest,
@@ -23,18 +24,17 @@ from pulsegrid.plans import (
     quality,
     refresh,
     tables,
+    validation,
 )
 from pulsegrid.session import build_session
 from pulsegrid.sources.database import Database
-from pulsegrid.sources.records import Records
-from pulsegrid.sources.schemas import SCHEMAS
 from pulsegrid.sources.scratch import release_scratch
 from pulsegrid.sources.store import Store, Versions
 from pulsegrid.streaming import aggregates, deliveries, lookback, risk
 
 _JOB_MODULES = (
-    *(ingest, tables, build, refresh, analyst, quality, profile),
-    *(datasets, baselines, forests, networks),
+    *(ingest, tables, build, refresh, corrections, analyst, quality, profile),
+    *(datasets, baselines, forests, networks, validation),
     *(deliveries, aggregates, lookback, risk),
 )
 # A job's parameters of these types become options.
@@ -56,7 +56,6 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", dest="output_dir", help="folder for stored tables and models")
     common.add_argument("--master", help="Spark master; leave it out under spark-submit")
     common.add_argument("--show", type=int, default=20, help="number of result rows to print")
 
@@ -66,7 +65,16 @@ def _parser() -> argparse.ArgumentParser:
     def add_command(job: Callable) -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
-        return commands.add_parser(job.__name__, help=summary, description=text, parents=[common])
+        command = commands.add_parser(
+            job.__name__, help=summary, description=text, parents=[common]
+        )
+        command.add_argument(
+            "--output",
+            dest="output_dir",
+            required="output_dir" in inspect.signature(job).parameters,
+            help="folder for stored tables and models",
+        )
+        return command
 
     for job in jobs().values():
         command = add_command(job)
@@ -88,6 +96,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.annotation == "bool":
         command.add_argument(flag, action="store_true")
+    elif parameter.annotation == "Sequence[int]":
+        command.add_argument(flag, type=int, nargs="+", default=argparse.SUPPRESS)
     elif parameter.name == "model":
         command.add_argument(flag, help="a saved network, such as <output>/models/lstm_mortality")
     elif parameter.annotation in _OPTION_TYPES and parameter.name != "output_dir":
@@ -106,10 +116,6 @@ def _run(spark: SparkSession, name: str, options: dict) -> DataFrame:
         database = Database(options.pop("url"), jdbc_options, options.pop("connections"))
         return getattr(ingest, name)(spark, database, **options)
 
-    records = Records(spark, options["data_dir"])
-    for table in SCHEMAS:
-        if table in records:
-            records.check(table)
     if options.get("model"):
         options["model"] = SequenceModel.load(Versions(spark, options["model"]))
     job = jobs()[name]

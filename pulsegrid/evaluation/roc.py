@@ -51,6 +51,28 @@ def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "probability") ->
     return groups.agg(positives.alias("n_positive"), negatives.alias("n_negative"), area)
 
 
+def auc_with_error(scored: DataFrame, by: Sequence[str], score: str = "probability") -> DataFrame:
+    """Per group: ``roc_auc`` and its standard error ``auc_se`` (DeLong et al., 1988).
+
+    A row's placement is the share of the other label's rows that it is rightly ordered against. The
+    error follows from the placements' variances, so it needs two rows of each label.
+    """
+    placements = {
+        "tp": 1 - F.try_divide(F.col("fp_so_far") - F.col("fp") / 2, "fp_overall"),
+        "fp": F.try_divide(F.col("tp_so_far") - F.col("tp") / 2, "tp_overall"),
+    }
+
+    def variance_of_mean(rows: str) -> Column:
+        n, placement = F.sum(rows), F.when(F.col(rows) > 0, placements[rows])
+        mean, square = (F.try_divide(F.sum(F.col(rows) * placement**k), n) for k in (1, 2))
+        differ = (F.min(placement) < F.max(placement)).cast("int")
+        return F.try_divide(differ * F.abs(square - mean**2), n - 1)
+
+    error = F.sqrt(variance_of_mean("tp") + variance_of_mean("fp")).alias("auc_se")
+    area = _area(F.sum(_pairs_won()), F.sum("tp"), F.sum("fp"))
+    return _steps(scored, by, score).groupBy(*by).agg(area, error)
+
+
 def roc_curve(
     scored: DataFrame,
     by: Sequence[str],

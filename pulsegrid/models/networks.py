@@ -18,12 +18,27 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from pulsegrid.models.arrays import NamedVectors, sum_over_batches, to_lists, to_matrix
 from pulsegrid.models.lstm import block_sizes, loss_and_gradient, probabilities
+from pulsegrid.operators.reshape import replicate
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Versions
 
 HIDDEN_UNITS = 5
 
 
+@dataclass(frozen=True)
+class Training:
+    """How large a network is, and how it is trained: ``batches`` updates in each epoch."""
+
+    epochs: int = 10
+    batches: int = 3
+    hidden_size: int = HIDDEN_UNITS
+    learning_rate: float = 0.05
+
+    def __post_init__(self):
+        if min(self.epochs, self.batches, self.hidden_size) < 1:
+            raise ValueError("epochs, batches and hidden_size must be positive")
+
+
 @dataclass(frozen=True)
 class SequenceModel:
     """One network over all signals, or one per signal, with all that is needed to apply it.
@@ -39,8 +54,8 @@ class SequenceModel:
     scale: list[float] | float = 1.0
     hidden: int = HIDDEN_UNITS
 
-    def save(self, target: Versions) -> None:
-        target.publish({"model": asdict(self)})
+    def save(self, target: Versions, training: Training | None = None) -> None:
+        target.publish({"model": asdict(self), "training": training and asdict(training)})
 
     @staticmethod
     def load(source: Versions) -> SequenceModel:
@@ -177,19 +192,19 @@ def train_full_batch(
     return model, history
 
 
-def train_in_batches(
-    train: DataFrame, model: SequenceModel, epochs: int = 10, batches: int = 3, rate: float = 0.05
-) -> SequenceModel:
-    """Several updates per epoch, each on its own random share of the stays.
+def train_in_batches(train: DataFrame, model: SequenceModel, training: Training) -> SequenceModel:
+    """Deal the stays into random batches anew in every epoch, and update once for each batch.
 
-    The shares are stored apart, so an epoch reads every sequence once.
+    The batches are stored apart, so an update reads only its own sequences.
     """
-    batch = F.pmod(F.xxhash64("icustay_id"), F.lit(batches)).alias("batch")
-    rows = train.select(F.lit("train").alias("split"), "label", "vitals", batch)
-    stored = materialize(rows, partition_by="batch")
-    shares = [stored.where(F.col("batch") == number) for number in range(batches)]
-    optimiser = Adam(rate)
-    for share in shares * epochs:
-        for _, gradient in mean_loss_and_gradient(share, model).values():
+    epochs, batches = training.epochs, training.batches
+    step = F.col("epoch") * batches + F.pmod(F.xxhash64("icustay_id", "epoch"), F.lit(batches))
+    rows = replicate(train, "epoch", range(epochs)).select(
+        F.lit("train").alias("split"), "label", "vitals", step.alias("step")
+    )
+    stored, optimiser = materialize(rows, partition_by="step"), Adam(training.learning_rate)
+    for number in range(epochs * batches):
+        batch = stored.where(F.col("step") == number)
+        for _, gradient in mean_loss_and_gradient(batch, model).values():
             model = optimiser.step(model, gradient)
     return model

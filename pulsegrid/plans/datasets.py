@@ -16,7 +16,7 @@ from pulsegrid.clinical.sequences import (
 )
 from pulsegrid.clinical.study import Study, open_study
 from pulsegrid.models import preparation
-from pulsegrid.operators.reshape import with_placeholders
+from pulsegrid.operators.reshape import melt, with_placeholders
 from pulsegrid.operators.splits import deal_folds, random_split
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
@@ -71,16 +71,14 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> Data
     return deal_folds(stays, "icustay_id", ["label"], folds)
 
 
-def _split_features(study: Study, horizons: tuple[int, ...], test_from: str) -> DataFrame:
+def split_features(study: Study, horizons: tuple[int, ...], test_from: str) -> DataFrame:
+    """The included stays' features with their ``split`` by the calendar."""
     splits = study.stays.select("icustay_id", by_calendar(test_from))
     return study.features(horizons).join(splits, "icustay_id")
 
 
-def empty_feature_screen(
-    spark: SparkSession, data_dir: str, test_from: str = TEST_FROM
-) -> DataFrame:
-    """How many training stays have each model input; one that none has cannot be learned from."""
-    train = _split_features(open_study(spark, data_dir), HORIZONS, test_from).where(IS_TRAIN)
+def _screen_inputs(study: Study, test_from: str) -> DataFrame:
+    train = split_features(study, HORIZONS, test_from).where(IS_TRAIN)
     counts = preparation.count_present(
         with_placeholders(train, "horizon", HORIZONS),
         ["horizon"],
@@ -91,11 +89,39 @@ def empty_feature_screen(
     return counts.select("horizon", "feature", kind.alias("kind"), "n_present", kept.alias("kept"))
 
 
+def empty_feature_screen(
+    spark: SparkSession, data_dir: str, test_from: str = TEST_FROM
+) -> DataFrame:
+    """How many training stays have each model input; one that none has cannot be learned from."""
+    return _screen_inputs(open_study(spark, data_dir), test_from)
+
+
+def encoded_input_counts(
+    spark: SparkSession, data_dir: str, test_from: str = TEST_FROM
+) -> DataFrame:
+    """Per horizon and kind of input: how many are dropped, and how many positions the rest fill."""
+    study = open_study(spark, data_dir)
+    train = study.stays.select(*CATEGORICAL_INPUTS, by_calendar(test_from)).where(IS_TRAIN)
+    categories = melt(train, [], CATEGORICAL_INPUTS, "feature", "category").distinct()
+    inputs = _screen_inputs(study, test_from).join(
+        categories.groupBy("feature").agg(F.count("*").alias("n_categories")), "feature", "left"
+    )
+    return (
+        inputs.withColumn("kind", F.explode(F.array("kind", F.lit("all"))))
+        .groupBy("horizon", "kind")
+        .agg(
+            F.expr("int(count(*)) AS n_inputs"),
+            F.expr("int(count_if(NOT kept)) AS n_dropped"),
+            F.expr("sum(if(kept, coalesce(n_categories, 1), 0)) AS n_encoded"),
+        )
+    )
+
+
 def approx_feature_medians(
     spark: SparkSession, data_dir: str, test_from: str = TEST_FROM
 ) -> DataFrame:
     """Fill values for the numeric inputs from sketches, which spares shuffling the values."""
-    train = _split_features(open_study(spark, data_dir), HORIZONS, test_from).where(IS_TRAIN)
+    train = split_features(open_study(spark, data_dir), HORIZONS, test_from).where(IS_TRAIN)
     return preparation.approximate_medians(train, ["horizon"], NUMERIC_INPUTS)
 
 
@@ -103,7 +129,7 @@ def median_imputation(
     spark: SparkSession, data_dir: str, test_from: str = TEST_FROM, horizon: int = 6
 ) -> DataFrame:
     """Every stay's numeric inputs, with gaps filled by the training stays' medians."""
-    features = materialize(_split_features(open_study(spark, data_dir), (horizon,), test_from))
+    features = materialize(split_features(open_study(spark, data_dir), (horizon,), test_from))
     medians = preparation.learn_medians(features.where(IS_TRAIN), NUMERIC_INPUTS)[()]
     return preparation.imputed_rows(features, "icustay_id", medians)
 
@@ -135,7 +161,7 @@ def feature_matrix(
     horizon: int = 6,
 ) -> DataFrame:
     """One input vector per stay, under a preparation that is fitted on training stays and saved."""
-    features = materialize(_split_features(open_study(spark, data_dir), (horizon,), test_from))
+    features = materialize(split_features(open_study(spark, data_dir), (horizon,), test_from))
     fitted = preparation.fit_preparation(features.where(IS_TRAIN), MODEL_INPUTS)
     fitted.save(Store(spark, output_dir).model(f"preparation_{horizon}h"))
     label = F.col("hospital_expire_flag").alias("label")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +16,13 @@ from pulsegrid.clinical.panel import ALL_MEASURES
 from pulsegrid.clinical.sequences import SEQUENCE_HOURS, SEQUENCE_VITALS
 from pulsegrid.clinical.study import Study, open_study
 from pulsegrid.evaluation.metrics import accuracy
+from pulsegrid.evaluation.roc import roc_auc
 from pulsegrid.models import networks
+from pulsegrid.models.networks import Training
 from pulsegrid.models.search import Search, tune
 from pulsegrid.models.trees import Settings
 from pulsegrid.plans.datasets import (
+    IS_TEST,
     IS_TRAIN,
     MODEL_INPUTS,
     by_calendar,
@@ -24,6 +30,7 @@ from pulsegrid.plans.datasets import (
     split_sequences,
     three_way,
 )
+from pulsegrid.session import map_concurrently
 from pulsegrid.sources.scratch import lookup_frame, materialize
 from pulsegrid.sources.store import Store
 
@@ -33,22 +40,26 @@ ENSEMBLE_SETTINGS = Settings(
 _STAY = ("icustay_id", "split", "label")
 
 
-def _train(
-    panel: DataFrame, stays: DataFrame, per_signal: bool, epochs: int
-) -> tuple[networks.SequenceModel, DataFrame]:
-    """Networks trained on 60% of the labelled stays, and the sequences of all labelled stays."""
+def _labelled_sequences(panel: DataFrame, stays: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The sequences of the stays with a known outcome, split 60/20/20, and their fill values."""
     sequences, fills = split_sequences(panel, labelled(stays), three_way())
-    sequences = materialize(labelled(sequences))
+    return materialize(labelled(sequences)), fills
+
+
+def _train(
+    sequences: DataFrame, fills: dict[str, float], per_signal: bool, training: Training
+) -> networks.SequenceModel:
     train = sequences.where(IS_TRAIN)
-    start = networks.random_start(train, fills, per_signal)
-    return networks.train_in_batches(train, start, epochs), sequences
+    start = networks.random_start(train, fills, per_signal, hidden=training.hidden_size)
+    return networks.train_in_batches(train, start, training)
 
 
 def _train_and_test(
-    study: Study, store: Store, name: str, per_signal: bool, epochs: int
+    study: Study, store: Store, name: str, per_signal: bool, training: Training
 ) -> DataFrame:
-    model, sequences = _train(sequence_panel(study), study.stays, per_signal, epochs)
-    model.save(store.model(name))
+    sequences, fills = _labelled_sequences(sequence_panel(study), study.stays)
+    model = _train(sequences, fills, per_signal, training)
+    model.save(store.model(name), training)
     scored = materialize(networks.predict_sequences(sequences, model, _STAY))
     groups = ["vital", "split"] if per_signal else ["split"]
     store.table(f"{name}_accuracy").replace(accuracy(scored, groups))
@@ -56,32 +67,96 @@ def _train_and_test(
 
 
 def lstm_mortality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = Training.epochs,
+    batches: int = Training.batches,
+    hidden_size: int = Training.hidden_size,
+    learning_rate: float = Training.learning_rate,
 ) -> DataFrame:
     """Train, save and test one network over seven hours of six vitals."""
     study, store = open_study(spark, data_dir), Store(spark, output_dir)
-    return _train_and_test(study, store, "lstm_mortality", per_signal=False, epochs=epochs)
+    training = Training(epochs, batches, hidden_size, learning_rate)
+    return _train_and_test(study, store, "lstm_mortality", per_signal=False, training=training)
 
 
 def lstm_per_vital(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = Training.epochs,
+    batches: int = Training.batches,
+    hidden_size: int = Training.hidden_size,
+    learning_rate: float = Training.learning_rate,
 ) -> DataFrame:
     """Train, save and test one network per vital, all six in the same passes over the data."""
     study, store = open_study(spark, data_dir), Store(spark, output_dir)
-    return _train_and_test(study, store, "lstm_per_vital", per_signal=True, epochs=epochs)
+    training = Training(epochs, batches, hidden_size, learning_rate)
+    return _train_and_test(study, store, "lstm_per_vital", per_signal=True, training=training)
+
+
+def lstm_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden_sizes: Sequence[int] = (5, 20),
+    batch_counts: Sequence[int] = (4, 16),
+    learning_rate: float = 0.01,
+    epochs: int = Training.epochs,
+) -> DataFrame:
+    """Choose a network's size and batch count by validation loss; save and test the best."""
+    study = open_study(spark, data_dir)
+    sequences, fills = _labelled_sequences(sequence_panel(study), study.stays)
+    choices = dict.fromkeys(product(hidden_sizes, batch_counts))
+    candidates = [Training(epochs, batches, size, learning_rate) for size, batches in choices]
+
+    def scored(model: networks.SequenceModel, split: str) -> DataFrame:
+        return networks.predict_sequences(sequences.where(F.col("split") == split), model, _STAY)
+
+    def share_correct(rows: DataFrame) -> float | None:
+        return accuracy(rows, []).selectExpr("try_divide(n_correct, n)").first()[0]
+
+    def trial(training: Training) -> tuple:
+        model = _train(sequences, fills, per_signal=False, training=training)
+        results = networks.mean_loss_and_gradient(sequences.where(f"NOT {IS_TEST}"), model)
+        losses = {split: loss.item() for split, (loss, _) in results.items()}
+        validated = share_correct(scored(model, "validation"))
+        return model, losses.get("train"), losses.get("validation"), validated
+
+    models, *figures = zip(*map_concurrently(spark, trial, candidates), strict=True)
+    losses = [math.inf if loss is None else loss for loss in figures[1]]
+    best = losses.index(min(losses))
+    models[best].save(Store(spark, output_dir).model("lstm_best"), candidates[best])
+    test = materialize(scored(models[best], "test"))
+    tested = True, share_correct(test), roc_auc(test, []).first().roc_auc
+    rows = [
+        (one.hidden_size, one.batches, *found, *(tested if n == best else (False, None, None)))
+        for n, (one, *found) in enumerate(zip(candidates, *figures, strict=True))
+    ]
+    schema = (
+        "hidden_size int, n_batches int, train_loss double, validation_loss double,"
+        " validation_accuracy double, best boolean, test_accuracy double, test_auc double"
+    )
+    return lookup_frame(spark, rows, schema)
 
 
 def lstm_forest_ensemble(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    epochs: int = 10,
+    epochs: int = Training.epochs,
+    batches: int = Training.batches,
+    hidden_size: int = Training.hidden_size,
+    learning_rate: float = Training.learning_rate,
     settings: Settings = ENSEMBLE_SETTINGS,
 ) -> DataFrame:
     """Predict death with a forest in which the per-vital networks stand in for those vitals."""
     study, store = open_study(spark, data_dir), Store(spark, output_dir)
     panel = materialize(study.panel(hours=SEQUENCE_HOURS))
-    model, sequences = _train(panel, study.stays, per_signal=True, epochs=epochs)
+    training = Training(epochs, batches, hidden_size, learning_rate)
+    sequences, fills = _labelled_sequences(panel, study.stays)
+    model = _train(sequences, fills, per_signal=True, training=training)
     risks = {f"{vital}_risk": F.col("probabilities")[i] for i, vital in enumerate(SEQUENCE_VITALS)}
     scored = networks.score_sequences(sequences, model, _STAY).withColumns(risks)
 
@@ -92,12 +167,12 @@ def lstm_forest_ensemble(
     numeric = [name for name in NUMERIC_INPUTS if name not in summaries(SEQUENCE_VITALS)]
     search = Search(replace(MODEL_INPUTS, numeric=(*numeric, *risks)), 2, (settings,), "roc_auc")
     forest = tune(examples.where(IS_TRAIN), search, [horizon])[horizon].forest
-    model.save(store.model("ensemble_networks"))
+    model.save(store.model("ensemble_networks"), training)
     forest.save(store.model("ensemble_forest"))
     return forest.score(examples, _STAY)
 
 
-def _sequences_for(
+def sequences_for(
     study: Study, model: networks.SequenceModel | None
 ) -> tuple[DataFrame, networks.SequenceModel]:
     """All included stays' sequences, filled as ``model`` expects, and that or the sine network."""
@@ -110,7 +185,7 @@ def lstm_batch_scoring(
     spark: SparkSession, data_dir: str, model: networks.SequenceModel | None = None
 ) -> DataFrame:
     """Score every included stay with a given network, by default the untrained sine network."""
-    sequences, model = _sequences_for(open_study(spark, data_dir), model)
+    sequences, model = sequences_for(open_study(spark, data_dir), model)
     return networks.predict_sequences(sequences, model, ["icustay_id"])
 
 
@@ -118,7 +193,7 @@ def sequence_accuracy_by_split(
     spark: SparkSession, data_dir: str, model: networks.SequenceModel | None = None
 ) -> DataFrame:
     """A given network's accuracy on the stays before and within the test period."""
-    sequences, model = _sequences_for(open_study(spark, data_dir), model)
+    sequences, model = sequences_for(open_study(spark, data_dir), model)
     scored = networks.predict_sequences(labelled(sequences), model, _STAY)
     return accuracy(scored, ["split"]).withColumnRenamed("n", "n_stays")
 
@@ -131,7 +206,7 @@ def lstm_training_steps(
     epochs: int = 10,
 ) -> DataFrame:
     """Train a given network repeatably, one update per epoch; save it and report every loss."""
-    sequences, start = _sequences_for(open_study(spark, data_dir), model)
+    sequences, start = sequences_for(open_study(spark, data_dir), model)
     trained, history = networks.train_full_batch(labelled(sequences), start, epochs)
     trained.save(Store(spark, output_dir).model("lstm_full_batch"))
     rows = [(epoch, loss.get("train"), loss.get("test")) for epoch, loss in enumerate(history)]

@@ -3,12 +3,19 @@
 import pyarrow.parquet as pq
 import pytest
 
+from pulsegrid.clinical.features import NUMERIC_INPUTS
+from pulsegrid.plans import ingest
+from pulsegrid.plans.analyst import sequence_input
 from pulsegrid.plans.build import build_feature_tables, recipes
+from pulsegrid.plans.corrections import corrections_to_features
 from pulsegrid.plans.refresh import late_rows_refresh
+from pulsegrid.plans.tables import hourly_vitals
+from pulsegrid.sources.records import Records, StaleTableError
 from pulsegrid.sources.schemas import SchemaError
 from pulsegrid.sources.store import Store
+from pulsegrid.streaming.aggregates import stream_hourly_vitals
 from tests.support import Stopped, assert_same_rows, defined, stop_before_publishing, values
-from tests.ward import at
+from tests.ward import Ward, at, chart_line
 
 FEATURES = {"stay_features_6h", "stay_features_12h", "stay_features_24h"}
 
@@ -82,3 +89,108 @@ def test_late_heart_rates_move_admit_and_renumber_stays(spark, ward):
         ]
         cohort = Store(spark, folder).table("icu_cohort").read()
         assert_same_rows(cohort, defined("icu_cohort", folder))
+
+
+def test_a_refresh_redoes_only_stays_with_new_late_rows(spark, ward):
+    def stays_written():
+        before = set(table.read().inputFiles())
+        vitals = late_rows_refresh(spark, ward.save(), folder)
+        assert_same_rows(vitals, defined("late_rows_refresh", folder))
+        added = set(table.read().inputFiles()) - before
+        return {stay for file in added for stay in pq.read_table(file)["icustay_id"].to_pylist()}
+
+    for stay in (1, 2):
+        ward.stay(stay)
+        ward.chart(211, at(1), 70, stay=stay, storetime=at(20))
+    folder = ward.save()
+    table = Store(spark, folder).table("hourly_vitals")
+    late_rows_refresh(spark, folder, folder)
+    assert stays_written() == set()
+    ward.chart(211, at(2), 80, stay=2, storetime=at(20))
+    assert stays_written() == {2}
+
+
+def test_built_tables_are_refused_once_an_input_has_changed(spark, ward):
+    ward.stay()
+    ward.chart(211, at(1), 90)
+    folder = ward.save()
+    build_feature_tables(spark, folder, folder)
+    hourly_vitals(spark, folder, folder)
+    with pytest.raises(StaleTableError, match="hourly_vitals .* since hourly_panel was built"):
+        sequence_input(spark, folder)
+
+    ward.chart(211, at(-3), 70, storetime=at(9))
+    late_rows_refresh(spark, ward.save(), folder)
+    with pytest.raises(StaleTableError, match="icu_cohort"):
+        sequence_input(spark, folder)
+    build_feature_tables(spark, folder, folder)
+    assert_same_rows(sequence_input(spark, folder), defined("sequence_input", folder))
+
+    pq.write_table(pq.read_table(f"{folder}/labevents.parquet"), f"{folder}/labevents.parquet")
+    with pytest.raises(StaleTableError, match="labevents"):
+        sequence_input(spark, folder)
+
+
+def test_later_jobs_read_the_merged_chart(spark, ward):
+    ward.chart(211, at(1), 90)
+    ward.stay()
+    ward.line(chart_line(row_id=1, stored=at(2), number=60))
+    folder = ward.save()
+    ingest.chart_corrections_merge(spark, folder, folder)
+    assert values(hourly_vitals(spark, folder), "heartrate") == [60]
+    ward.chart(211, at(2), 100)
+    with pytest.raises(StaleTableError, match="not a copy"):
+        hourly_vitals(spark, ward.save())
+
+
+def test_a_merge_into_a_loaded_chart_leaves_one_row_per_entry(spark, ward, tmp_path):
+    ward.stay()
+    ward.rows["chartevents"] *= 2
+    ward.line(chart_line(row_id=1, stored=at(2), number=60))
+    folder, output = ward.save(), str(tmp_path / "loaded")
+    Store(spark, output).table("chartevents").replace(Records(spark, folder)["chartevents"])
+    ingest.chart_corrections_merge(spark, folder, output)
+    chart = Records(spark, output)["chartevents"]
+    assert values(chart, "row_id", "valuenum", by="row_id") == [(1, 60), (2, None)]
+
+
+@pytest.mark.parametrize("job", [hourly_vitals, late_rows_refresh, stream_hourly_vitals])
+def test_a_missing_column_is_an_error(spark, ward, job):
+    folder, chart = ward.save(), ward.folder / "chartevents.parquet"
+    pq.write_table(pq.read_table(chart).drop_columns("error"), chart)
+    with pytest.raises(SchemaError, match="chartevents: error is missing"):
+        job(spark, folder)
+
+
+def test_corrections_reach_every_table_despite_a_stop(spark, ward, tmp_path):
+    ward.stay(2)
+    ward.stay(1)
+    ward.stay(3)
+    ward.chart(211, at(1), 90)
+    ward.chart(211, at(10), 80)
+    ward.line(chart_line(row_id=2, time=at(-2), stored=at(40), number=50))
+    ward.line(chart_line(row_id=7, stored=at(2), number=90, error=1))
+    ward.line("broken")
+    folder, store = ward.save(), Store(spark, tmp_path / "output")
+    corrected = Ward(tmp_path / "corrected")
+    merged = defined("chart_corrections_merge", folder).to_pylist()
+    corrected.rows = ward.rows | {"chartevents": merged}
+
+    def inputs(location):
+        rows = defined("stay_features", location).to_pylist()
+        return {(r["horizon"], r["icustay_id"], x): r[x] for r in rows for x in NUMERIC_INPUTS}
+
+    old, new = inputs(folder), inputs(corrected.save())
+    expected = {(*key, old[key], new.get(key)) for key in old if old[key] != new.get(key)}
+    assert {change[1] for change in expected} == {1, 2}
+
+    with stop_before_publishing("hourly_panel", after=1), pytest.raises(Stopped):
+        corrections_to_features(spark, folder, store.location)
+    with pytest.raises(StaleTableError):
+        sequence_input(spark, store.location)
+    assert set(corrections_to_features(spark, folder, store.location).collect()) == expected
+    assert values(store.table("chart_quarantine").read(), "reason") == ["shape"]
+    for name in (name for stage in recipes() for name in stage):
+        assert_same_rows(store.table(name).read(), defined(name, corrected.folder))
+    later = sequence_input(spark, store.location)
+    assert_same_rows(later, defined("sequence_input", corrected.folder))
