@@ -42,8 +42,8 @@ class Benchmark:
     benchmark takes several passes over the corpus and gives the same result.
 
     Null and empty texts have no words on either side. Items that share an id are one item, and an
-    item without an id hits words but is not listed. Each document row is judged on its own, whatever
-    its length, and keeps its other columns unless a result has the same name.
+    item without an id hits words but is not listed. Each document row is judged on its own,
+    whatever its length, and keeps its other columns unless a result has the same name.
     """
 
     def __init__(self, items: DataFrame, window_words: int = 10, bytes_per_pass: int = 16 << 20):
@@ -54,7 +54,7 @@ class Benchmark:
         self._bytes_per_pass = bytes_per_pass
 
     def find_in(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_words``, ``n_hit``, ``hit_spans`` (in words) and ``item_ids`` (sorted strings)."""
+        """Add ``n_words``, ``n_hit``, ``hit_spans`` (in words) and ``item_ids`` (sorted text)."""
         n_hit = total_length(F.col("hit_spans"))
         return restore(self._scan(docs), "n_words", "hit_spans", "item_ids", n_hit=n_hit)
 

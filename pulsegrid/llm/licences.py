@@ -59,8 +59,9 @@ class TemplateIndex:
         return [(self._names[number], round(cosine, 9)) for number, cosine in products.items()]
 
     def best(self, passages: Iterable[str], min_similarity: float) -> tuple[str, float] | None:
+        """The best of the passages' cosines, where any grant goes before a mere reservation."""
         found = (m for passage in passages for m in self.cosines(passage) if m[1] >= min_similarity)
-        return max(found, key=lambda match: (match[0] != NO_GRANT, match[1], match[0]), default=None)
+        return max(found, key=lambda m: (m[0] != NO_GRANT, m[1], m[0]), default=None)
 
 
 def scan_licences(
@@ -69,12 +70,12 @@ def scan_licences(
     min_similarity: float = 0.6,
     cues: str = CUES,
 ) -> DataFrame:
-    """The licence of every row of ``files`` (``path``, ``text``), with all its columns but the text.
+    """The licence of every row of ``files`` (``path``, ``text``), with all columns but the text.
 
     A file's own notice, anywhere in its text, comes first. Otherwise it inherits from the licence
-    file (LICENSE, COPYING and the like) of the nearest directory at or above it. A licence file that
-    matches no template passes on ``NOASSERTION``, as its terms replace those further up. Of several
-    in one directory the best match counts, and of equal ones the first by path.
+    file (LICENSE, COPYING and the like) of the nearest directory at or above it. A licence file
+    that matches no template passes on ``NOASSERTION``, as its terms replace those further up. Of
+    several in one directory the best match counts, and of equal ones the first by path.
 
     Adds ``licence``, ``similarity``, ``licence_path`` (the file that says so) and ``origin``
     (``own``, ``inherited`` or ``none``), in place of any columns with these names. A null or empty
@@ -137,7 +138,7 @@ def _directory_key(folders: Column) -> Column:
 
 
 def _inherited(scanned: DataFrame) -> DataFrame:
-    """Per ``directory``, the finding of the nearest licence file. Each directory climbs only once."""
+    """Per ``directory``, the finding of the nearest licence file. Each directory climbs once."""
     best_first = [F.col("licence") == NO_GRANT, F.desc("similarity"), "licence_path", "licence"]
     licence_files = first_per_group(scanned.where("is_licence_file"), ["directory"], best_first)
     declared = licence_files.select(
@@ -148,7 +149,8 @@ def _inherited(scanned: DataFrame) -> DataFrame:
         .where(F.col("directory").isNotNull())
         .distinct()
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folders"))))
-        .select("directory", "depth", _directory_key(F.slice("folders", 1, "depth")).alias("ancestor"))
+        .withColumn("ancestor", _directory_key(F.slice("folders", 1, "depth")))
     )
     reached = spread_join(ancestors, declared, "ancestor", "directory")
-    return first_per_group(reached, ["directory"], [F.desc("depth")]).select("directory", "inherited")
+    nearest = first_per_group(reached, ["directory"], [F.desc("depth")])
+    return nearest.select("directory", "inherited")

@@ -36,7 +36,7 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
         return self._taken().select(
             "document.doc_id", "size", "source_size", "target", "taken", "origin.source"
         )

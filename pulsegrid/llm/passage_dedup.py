@@ -42,8 +42,8 @@ class PassageSearch:
 
     Words are split at ASCII whitespace and compared by hash, with case. The document with the least
     id, nulls last, has the original; repeats within one document alone do not count. Null, blank
-    and short texts have no passages, and long ones are searched whole. Rows equal in id and text are
-    one document, and each gets that document's result.
+    and short texts have no passages, and long ones are searched whole. Rows equal in id and text
+    are one document, and each gets that document's result.
 
     The other settings change only the cost. Longer anchors mean more suffixes but fewer idle
     matches, and an anchor with more than ``max_suffixes`` is not sorted in a single task.
@@ -171,7 +171,7 @@ class PassageSearch:
             .agg(F.collect_list("start").alias("own"), F.collect_list("lent").alias("lent"))
         )
         own, lent = (F.coalesce(name, F.array()) for name in ("own", "lent"))
-        starts = crowded.select("document", F.flatten(F.transform("entries", starts_of)).alias("all"))
+        starts = crowded.withColumn("all", F.flatten(F.transform("entries", starts_of)))
         spans = F.concat(spans_at(F.array_except("all", own), True), spans_at(lent, False))
         return starts.join(originals, "document", "left").select("document", F.inline(spans))
 
@@ -199,4 +199,4 @@ def _whole_copies(scanned: DataFrame) -> DataFrame:
     copies = rows_of_groups(
         scanned, "content", "document", "low < high", low=F.min("document"), high=F.max("document")
     )
-    return copies.selectExpr("document", "0 AS start", "n_words AS `end`", "document > low AS later")
+    return copies.selectExpr("document", "0 AS start", "n_words AS end", "document > low AS later")

@@ -43,7 +43,7 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
 
 
 def passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str]]:
-    """Level and lower-case words of each line, and of each paragraph, which survives re-wrapping."""
+    """Level and lower-case words of each line and, as quotes get re-wrapped, of each paragraph."""
     plain = ((level, " ".join(_WORD.findall(body.casefold()))) for level, body in lines)
     for (level, filled), run in groupby(plain, key=lambda line: (line[0], bool(line[1]))):
         if filled:
@@ -126,23 +126,24 @@ def format_chats(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
     ).drop("messages")
 
 
+def _hash(words: str) -> int:
+    return int.from_bytes(blake2b(words.encode(), digest_size=8).digest(), signed=True)
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     def parse_one(text: str) -> tuple:
         lines = quote_levels(text)
         own = "\n".join(body for level, body in lines if level == 0).lstrip("\r\n").rstrip()
-        hashed = [
-            (int.from_bytes(blake2b(w.encode(), digest_size=8).digest(), signed=True), level, len(w))
-            for level, w in passages(lines)
-        ]
+        hashed = [(_hash(words), level, len(words)) for level, words in passages(lines)]
         return own, max(level for level, _ in lines), hashed
 
     passage = "struct<hash: long, level: int, length: int>"
 
     @F.arrow_udf(f"text string, quote_depth int, passages array<{passage}>")
     def parse(texts: pa.Array) -> pa.Array:
-        hashed = pa.list_(pa.struct({"hash": pa.int64(), "level": pa.int32(), "length": pa.int32()}))
-        result = pa.struct({"text": pa.string(), "quote_depth": pa.int32(), "passages": hashed})
-        return pa.array([parse_one(text) for text in texts.to_pylist()], result)
+        hashed = pa.struct({"hash": pa.int64(), "level": pa.int32(), "length": pa.int32()})
+        fields = {"text": pa.string(), "quote_depth": pa.int32(), "passages": pa.list_(hashed)}
+        return pa.array([parse_one(text) for text in texts.to_pylist()], pa.struct(fields))
 
     identity = F.struct("conv_id", "turn", "role", F.sha2(or_empty(), 256))
     return messages.select(

@@ -71,7 +71,9 @@ def _euler_tour(replies: DataFrame, max_in_task: int) -> DataFrame:
     family = ["conversation", "parent"]
     stretch = F.expr(f"number div {max_in_task}")
     seated = materialize(sequence_number(replies, "seat", family, stretch, ["number"]))
-    eldest = seated.where("seat = 1").selectExpr("conversation", "parent AS number", "number AS child")
+    eldest = seated.where("seat = 1").selectExpr(
+        "conversation", "parent AS number", "number AS child"
+    )
     linked = with_next(seated, family, "seat", ["number"])
     return linked.join(eldest, ["conversation", "number"], "left").selectExpr(
         "conversation",

@@ -37,7 +37,7 @@ class ShardMap:
 
 
 class ShardMaps:
-    """All versions of one map, as files in a folder. A version is never changed once it is there."""
+    """All versions of one map, as files in a folder. A stored version never changes."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)

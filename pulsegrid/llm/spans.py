@@ -54,7 +54,7 @@ def kept_items(items: Column, runs: Column) -> Column:
 
 
 def cut_words(text: Column, spans: Column, separators: str) -> Column:
-    """The text without the words in merged ``spans``; a word takes the separators after it along."""
+    """The text without the words in merged ``spans``; each takes the separators after it along."""
     lead = F.regexp_extract(text, f"^[{separators}]*", 0)
     rest = let(
         F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0),

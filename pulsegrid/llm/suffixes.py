@@ -22,7 +22,9 @@ def minimisers(words: Words, min_words: int, anchor_words: int) -> pa.ListArray:
     """
     places = np.arange(max(len(words.starts) - anchor_words + 1, 0))
     hashes = words.hashes(places, anchor_words)
-    least, covered, choices = (hashes << 32) | places.view(np.uint64), 1, min_words - anchor_words + 1
+    # A sliding minimum by doubling; the place rides in the low bits and settles ties.
+    least = (hashes << 32) | places.view(np.uint64)
+    covered, choices = 1, min_words - anchor_words + 1
     while covered < choices:
         step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -58,7 +60,7 @@ def extend_matches(suffixes: pa.RecordBatch, min_words: int) -> Iterator[pa.Reco
     A row has the words from its anchor on as ``right``, and those before it, nearest first, as
     ``left``. Rows that agree in their next n words form an unbroken run, which comparing neighbours
     reveals; a second sort does the same for the words before. A match that reaches ``back`` words
-    to the left needs the rest of ``min_words`` to the right, so its rows share a run in both orders.
+    to the left needs the rest of ``min_words`` to the right, so its rows share both runs.
     """
     right, n_right = _padded(suffixes["right"], min_words)
     left, n_left = _padded(suffixes["left"], min_words)

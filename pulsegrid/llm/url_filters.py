@@ -63,9 +63,10 @@ def index_rules(rules: DataFrame, frequencies: DataFrame) -> DataFrame:
     host = F.coalesce(F.nullif(fold_ascii(F.col("host")), F.lit("")), F.lit("*"))
     path = or_empty("path")
     unknown = F.raise_error(F.concat(F.lit("unknown verdict: "), or_empty("verdict")))
+    verdict = F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict")).otherwise(unknown)
     choices = rules.select(
         F.concat(host, path).alias("rule"),
-        F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict")).otherwise(unknown).alias("verdict"),
+        verdict.alias("verdict"),
         F.concat(F.lit(r"(?s)(?:\A|\.)"), _pattern(host), F.lit(r"\z")).alias("host_pattern"),
         F.concat(F.lit(r"(?s)\A"), _pattern(path)).alias("path_pattern"),
         F.explode(_tokens(host, F.concat(path, F.lit("*")), _LITERAL_TOKEN)).alias("token"),

@@ -31,7 +31,7 @@ def test_job_matches_its_definition(spark, raw, job):
 def test_shard_assignment_describes_every_document(spark, raw):
     texts = dict(values(jobs.read_table(spark, raw, "documents"), "doc_id", "text"))
     rows = jobs.shard_assignment(spark, raw).collect()
-    expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in texts.items()]
+    expected = [(n, len(t.encode()) + 16, zlib.crc32(t.encode())) for n, t in texts.items()]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     counts = Counter(row.shard for row in rows)
     places = [(shard, slot) for shard in range(jobs.N_SHARDS) for slot in range(counts[shard])]

@@ -29,7 +29,7 @@ def test_sparse_cosines_equal_dense_ones_and_every_wording_finds_itself():
 def test_notices(frame):
     header = "\n".join(f" * {part}" for part in TEMPLATES["Apache-2.0"][1].split("the "))
     cases = [
-        (f"/* Copyright 2020 Made Up. All rights reserved.\n *\n{header}\n */\nint x;", "Apache-2.0"),
+        (f"/* Copyright Made Up. All rights reserved.\n *\n{header}\n */\nint x;", "Apache-2.0"),
         ("# SPDX-License-Identifier: LGPL-2.1\nimport os", "LGPL-2.1"),
         (f"{prose(50_000, 0)} Released under the MIT License. {prose(30, 1)}", "MIT"),
         (f"{prose(80, 2)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
@@ -43,8 +43,8 @@ def test_notices(frame):
 
 
 def test_inheritance_matches_climbing_the_tree(frame):
-    rng = random.Random(0)
-    folders = [PurePosixPath(*rng.choices(["a", "ab", "é"], k=rng.randint(1, 5))) for _ in range(150)]
+    rng, names = random.Random(0), ["a", "ab", "é"]
+    folders = [PurePosixPath(*rng.choices(names, k=rng.randint(1, 5))) for _ in range(150)]
     terms = [("MIT", MIT), ("GPL-2.0", GPL), (UNRECOGNISED, "Ask us first.")]
     declared = {folder: rng.choice(terms) for folder in folders[:40] if folder.parts != ("a",)}
     rows = [(f"{folder}/COPYING", text) for folder, (_, text) in declared.items()]

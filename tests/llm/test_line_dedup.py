@@ -42,7 +42,8 @@ def test_bitmaps_are_run_lengths_and_fit_only_their_own_text(frame):
     bitmaps = keep_bitmaps(docs)
     assert values(bitmaps, "keep_runs", by="document") == [[2], [2, 3, 1]]
     assert untouched_columns(apply_bitmaps(docs, bitmaps)) == set(CLASHING) - {"n_lines"}
-    assert values(apply_bitmaps(frame(DOCS, [(2, "a")]), bitmaps), "text", "n_lines") == [("a", None)]
+    changed = frame(DOCS, [(2, "a")])
+    assert values(apply_bitmaps(changed, bitmaps), "text", "n_lines") == [("a", None)]
 
 
 def test_empty_table(frame):

@@ -20,7 +20,7 @@ def targets_by_resharing(sizes):
     while True:
         others = {source: WEIGHTS.get(source, 0) for source in sizes if source not in capped}
         per_weight = (sum(sizes.values()) - sum(capped.values())) / sum(others.values())
-        over = {s: 3 * sizes[s] for s, weight in others.items() if weight * per_weight > 3 * sizes[s]}
+        over = {s: 3 * sizes[s] for s, w in others.items() if w * per_weight > 3 * sizes[s]}
         if not over:
             return capped | {source: weight * per_weight for source, weight in others.items()}
         capped |= over
@@ -31,7 +31,8 @@ def rows():
     rng = random.Random(0)
     sources = ["big"] * 300 + ["middle"] * 70 + ["small"] * 5 + [None] * 35 + ["unlisted"] * 9
     rows = [(n, "w " * rng.randrange(60), source) for n, source in enumerate(sources)]
-    return [*rows, rows[0], (None, "a b", "small"), (900, None, "blank"), (901, "w\n" * 3000, "big")]
+    odd = [rows[0], (None, "a b", "small"), (900, None, "blank"), (901, "w\n" * 3000, "big")]
+    return rows + odd
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,8 @@ def test_every_source_gives_its_target(rows, mixture):
     targets = targets_by_resharing(sizes)
     assert Counter(row.doc_id for row in usage) == Counter(row[0] for row in rows)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())

@@ -22,7 +22,7 @@ def counts(text):
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = list(zip(own, own[1:], own[2:], strict=False))
     times = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)})
+    repeats = len({i + k for i, one in enumerate(windows) if times[one] > 1 for k in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(own) < 50 or 2 * repeats > len(own)
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), repeats, failed

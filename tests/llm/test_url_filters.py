@@ -41,10 +41,11 @@ def judged(url):
 def test_matches_brute_force(frame):
     rng = random.Random(0)
     labels = ["www", "WWW", "example", "notexample", "shop", "ads", "bad", "é", "É", "test"]
+    endings = ["test", "invalid", "test:80"]
     folders = ["en", "EN", "english", "é", "a.b+(c)", "aXb+(c)", "x", "yz", "zyx", "", "\n"]
 
     def url():
-        host = [*rng.choices(labels, k=rng.randrange(3)), rng.choice(["test", "invalid", "test:80"])]
+        host = [*rng.choices(labels, k=rng.randrange(3)), rng.choice(endings)]
         path = "".join(f"/{folder}" for folder in rng.choices(folders, k=rng.randrange(4)))
         return f"https://{'.'.join(host)}{path}{rng.choice(['', '?u=http://shop.test/e', '#/en/'])}"
 
@@ -62,7 +63,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(frame):
     frequencies = frequencies.withColumn("token", F.xxhash64("part", "word"))
     everything = frame("group_size long", [(100,)]).withColumn("token", F.xxhash64(F.lit("")))
     frequencies = frequencies.unionByName(everything, allowMissingColumns=True)
-    rules = [("block", "shop.test", "/en/ca"), ("block", "*shop.test", "/en/"), ("block", "*", "/ca")]
+    patterns = [("shop.test", "/en/ca"), ("*shop.test", "/en/"), ("*", "/ca")]
+    rules = [("block", *pattern) for pattern in patterns]
     index = index_rules(frame(RULE_COLUMNS, rules), frequencies)
     assert values(index, "word", by="group_size") == ["shop", "en", None]
 
