@@ -13,7 +13,7 @@ from pulsegrid.sources.scratch import materialize
 
 
 def rows_of_groups(
-    rows: DataFrame, key: str, spread_by: str | Column, having: str, **values: Column
+    rows: DataFrame, key: str, spread_by: str | Column, having: str = "true", **values: Column
 ) -> DataFrame:
     """The rows of the groups that satisfy ``having``, each with ``group_size`` and ``values``."""
     groups = materialize(group_sizes(rows, key, **values).where(having))

@@ -8,8 +8,9 @@
 4. Only the texts of the remaining pairs are sent to the tile, which verifies them exactly and
    returns one row per text: its number of links, and the least text it is connected to.
 
-A large group of near copies becomes many tiles, which bounds every task. Its links are all
-counted, though, and that work grows with their number.
+A group of near copies that overfills a cell is first compared with its own consensus. The texts
+close enough to that are provably all linked, so this clique needs no tiles within itself and costs
+linear time. Only looser members and outsiders go through tiles, which grow with their pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,11 +37,13 @@ from pulsegrid.llm.groups import rows_of_groups
 from pulsegrid.llm.minhash import ALPHABET, VALUE, Similarity, prune
 from pulsegrid.llm.words import in_chunks
 from pulsegrid.operators.ordering import first_per_group
-from pulsegrid.operators.skew import group_sizes, spread_join
+from pulsegrid.operators.skew import spread_join
 from pulsegrid.sources.scratch import materialize
 
 # A text fills one place in its cell, and one more for every so many words.
 _WORDS_PER_PLACE = 1024
+# A consensus is voted by so many texts of a group. A poor one costs time, never a link.
+_VOTERS = 15
 
 
 def jaccard_classes(
@@ -78,20 +81,23 @@ def _classify(docs: DataFrame, similarity: Similarity, cell_size: int) -> DataFr
     rows = docs.select(document_key().alias("document"), or_empty().cast("binary").alias("text"))
     signed = materialize(_signed(rows, similarity))
     texts = materialize(
-        group_sizes(
-            signed.where(F.col("signature").isNotNull()),
-            "content",
-            node=F.min("document"),
-            n_words=F.first("n_words"),
-            signature=F.first("signature"),
-        ).withColumn("number", F.monotonically_increasing_id())
+        signed.where(F.col("signature").isNotNull())
+        .groupBy("content")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("document").alias("node"),
+            *(F.first(name).alias(name) for name in ("n_words", "signature")),
+        )
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    placed = materialize(_placed_in_cells(texts, similarity, cell_size))
-    candidates = _screened(_tiles(placed), similarity)
-    links = materialize(_verified(candidates, texts, rows, similarity))
+    suspects = materialize(_sharing_a_bucket(texts, rows, similarity))
+    placed = materialize(_in_cells(suspects, _cliques(suspects, similarity, cell_size), cell_size))
+    verified = _verified(_screened(_tiles(placed), similarity), suspects, similarity)
+    proven = placed.where(F.col("clique").isNotNull()).select("node", "leader", "n_links")
+    links = materialize(verified.unionByName(proven))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("group_size") - 1
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     outcomes = (
         texts.join(counts, "node", "left")
         .join(component_leaders(links), "node", "left")
@@ -117,39 +123,97 @@ def _signed(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.withColumn("signed", sign("text")).select("document", content, "signed.*")
 
 
-def _placed_in_cells(texts: DataFrame, similarity: Similarity, cell_size: int) -> DataFrame:
-    """The texts that share any bucket, each with those ``buckets`` and its ``cell``."""
+def _sharing_a_bucket(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share any band with another, each with those ``buckets`` and its ``text``."""
     width = similarity.band_width * VALUE.itemsize
     bands = F.sequence(F.lit(0), F.lit(similarity.n_hashes // similarity.band_width - 1))
     values = F.substring("signature", F.col("band") * width + 1, width)
     banded = texts.withColumn("band", F.explode(bands)).select(
-        "number", "n_words", F.xxhash64("band", values).alias("bucket")
+        "number", F.xxhash64("band", values).alias("bucket")
     )
-    places = F.sum(F.expr(f"1 + n_words div {_WORDS_PER_PLACE}"))
-    shared = rows_of_groups(banded, "bucket", "number", "group_size > 1", places=places)
-    homes = shared.groupBy("number").agg(
-        F.collect_list("bucket").alias("buckets"), F.max(F.struct("places", "bucket")).alias("home")
+    bodies = first_per_group(rows, ["document"], [F.length("text")]).toDF("node", "text")
+    return (
+        rows_of_groups(banded, "bucket", "number", "group_size > 1")
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("group_size", "bucket")).alias("buckets"))
+        .join(texts, "number")
+        .join(bodies, "node")
     )
-    part = F.pmod(F.xxhash64("content"), F.ceil(F.col("home.places") / cell_size))
-    return homes.join(texts, "number").select(
-        "number", "signature", "buckets", F.xxhash64("home.bucket", part).alias("cell")
+
+
+def _cliques(suspects: DataFrame, similarity: Similarity, cell_size: int) -> DataFrame:
+    """The ``number`` and ``clique`` of the texts that hug the consensus of an overfull group."""
+
+    @F.arrow_udf("binary")
+    def consensus(groups: pa.Array) -> pa.Array:
+        return pa.array([similarity.consensus(texts.as_py()) for texts in groups], pa.binary())
+
+    @F.arrow_udf("boolean")
+    def hugs(texts: pa.Array, common: pa.Array) -> pa.Array:
+        pairs = zip(texts, common, strict=True)
+        return pa.array([similarity.hugs(a.as_py(), b.as_py()) for a, b in pairs], pa.bool_())
+
+    # A group is named after the largest bucket that any of its texts' bucket mates is in.
+    visits = suspects.select("number", F.array_max("buckets").alias("home"), F.inline("buckets"))
+    overfull = visits.where(F.col("group_size") > cell_size).drop("group_size")
+    groups = rows_of_groups(overfull, "bucket", "number", largest=F.max("home"))
+    named = groups.groupBy("number").agg(F.max("largest")["bucket"].alias("clique"))
+    members = materialize(named.join(suspects.select("number", "content", "text"), "number"))
+
+    draw = F.row_number().over(Window.partitionBy("clique").orderBy("content"))
+    voters = members.withColumn("draw", draw).where(F.col("draw") <= _VOTERS)
+    agreed = voters.groupBy("clique").agg(consensus(F.collect_list("text")).alias("common"))
+    compared = spread_join(members, agreed, "clique", "number")
+    return compared.where(hugs("text", "common")).select("number", "clique")
+
+
+def _in_cells(suspects: DataFrame, cliques: DataFrame, cell_size: int) -> DataFrame:
+    """Deal each clique, and the other texts of each largest bucket, into cells.
+
+    For a clique's texts, ``leader`` and ``n_links`` describe their links within it.
+    """
+    home = F.when(F.col("clique").isNull(), F.array_max("buckets")["bucket"])
+    grouped = suspects.drop("text").join(cliques, "number", "left")
+    families = rows_of_groups(
+        materialize(grouped.withColumn("family", F.struct("clique", home.alias("home")))),
+        "family",
+        "number",
+        places=F.sum(F.expr(f"1 + n_words div {_WORDS_PER_PLACE}")),
+        leader=F.min("node"),
+        n_rows=F.sum("copies"),
+    )
+    part = F.pmod(F.xxhash64("content"), F.ceil(F.col("places") / cell_size))
+    return families.select(
+        *("number", "node", "signature", "clique", "leader"),
+        F.col("buckets.bucket").alias("buckets"),
+        (F.col("n_rows") - F.col("copies")).alias("n_links"),
+        F.xxhash64("leader", part).alias("cell"),
     )
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """One row per tile, with the members of its cell as ``own`` and of a second one as ``other``."""
-    cells = placed.groupBy("cell").agg(F.collect_list(F.struct("number", "signature")).alias("own"))
-    visits = placed.select("cell", F.explode("buckets").alias("bucket")).distinct()
+    """One row per tile, with the members of its cell as ``own`` and of a second one as ``other``.
+
+    All cells of a clique are one block, and only different blocks are paired.
+    """
+    blocked = placed.withColumn("block", F.coalesce("clique", "cell"))
+    visits = blocked.select("block", F.explode("buckets").alias("bucket")).distinct()
+    meetings = visits.join(visits.toDF("met", "bucket"), "bucket").where("block < met")
+    parts = blocked.select("block", "cell").distinct()
     neighbours = (
-        visits.join(visits.withColumnRenamed("cell", "second"), "bucket")
-        .where("cell < second")
-        .select("cell", "second")
+        meetings.select("block", "met")
         .distinct()
+        .join(parts, "block")
+        .join(parts.toDF("met", "second"), "met")
+        .select("cell", "second")
     )
-    seconds = cells.select(F.col("cell").alias("second"), F.col("own").alias("other"))
+    members = F.collect_list(F.struct("number", "signature")).alias("own")
+    cells = placed.groupBy("cell", "clique").agg(members)
+    seconds = cells.select("cell", "own").toDF("second", "other")
     pairs = neighbours.join(cells, "cell").join(seconds, "second")
-    tiles = pairs.unionByName(cells, allowMissingColumns=True)
-    return tiles.select(F.struct("cell", "second").alias("tile"), "own", "other")
+    tiles = pairs.unionByName(cells.where(F.col("clique").isNull()), allowMissingColumns=True)
+    tile = F.struct("cell", "second").alias("tile")
+    return tiles.select(tile, "own", "other").repartition("tile")
 
 
 def _screened(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,9 +244,7 @@ def _screened(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.select("tile", F.inline(screen("own", "other")))
 
 
-def _verified(
-    candidates: DataFrame, texts: DataFrame, rows: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _verified(candidates: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked text: ``node``, its ``leader`` there, and links weighted by copies."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -191,7 +253,7 @@ def _verified(
         left, right = np.nonzero(np.unpackbits(bitmaps.reshape(len(tile), -1), axis=1))
         similar = similarity.verify(tile["text"].to_pylist(), left, right)
         left, right = left[similar], right[similar]
-        copies = tile["group_size"].to_numpy()
+        copies = tile["copies"].to_numpy()
         n_links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile))
         by_id = document_order(tile["node"])
         rank = np.argsort(by_id)
@@ -199,12 +261,7 @@ def _verified(
         links = {"node": tile["node"], "leader": leaders, "n_links": n_links.astype(np.int64)}
         return pa.table(links).filter(n_links > 0)
 
-    bodies = first_per_group(rows, ["document"], [F.length("text")])
-    seats = (
-        candidates.join(texts, "number")
-        .join(bodies, F.col("node") == F.col("document"))
-        .select("tile", "seat", "partners", "node", "group_size", "text")
-    )
+    seats = candidates.join(suspects.select("number", "node", "copies", "text"), "number")
     node = seats.schema["node"].dataType
     result = StructType().add("node", node).add("leader", node).add("n_links", "long")
     return seats.groupBy("tile").applyInArrow(verify, result)

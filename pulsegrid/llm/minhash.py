@@ -28,7 +28,7 @@ class Similarity:
     """When two texts are linked, and how sure the search is to find the link.
 
     Signatures have ``n_hashes`` values, compared ``step`` at a time. ``tolerance`` bounds both the
-    chance that a pair at the threshold shares no band and the belief left in a pair that is dropped.
+    chance that a pair at the threshold shares no band and the belief left in a dropped pair.
     """
 
     threshold: float = 0.8
@@ -76,13 +76,32 @@ class Similarity:
         rows = iter(scramble(np.column_stack(minima).astype(np.uint64)).astype(VALUE))
         return [next(rows).tobytes() if count else None for count in words.counts]
 
-    def verify(self, texts: Sequence[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which of these pairs of texts reach the threshold, from their whole sets of shingles."""
+    def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """Each text's distinct shingles, as sorted hashes."""
         words = Words(texts, ALPHABET)
         firsts, lengths = words.shingles(self.shingle_words)
         cuts = np.searchsorted(firsts, words.bounds[1:-1])
-        sets = [np.unique(part) for part in np.split(words.hashes(firsts, lengths), cuts)]
+        return [np.unique(part) for part in np.split(words.hashes(firsts, lengths), cuts)]
+
+    def consensus(self, texts: Sequence[bytes]) -> bytes:
+        """The hashes of the shingles that most of the texts have."""
+        shingles, counts = np.unique(np.concatenate(self.shingle_sets(texts)), return_counts=True)
+        return shingles[2 * counts > len(texts)].tobytes()
+
+    def hugs(self, text: bytes, consensus: bytes) -> bool:
+        """Whether a text is so close to a consensus that any two such texts reach the threshold.
 
+        At worst two texts lack different shingles of it and add different ones. Each may therefore
+        use up half of the slack that the threshold leaves.
+        """
+        (own,), common = self.shingle_sets([text]), np.frombuffer(consensus, np.uint64)
+        shared = len(np.intersect1d(own, common, assume_unique=True))
+        lacking, added = len(common) - shared, len(own) - shared
+        return (len(common) - 2 * lacking) / (len(common) + 2 * added) >= self.threshold
+
+    def verify(self, texts: Sequence[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of these pairs of texts reach the threshold, from their whole sets of shingles."""
+        sets = self.shingle_sets(texts)
         shared = np.zeros(len(left))
         groups = local_leaders(len(texts), left, right)
         group_of_pair = groups[left]

@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pulsegrid.llm import jaccard_join
 from pulsegrid.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from pulsegrid.llm.minhash import ALPHABET, VALUE, Similarity, prune
 from pulsegrid.llm.words import Words
@@ -59,6 +62,16 @@ def test_matches_brute_force(frame, rows, cell_size):
     assert Counter(map(tuple, found.collect())) == Counter(classes(rows))
 
 
+def test_a_large_group_of_close_copies_needs_no_pairs(spark, monkeypatch):
+    screened = mock.Mock(wraps=jaccard_join._screened)
+    monkeypatch.setattr(jaccard_join, "_screened", screened)
+    text = F.concat_ws(" ", F.lit(" ".join(words(50, 0))), "id", F.lit(" ".join(words(50, 1))))
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert set(values(jaccard_classes(docs), "class_id", "n_links")) == {(0, 9999)}
+    tiles, _ = screened.call_args.args
+    assert tiles.isEmpty()
+
+
 def test_one_row_of_each_class_stays(frame):
     long = words(60_000, 0)
     texts = [" ".join(text) for text in (long, long[:-9000], long[:20_000] + words(40_000, 1))]
