@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +43,14 @@ _OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that take a session and a data folder."""
+    return jobs_in(_JOB_MODULES)
+
+
+def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules that take a session and a data folder."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -133,9 +138,14 @@ def run_command(arguments: Sequence[str] | None = None) -> None:
     _run(spark, options.pop("job"), options).show(rows)
 
 
-def main() -> None:
+def run_and_release(command: Callable[[], None]) -> None:
+    """Run a command, then remove the scratch files that it made, however it ended."""
     try:
-        run_command()
+        command()
     finally:
         if spark := SparkSession.getActiveSession():
             release_scratch(spark)
+
+
+def main() -> None:
+    run_and_release(run_command)
