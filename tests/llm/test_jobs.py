@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from pulsegrid.definitions import definition
 from pulsegrid.llm import jobs
+from pulsegrid.llm.__main__ import run_command
 from pulsegrid.sources.scratch import materialize
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, values
@@ -28,9 +29,10 @@ def test_job_matches_its_definition(spark, raw, job):
         assert_same_rows(job(spark, raw), expected.to_arrow_table())
 
 
-def test_shard_assignment_describes_every_document(spark, raw):
+def test_shard_assignment_from_the_command_line(spark, raw, tmp_path):
     texts = dict(values(jobs.read_table(spark, raw, "documents"), "doc_id", "text"))
-    rows = jobs.shard_assignment(spark, raw).collect()
+    run_command(["shard_assignment", "--data", raw, "--output", f"{tmp_path}/result"])
+    rows = spark.read.parquet(f"{tmp_path}/result").collect()
     expected = [(n, len(t.encode()) + 16, zlib.crc32(t.encode())) for n, t in texts.items()]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     counts = Counter(row.shard for row in rows)
