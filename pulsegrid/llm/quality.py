@@ -6,7 +6,7 @@ Built-in functions only, in one pass and without a shuffle.
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +29,6 @@ _PLAIN = rf"a-z{WHITESPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}"
 _CAPITALS, _DIGITS = r"\p{Lu}\p{Lt}", r"\p{N}"
 _PUNCTUATION = r""".,;:!?¡¿'"()„…。、，！？\p{Pd}\p{Pi}\p{Pf}"""
 _SYMBOLS = "#*$%&|<>"
-_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,7 @@ def keep_good(
 def fit_languages(
     trusted: DataFrame, names: Sequence[str], n_words: int = 16
 ) -> dict[str, Language]:
-    """Measure the named languages on all of their ``trusted`` texts; any without words is left out."""
+    """Measure the named languages on all their ``trusted`` texts, skipping any without words."""
     texts = trusted.select("lang", or_empty().alias("text")).where(F.col("lang").isin(*names))
     counted = computed_once(
         texts, marks=_marks(F.col("text")), word_chars=_length_in(split_words(F.col("text")))
@@ -86,7 +85,7 @@ def fit_languages(
     classes = counted.select("lang", F.posexplode(_character_counts()).alias("key", "n"))
     characters = classes.groupBy("lang", "key").agg(F.sum("n").alias("n")).orderBy("key").collect()
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(f"{_WORD_CHARACTER}+"), 0)
+    words = F.array_remove(_bare(split_words(F.col("text"))), "")
     vocabulary = texts.select("lang", F.explode(words).alias("key")).groupBy("lang", "key").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "key"))
     common = vocabulary.withColumn("rank", rank).where(F.col("rank") <= n_words).collect()
@@ -117,17 +116,22 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 def _judge(docs: DataFrame, rules: QualityRules, languages: Mapping[str, Language]) -> DataFrame:
     if not languages:
         raise ValueError("at least one language is needed")
-    text, n_words = F.col("text"), F.col("n_words")
+    text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
+    split = computed_once(carry(docs, text=or_empty()), words=split_words(text))
     counted = computed_once(
-        carry(docs, text=or_empty()),
-        counts=let(split_words(text), _word_counts),
-        marks=_marks(text),
-        common=_common_words(text, {word for one in languages.values() for word in one.words}),
+        split,
+        n_words=F.size(words).cast("long"),
+        word_chars=_length_in(words).cast("long"),
         n_dup_lines=_duplicate_lines(text).cast("long"),
-    ).select("*", "counts.*")
+        windows=_sorted_windows(words),
+        marks=_marks(text),
+        common=_common_words(words, {word for one in languages.values() for word in one.words}),
+    )
+    counted = computed_once(counted, keys=F.col("windows.key"), starts=F.col("windows.start"))
     fits = [_fit(name, language) for name, language in languages.items()]
     measured = computed_once(
         computed_once(counted, characters=_character_counts()),
+        n_repeat_words=_repeated_words(F.col("keys"), F.col("starts")).cast("long"),
         fit=F.when(n_words > 0, F.array_min(F.array(*fits))),
     )
 
@@ -164,31 +168,24 @@ def _length_in(words: Column) -> Column:
     return F.length(F.concat_ws("", words))
 
 
-def _word_counts(words: Column) -> Column:
-    return named_struct(
-        n_words=F.size(words).cast("long"),
-        word_chars=_length_in(words).cast("long"),
-        n_repeat_words=_repeated_words(words).cast("long"),
-    )
+def _sorted_windows(words: Column) -> Column:
+    """Hash and start of the three words from each word on, equal ones together.
 
+    The last two windows are shorter, so they equal no other.
+    """
+    keys = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    starts = F.sequence(F.lit(1), F.size(words))
+    return F.sort_array(F.arrays_zip(keys.alias("key"), starts.alias("start")))
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice; sorting brings those together."""
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, i: named_struct(key=F.xxhash64(word, words[i + 1], words[i + 2]), at=i),
-    )
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1)["key"], F.get(ordered, i + 1)["key"]
-            return (window["key"] == before) | (window["key"] == after)
+def _repeated_words(keys: Column, starts: Column) -> Column:
+    """How many words lie in one of the ``_sorted_windows`` that equals its neighbour."""
+    seconds = F.filter(F.sequence(F.lit(1), F.size(keys)), lambda i: F.get(keys, i) == keys[i - 1])
 
-        starts = F.filter(ordered, has_twin)["at"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+    def words_of_both(i: Column) -> Column:
+        return F.array(*(starts[twin] + offset for twin in (i - 1, i) for offset in range(3)))
 
-    return let(F.sort_array(windows), covered)
+    return F.size(F.array_distinct(F.flatten(F.transform(seconds, words_of_both))))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -213,11 +210,13 @@ def _character_counts() -> Column:
     return F.array(word_chars - F.length(marks), F.length("text") - word_chars, *named, others)
 
 
-def _common_words(text: Column, vocabulary: Iterable[str]) -> Column:
-    """The text's words that are in the vocabulary, each between two spaces of its own."""
-    choices = "|".join(map(re.escape, sorted(vocabulary)))
-    pattern = f"(?<!{_WORD_CHARACTER})(?:{choices})(?!{_WORD_CHARACTER})"
-    found = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+def _bare(words: Column) -> Column:
+    return F.transform(words, lambda word: F.lower(F.btrim(word, F.lit(string.punctuation))))
+
+
+def _common_words(words: Column, vocabulary: Iterable[str]) -> Column:
+    """The words that are in the vocabulary as one text, each between two spaces of its own."""
+    found = F.filter(_bare(words), lambda word: word.isin(sorted(vocabulary)))
     return F.concat(F.lit(" "), F.concat_ws("  ", found), F.lit(" "))
 
 
