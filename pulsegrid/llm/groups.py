@@ -1,4 +1,4 @@
-"""Group values and running totals that stay spread out when one key holds most of the rows."""
+"""Lookups, group values and running totals that stay spread out when one key holds most of the rows."""
 
 from __future__ import annotations
 
@@ -7,10 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.ordering import first_per_group
 from pulsegrid.operators.skew import group_sizes, spread_join
 from pulsegrid.session import salt_count
 from pulsegrid.sources.scratch import materialize
 
+# About 60 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def with_texts(wanted: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Give each of a minority of documents its ``text`` from ``rows``, which may repeat.
+
+    The wanted keys are counted. If they are few enough to broadcast, the other texts are dropped
+    before the shuffle; otherwise the join drops them.
+    """
+    wanted = materialize(wanted)
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_hash")))
+        rows = rows.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+    return wanted.join(first_per_group(rows, [key], [F.octet_length("text")]), key)
+
 
 def rows_of_groups(
     rows: DataFrame, key: str, spread_by: str | Column, having: str = "true", **values: Column

@@ -33,10 +33,9 @@ from pulsegrid.llm.columns import (
     restore,
 )
 from pulsegrid.llm.components import component_leaders, local_leaders
-from pulsegrid.llm.groups import rows_of_groups
+from pulsegrid.llm.groups import rows_of_groups, with_texts
 from pulsegrid.llm.minhash import ALPHABET, VALUE, Similarity, prune
 from pulsegrid.llm.words import in_chunks
-from pulsegrid.operators.ordering import first_per_group
 from pulsegrid.operators.skew import spread_join
 from pulsegrid.sources.scratch import materialize
 
@@ -131,14 +130,13 @@ def _sharing_a_bucket(texts: DataFrame, rows: DataFrame, similarity: Similarity)
     banded = texts.withColumn("band", F.explode(bands)).select(
         "number", F.xxhash64("band", values).alias("bucket")
     )
-    bodies = first_per_group(rows, ["document"], [F.length("text")]).toDF("node", "text")
-    return (
+    suspects = (
         rows_of_groups(banded, "bucket", "number", "group_size > 1")
         .groupBy("number")
         .agg(F.collect_list(F.struct("group_size", "bucket")).alias("buckets"))
         .join(texts, "number")
-        .join(bodies, "node")
     )
+    return with_texts(suspects, rows.toDF("node", "text"), "node")
 
 
 def _cliques(suspects: DataFrame, similarity: Similarity, cell_size: int) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import jaccard_join
+from pulsegrid.llm import groups, jaccard_join
 from pulsegrid.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from pulsegrid.llm.minhash import ALPHABET, VALUE, Similarity, prune
 from pulsegrid.llm.words import Words
@@ -56,8 +56,9 @@ def rows():
     return [*rows, rows[0], (None, rows[1][1]), (ids[2], "same id"), (1000, None), (1001, None)]
 
 
-@pytest.mark.parametrize("cell_size", [768, 8])
-def test_matches_brute_force(frame, rows, cell_size):
+@pytest.mark.parametrize(("cell_size", "broadcast_keys"), [(768, 0), (8, 1000)])
+def test_matches_brute_force(frame, rows, monkeypatch, cell_size, broadcast_keys):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", broadcast_keys)
     found = jaccard_classes(frame(DOCS, rows), cell_size=cell_size)
     assert Counter(map(tuple, found.collect())) == Counter(classes(rows))
 
