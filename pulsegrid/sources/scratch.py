@@ -15,14 +15,19 @@ from pulsegrid.session import checkpoint_folder
 _OWN_FOLDER = f"pulsegrid-{uuid.uuid4().hex}"
 
 
+def own_folder(spark: SparkSession) -> str:
+    """This process's own folder in the shared folder."""
+    return f"{checkpoint_folder(spark)}/{_OWN_FOLDER}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path below this process's own folder in the shared folder."""
-    return f"{checkpoint_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path below ``own_folder``."""
+    return f"{own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for itself. Call it once all results are used."""
-    own = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_folder(spark)}/{_OWN_FOLDER}")
+    own = spark._jvm.org.apache.hadoop.fs.Path(own_folder(spark))
     own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 

@@ -67,6 +67,9 @@ class Versions:
             raise FileNotFoundError(f"nothing is stored at {self.folder.location}")
         return json.loads(self.folder.read_text(f"{version}/{_MANIFEST}"))
 
+    def stamp(self) -> str | None:
+        return self.manifest().get("stamp") if self.exists() else None
+
     def publish(self, manifest: dict, write_files: Callable[[str], None] | None = None) -> None:
         """Let ``write_files`` fill a new version's folder, then make that version current."""
         version = self._next_version()
@@ -91,9 +94,6 @@ class StoredTable(Versions):
 
     MAX_PENDING_CHANGES = 16
 
-    def stamp(self) -> str | None:
-        return self.manifest()["stamp"] if self.exists() else None
-
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, or at least those of some partitions, with all upserts applied."""
         manifest = self.manifest()
