@@ -13,6 +13,7 @@ from pulsegrid.clinical.sequences import SEQUENCE_HOURS, SEQUENCE_VITALS, build_
 from pulsegrid.clinical.vitals import usable_chart_rows
 from pulsegrid.functions.readings import pivot, rules_for
 from pulsegrid.models.networks import SequenceModel, predict_sequences, sine_start
+from pulsegrid.operators.joins import never_broadcast
 from pulsegrid.plans.datasets import by_calendar, split_sequences
 from pulsegrid.sources.records import Records
 from pulsegrid.sources.store import Store
@@ -22,9 +23,10 @@ from pulsegrid.streaming.runner import BYTES_PER_BATCH, drain, fixed_stays, peri
 def _early_vitals(chart: DataFrame, stays: DataFrame) -> DataFrame:
     """Hourly means of the sequence's hours only. Joining by hour spreads a long stay's rows."""
     rules = rules_for(VITALS, SEQUENCE_VITALS)
+    grid = hourly_grid(stays, SEQUENCE_HOURS, [CLOCK_HOUR])
     return (
         by_clock_hour(usable_chart_rows(chart, rules))
-        .join(hourly_grid(stays, SEQUENCE_HOURS, [CLOCK_HOUR]), ["icustay_id", CLOCK_HOUR])
+        .join(never_broadcast(grid), ["icustay_id", CLOCK_HOUR])
         .groupBy("icustay_id", CLOCK_HOUR, "hr")
         .agg(*pivot("avg", rules))
     )

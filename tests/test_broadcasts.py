@@ -1,9 +1,13 @@
 """Tables that are far larger in memory than their files suggest stay off the broadcast path."""
 
+import re
+
 import pytest
 
+from pulsegrid.clinical.hours import during
 from pulsegrid.clinical.study import Study
 from pulsegrid.sources.records import Records
+from pulsegrid.streaming.risk import _early_vitals
 
 
 @pytest.fixture
@@ -16,6 +20,8 @@ def records(spark, ward):
     "step",
     [
         lambda raw: Study(raw).cohort,
+        lambda raw: during(raw["chartevents"], raw["icustays"], "icustay_id", range(25)),
+        lambda raw: _early_vitals(raw["chartevents"], raw["icustays"]),
     ],
 )
 def test_stays_with_small_files_are_not_broadcast(records, capsys, step):
@@ -23,3 +29,8 @@ def test_stays_with_small_files_are_not_broadcast(records, capsys, step):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan
     assert "BroadcastExchange" not in plan
+
+
+def test_features_meet_the_wide_rows_of_their_stays_in_a_shuffle(records, capsys):
+    Study(records).features(measures=["heartrate"]).explain()
+    assert re.search(r"\w+Join", capsys.readouterr().out)[0] == "SortMergeJoin"
