@@ -29,7 +29,7 @@ def data_folder(scale: str) -> str:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for table in SCHEMAS:
+    for table in (*SCHEMAS, "documents", "benchmark", "pages"):
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

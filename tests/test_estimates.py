@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pulsegrid.plans import datasets, quality
+from pulsegrid.sources.schemas import SCHEMAS, ddl
 from tests.support import defined, duckdb_over
 
 
@@ -48,6 +49,8 @@ def test_reach_beyond_the_sketch_ignores_repeats_and_layout(spark, tmp_path):
     rows = spark.range(100_000).selectExpr(
         "id AS subject_id", "1L AS itemid", "TIMESTAMP_NTZ '2203-01-01 00:00:00' AS charttime"
     )
+    all_columns = spark.createDataFrame([], ddl(SCHEMAS["chartevents"])).limit(0)
+    rows = rows.unionByName(all_columns, allowMissingColumns=True)
     layouts = {"once": rows.coalesce(1), "twice": rows.union(rows).repartition(7)}
     estimates = set()
     for name, layout in layouts.items():
