@@ -1,16 +1,18 @@
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pulsegrid.plans.build import build_feature_tables
 from pulsegrid.session import build_session
 from pulsegrid.sources.schemas import SCHEMAS
 from pulsegrid.sources.scratch import lookup_frame
 from tests.support import data_folder
-from tests.ward import Ward
+from tests.ward import Ward, at
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +58,25 @@ def like_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def no_room_for_broadcasts(configure):
+    """Leave Spark free to choose a broadcast, and fail the job if it does."""
+    configure({"spark.sql.maxBroadcastTableSize": "1b"})
+
+
+@pytest.fixture
+def stay_joins(monkeypatch, capsys):
+    """The kinds of join by stay in the plans of the tables that a test has written so far."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: set(re.findall(r"(\w+Join) \[icustay_id", capsys.readouterr().out))
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     return lambda schema, rows: lookup_frame(spark, rows, schema)
@@ -66,6 +87,19 @@ def ward(tmp_path):
     return Ward(tmp_path / "ward")
 
 
+@pytest.fixture
+def one_death(ward):
+    """A folder with one made-up stay that feeds every source of the panel and ends in death."""
+    described = {"gender": "F", "ethnicity": "WHITE", "admission_type": "URGENT"}
+    ward.stay(hospital_expire_flag=1, deathtime=at(30), **described)
+    ward.chart(211, at(1), 80)
+    ward.assessment(at(1), eyes=3, verbal=4, motor=5)
+    ward.sample(at(1), 90)
+    ward.lab(50862, at(1), 4)
+    ward.output(40055, at(1), 100)
+    return ward.save()
+
+
 @pytest.fixture(scope="session")
 def raw():
     return data_folder("sf0.01")
