@@ -12,6 +12,7 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
     ("job", "n_rows"),
     [
         (tables.hourly_labs, 1),
+        (tables.hourly_gcs, 1),
     ],
 )
 def test_job_needs_no_broadcast(spark, one_death, job, n_rows):
