@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.joins import never_broadcast
 from pulsegrid.session import salt_count
 
 # A key is not cut finer than this, so copies of its lookup rows add little to the shuffle.
@@ -24,12 +25,13 @@ def spread_join(
     spread_by: str | Column,
     how: str = "inner",
     sizes: DataFrame | None = None,
+    large_lookup: bool = False,
 ) -> DataFrame:
     """An inner, left or semi join that deals a frequent key's rows out by hashing ``spread_by``.
 
     The ``salt_count`` most frequent keys are salted, which bounds what is broadcast; any other key
     holds less than an eighth of a partition's fair share. Pass ``sizes`` if the ``group_sizes`` of
-    ``rows`` are at hand.
+    ``rows`` are at hand. A ``large_lookup`` is shuffled however small Spark takes it to be.
     """
     salts = salt_count(rows.sparkSession)
     sizes = group_sizes(rows, key) if sizes is None else sizes
@@ -45,4 +47,6 @@ def spread_join(
     pieces = F.coalesce("_pieces", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if large_lookup:
+        copied = never_broadcast(copied)
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -62,7 +62,9 @@ def gcs_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     assessments = coma.score_assessments(coma.charted_components(raw["chartevents"]))
     charted = vitals.usable_chart_rows(raw["chartevents"], concepts.GCS_COMPONENTS)
     stays, sizes = _stays(raw).select("icustay_id"), group_sizes(charted, "icustay_id")
-    return spread_join(assessments, stays, "icustay_id", "charttime", "left_semi", sizes)
+    return spread_join(
+        assessments, stays, "icustay_id", "charttime", "left_semi", sizes, large_lookup=True
+    )
 
 
 def hourly_gcs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,3 +17,10 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
 )
 def test_job_needs_no_broadcast(spark, one_death, job, n_rows):
     assert len(job(spark, one_death).collect()) == n_rows
+
+
+def test_assessments_meet_their_stays_in_a_shuffle(spark, one_death, capsys):
+    assessments = tables.gcs_assessments(spark, one_death)
+    assert [row.gcs for row in assessments.collect()] == [12]
+    assessments.explain()
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", capsys.readouterr().out)) == {"SortMergeJoin"}
