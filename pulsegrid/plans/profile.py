@@ -14,6 +14,7 @@ from pulsegrid.clinical.sequences import SEQUENCE_VITALS
 from pulsegrid.clinical.study import Study, open_study
 from pulsegrid.functions.scores import grade
 from pulsegrid.operators import statistics
+from pulsegrid.operators.joins import never_broadcast
 from pulsegrid.operators.reshape import melt, union_all, with_placeholders
 from pulsegrid.sources.scratch import materialize
 from pulsegrid.sources.store import Store
@@ -175,7 +176,7 @@ def oxygenation_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def vital_trends_by_outcome(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
     """Hour-by-hour mean and quartiles of six vitals, for survivors and for those who die."""
     study = open_study(spark, data_dir)
-    outcomes = labelled(study.stays).select("icustay_id", "hospital_expire_flag")
+    outcomes = never_broadcast(labelled(study.stays).select("icustay_id", "hospital_expire_flag"))
     hourly = study.panel(SEQUENCE_VITALS, first_hours(horizon)).join(outcomes, "icustay_id")
     groups = ["hr", "hospital_expire_flag"]
     values = melt(hourly, groups, SEQUENCE_VITALS, "vital", "value")

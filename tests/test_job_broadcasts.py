@@ -15,6 +15,7 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
         (tables.hourly_gcs, 1),
         (datasets.vital_sequences, 1),
         (datasets.vital_hour_pivot, 6),
+        (profile.vital_trends_by_outcome, 25 * 6),
     ],
 )
 def test_job_needs_no_broadcast(spark, one_death, job, n_rows):
