@@ -18,6 +18,7 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
         (profile.vital_trends_by_outcome, 25 * 6),
         (tables.arterial_blood_gas, 1),
         (profile.category_shares, 4),
+        (profile.cohort_profile, 42),
     ],
 )
 def test_job_needs_no_broadcast(spark, one_death, job, n_rows):
