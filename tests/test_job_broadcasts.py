@@ -21,6 +21,7 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
         (profile.cohort_profile, 42),
         (profile.death_time_box_stats, 1),
         (profile.death_time_histogram, 1),
+        (profile.death_time_labels, 1),
     ],
 )
 def test_job_needs_no_broadcast(spark, one_death, job, n_rows):
