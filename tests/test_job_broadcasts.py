@@ -23,6 +23,7 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
         (profile.death_time_histogram, 1),
         (profile.death_time_labels, 1),
         (datasets.holdout_split, 1),
+        (datasets.feature_matrix, 1),
     ],
 )
 def test_job_needs_no_broadcast(spark, one_death, job, n_rows):
