@@ -36,3 +36,8 @@ def test_assessments_meet_their_stays_in_a_shuffle(spark, one_death, capsys):
     assert [row.gcs for row in assessments.collect()] == [12]
     assessments.explain()
     assert set(re.findall(r"(\w+Join) .*LeftSemi", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
+def test_drift_report_splits_its_stays_in_a_shuffle(spark, one_death, stay_joins):
+    validation.feature_drift_report(spark, one_death)
+    assert stay_joins() == {"SortMergeJoin"}
