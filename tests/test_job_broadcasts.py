@@ -25,6 +25,7 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
         (datasets.holdout_split, 1),
         (datasets.approx_feature_medians, 3 * (8 * 3 + 3)),  # Also urine, age and stay number.
         (datasets.feature_matrix, 1),
+        (quality.feature_summary, 3 * 120),
     ],
 )
 def test_job_needs_no_broadcast(spark, one_death, job, n_rows):
