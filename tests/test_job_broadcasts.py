@@ -23,6 +23,7 @@ from pulsegrid.plans import build, datasets, profile, quality, tables, validatio
         (profile.death_time_histogram, 1),
         (profile.death_time_labels, 1),
         (datasets.holdout_split, 1),
+        (build.build_feature_tables, 12),
         (tables.hourly_panel, 24 + 31),
         (datasets.approx_feature_medians, 3 * (8 * 3 + 3)),  # Also urine, age and stay number.
         (datasets.feature_matrix, 1),
